@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.operators.ranking import sequence_number
@@ -47,18 +47,17 @@ def unseen(first: DataFrame, registry: DataFrame) -> DataFrame:
     return sequence_number(fresh.drop("seq"), order, "seq")
 
 
-def recipients(registry: DataFrame, new_ids: DataFrame) -> DataFrame:
-    """Every stored registry row (repeats kept), then every new id once.
+def deliverable_id(chat_id: Column) -> Column:
+    """The stored id; a stored row without an id cannot be delivered to, so it fails the job."""
+    message = F.lit("subscriber registry holds a null chat_id")
+    return F.when(chat_id.isNull(), F.raise_error(message)).otherwise(chat_id).cast("bigint")
 
-    A stored row without an id cannot be delivered to, so it fails the job.
-    """
-    stored = registry.select(
-        F.when(F.col("chat_id").isNull(), F.raise_error(F.lit("subscriber registry holds a null chat_id")))
-        .otherwise(F.col("chat_id"))
-        .cast("bigint")
-        .alias("chat_id"),
-        F.lit(False).alias("is_new"),
-    )
+
+def recipients(registry: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
+    """Every stored registry row (repeats kept), then every new id once."""
+    stored = registry.select(deliverable_id(F.col("chat_id")).alias("chat_id"), F.lit(False).alias("is_new"))
+    if new_ids is None:
+        return stored
     fresh = new_ids.select("chat_id", F.lit(True).alias("is_new"))
     return stored.unionByName(fresh)
 
