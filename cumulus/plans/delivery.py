@@ -19,7 +19,7 @@ from cumulus.operators.subscribers import deliverable_id, first_seen, recipients
 from cumulus.plans.history import REPORT_SCHEMA, report_history
 from cumulus.plans.reports import DEFAULT_K, _date_or_latest, report_for_date
 from cumulus.plans.snapshots import latest_snapshot_date, require_landings
-from cumulus.plans.subscribers import new_ids, open_registry, register
+from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, new_ids, open_registry, register
 from cumulus.plans.workspace import OUTBOX, REGISTRY, REGISTRY_STAGING, REPORTS, Workspace
 from cumulus.sources import feed
 from cumulus.sources.catalog import SourceTables
@@ -85,7 +85,7 @@ def daily_report_delivery(spark: SparkSession, source_dir: str, run_date=None,
     ws = Workspace.at(spark, workspace, "delivery")
     registry = open_registry(tables, ws)
     register(tables.feed_polls(), ws, registry)
-    updated = ws.read(REGISTRY, "chat_id bigint")
+    updated = ws.read(REGISTRY, REGISTRY_SCHEMA)
     report = report_for_date(tables, d)
     to = recipients(updated).withColumn("report_date", F.lit(d))
     return write_outbox(ws, address(to, report)).where(F.col("report_date") == F.lit(d))
@@ -113,12 +113,12 @@ def delivery_history(spark: SparkSession, source_dir: str, workspace: str | None
     stored = registry.select(deliverable_id(F.col("chat_id")).alias("chat_id"), lo.alias("_from"))
     firsts = first_seen(feed.updates(tables.feed_polls())).join(stored_ids(registry), "chat_id", "left_anti")
     since = F.greatest(first_report_date_after(F.col("first_polled_at")), lo)
-    joined = firsts.select("chat_id", since.alias("_from")).where(F.col("_from") <= hi)
+    joined = firsts.select("chat_id", *PROVENANCE, since.alias("_from")).where(F.col("_from") <= hi)
     # Materialise who joins when before the registry changes.
     ws.overwrite(joined, REGISTRY_STAGING)
-    staged = ws.read(REGISTRY_STAGING, "chat_id bigint, _from date")
-    eligible = stored.unionByName(staged)
+    staged = ws.read(REGISTRY_STAGING, REGISTRY_SCHEMA + ", _from date")
+    eligible = stored.unionByName(staged.select("chat_id", "_from"))
     expanded = eligible.select("chat_id", F.explode(F.sequence(F.col("_from"), hi)).alias("report_date"))
     written = write_outbox(ws, address(expanded, reports))
-    ws.append(staged.select("chat_id"), REGISTRY)
+    ws.append(staged.select("chat_id", *PROVENANCE), REGISTRY)
     return written

@@ -10,7 +10,10 @@ from cumulus.plans.workspace import FEED_REJECTS, REGISTRY, REGISTRY_STAGING, Wo
 from cumulus.sources import feed
 from cumulus.sources.catalog import SourceTables
 
-REGISTRY_SCHEMA = "chat_id bigint"
+# Registry rows appended from the feed record where the id was first seen;
+# rows taken over from the stored registry leave those columns null.
+REGISTRY_SCHEMA = "chat_id bigint, first_polled_at timestamp_ntz, first_poll_id bigint, first_pos int"
+PROVENANCE = ("first_polled_at", "first_poll_id", "first_pos")
 STAGED_SCHEMA = (
     "chat_id bigint, first_polled_at timestamp_ntz, first_poll_id bigint, first_pos int, seq bigint"
 )
@@ -47,7 +50,13 @@ def new_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
 def open_registry(tables: SourceTables, ws: Workspace) -> DataFrame:
     """The workspace's registry, created from the stored registry on first use."""
     if not ws.exists(REGISTRY):
-        ws.overwrite(tables.subscribers().select(F.col("chat_id").cast("bigint")), REGISTRY)
+        stored = tables.subscribers().select(
+            F.col("chat_id").cast("bigint"),
+            F.lit(None).cast("timestamp_ntz").alias("first_polled_at"),
+            F.lit(None).cast("bigint").alias("first_poll_id"),
+            F.lit(None).cast("int").alias("first_pos"),
+        )
+        ws.overwrite(stored, REGISTRY)
     return ws.read(REGISTRY, REGISTRY_SCHEMA)
 
 
@@ -63,7 +72,7 @@ def register(polls: DataFrame, ws: Workspace, registry: DataFrame) -> DataFrame:
     ws.overwrite(new_ids(polls, registry), REGISTRY_STAGING)
     staged = ws.read(REGISTRY_STAGING, STAGED_SCHEMA)
     if staged.limit(1).count() > 0:
-        ws.append(staged.select("chat_id"), REGISTRY)
+        ws.append(staged.select("chat_id", *PROVENANCE), REGISTRY)
     return staged
 
 

@@ -68,15 +68,16 @@ def current_log(ws: Workspace, log_table: str) -> DataFrame:
     return log.withColumn("_r", rank).where("_r = 1").drop("_r")
 
 
-def pending_landings(tables: SourceTables, ws: Workspace, log_table: str, until=None) -> list[Row]:
-    """For every date with landings not yet applied, the latest such landing.
+def pending_landings(files: DataFrame, ws: Workspace, log_table: str, until=None) -> list[Row]:
+    """For every date with landings in ``files`` not yet applied, the latest such landing.
 
     Applying landings in ``landed_at`` order (ties by ``file_id``) leaves
-    every date with its latest landing, so only that one is applied.
-    ``until`` limits the landings to those landed at or before it. The
-    result has one row per touched date and is collected.
+    every date with its latest landing, so only that one is applied, and
+    landings older than the one already applied change nothing; the result
+    does not depend on the order in which landings are offered. ``until``
+    limits the landings to those landed at or before it. The result has one
+    row per touched date and is collected.
     """
-    files = tables.snapshot_files()
     if until is not None:
         files = files.where(F.col("landed_at") <= F.lit(str(until)).cast("timestamp_ntz"))
     dated = with_header_checks(files).where(F.col("snapshot_date").isNotNull())
@@ -126,7 +127,7 @@ def apply_lines(tables: SourceTables, ws: Workspace, decided: list[Row]) -> None
 
 def ingest(tables: SourceTables, ws: Workspace, until=None) -> int:
     """Apply every landing not yet in the typed snapshot table; returns the dates touched."""
-    decided = pending_landings(tables, ws, LINES_LOG, until)
+    decided = pending_landings(tables.snapshot_files(), ws, LINES_LOG, until)
     apply_lines(tables, ws, decided)
     return len(decided)
 
@@ -180,7 +181,7 @@ def apply_rollups(tables: SourceTables, ws: Workspace, decided: list[Row]) -> No
 
 def refresh_rollups(tables: SourceTables, ws: Workspace, until=None) -> int:
     """Apply every landing not yet in the rollup table; returns the dates touched."""
-    decided = pending_landings(tables, ws, ROLLUPS_LOG, until)
+    decided = pending_landings(tables.snapshot_files(), ws, ROLLUPS_LOG, until)
     apply_rollups(tables, ws, decided)
     return len(decided)
 
