@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators.rollup import COUNTRY_KEY, MEASURES
@@ -27,23 +27,25 @@ def compare_days(
     one day only is dropped and a missing day is never bridged. Columns:
     ``<m>_cur``, ``<m>_prev`` for every measure (and the ratio), then
     ``<m>_add`` = cur - prev (negative values kept) and ``ratio_change``.
-    The join is an equi-join on (date, key) of two aggregated sides.
+
+    The earlier day is found with a range frame over the day number, which
+    selects the row exactly ``lag_days`` earlier: the rollup is shuffled
+    once by key and read once, instead of being joined with itself.
     """
     values = list(measures) + ([ratio] if ratio else [])
-    cur = rollup.select(
-        F.col(date_col).alias("report_date"), *keys, *[F.col(v).alias(f"{v}_cur") for v in values]
-    )
-    prev = rollup.select(
-        F.date_add(F.col(date_col), lag_days).alias("report_date"),
-        *keys,
-        *[F.col(v).alias(f"{v}_prev") for v in values],
-    )
-    joined = cur.join(prev, ["report_date", *keys], "inner")
+    day = F.unix_date(F.col(date_col))
+    earlier = Window.partitionBy(*keys).orderBy(day).rangeBetween(-lag_days, -lag_days)
+    prev = {f"{v}_prev": F.first(F.col(v)).over(earlier) for v in values}
+    prev["_has_prev"] = F.count(F.lit(1)).over(earlier) > 0
+    paired = rollup.withColumns(prev).where("_has_prev")
+    current = [F.col(v).alias(f"{v}_cur") for v in values]
     side_by_side = [c for v in values for c in (f"{v}_cur", f"{v}_prev")]
     deltas = [(F.col(f"{m}_cur") - F.col(f"{m}_prev")).alias(f"{m}_add")
               for m in DELTA_ORDER if m in measures]
     extra = [(F.col(f"{ratio}_cur") - F.col(f"{ratio}_prev")).alias(f"{ratio}_change")] if ratio else []
-    return joined.select("report_date", *keys, *side_by_side, *deltas, *extra)
+    return paired.select(
+        F.col(date_col).alias("report_date"), *keys, *current, *[c for c in paired.columns if c.endswith("_prev")]
+    ).select("report_date", *keys, *side_by_side, *deltas, *extra)
 
 
 def one_sided(rollup: DataFrame, report_date, lag_days: int = 1, keys: Sequence[str] = COUNTRY_KEY,

@@ -58,22 +58,15 @@ def require_landings(tables: SourceTables, dates: Iterable[dt.date | str], choic
     return {d: by_date[d]["file_id"] for d in wanted}
 
 
-def landing_table(tables: SourceTables, ids_by_date: dict) -> DataFrame:
-    """A small ``(snapshot_date, file_id)`` table of resolved landings."""
-    spark = tables.spark
-    rows = [(d, int(i)) for d, i in sorted(ids_by_date.items())]
-    return spark.createDataFrame(rows, "snapshot_date date, file_id bigint")
-
-
-def classified_rows(tables: SourceTables, landings: DataFrame, file_ids: Sequence[int] | None = None) -> DataFrame:
+def classified_rows(tables: SourceTables, landings) -> DataFrame:
     """Raw rows of the given accepted landings with their offending count cells."""
-    return classify_rows(rows_of_landings(tables.snapshot_rows(), landings, file_ids))
+    return classify_rows(rows_of_landings(tables.snapshot_rows(), landings))
 
 
 def typed_for_dates(tables: SourceTables, dates: Iterable[dt.date | str], choice: str = CURRENT) -> DataFrame:
     """Typed rows of the named dates; fails when one of them has no accepted landing."""
     ids = require_landings(tables, dates, choice)
-    return typed_rows(classified_rows(tables, landing_table(tables, ids), list(ids.values())))
+    return typed_rows(classified_rows(tables, {int(i): d for d, i in ids.items()}))
 
 
 def typed_history(tables: SourceTables, choice: str = CURRENT) -> DataFrame:

@@ -115,9 +115,9 @@ def apply_lines(tables: SourceTables, ws: Workspace, decided: list[Row]) -> None
     if not decided:
         return
     decided_df = tables.spark.createDataFrame(decided, schema=LOG_SCHEMA)
-    ids = [r["file_id"] for r in decided if r["accepted"]]
+    ids = {r["file_id"]: r["snapshot_date"] for r in decided if r["accepted"]}
     if ids:
-        raw = rows_of_landings(tables.snapshot_rows(), decided_df.where("accepted"), ids)
+        raw = rows_of_landings(tables.snapshot_rows(), ids)
         lines = _line_columns(classify_rows(raw))
         (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("line_status", "snapshot_date").parquet(ws.path(SNAPSHOT_LINES)))
@@ -167,11 +167,11 @@ def apply_rollups(tables: SourceTables, ws: Workspace, decided: list[Row]) -> No
     if not decided:
         return
     decided_df = tables.spark.createDataFrame(decided, schema=LOG_SCHEMA)
-    ids = [r["file_id"] for r in decided if r["accepted"]]
+    ids = {r["file_id"]: r["snapshot_date"] for r in decided if r["accepted"]}
     if ids:
-        accepted = decided_df.where("accepted").select("snapshot_date", "file_id")
-        typed = typed_rows(classify_rows(rows_of_landings(tables.snapshot_rows(), accepted, ids)))
-        rollup = country_rollup(typed).join(F.broadcast(accepted), "snapshot_date", "inner")
+        typed = typed_rows(classify_rows(rows_of_landings(tables.snapshot_rows(), ids)))
+        by_date = F.create_map(*[x for i, d in ids.items() for x in (F.lit(d), F.lit(i))])
+        rollup = country_rollup(typed).withColumn("file_id", F.element_at(by_date, F.col("snapshot_date")))
         ws.replace_partitions(
             rollup.select(*[c for c in ROLLUP_COLUMNS if c != "snapshot_date"], "file_id", "snapshot_date"),
             ROLLUPS, "snapshot_date",

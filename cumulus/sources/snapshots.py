@@ -11,7 +11,8 @@ shuffle): null tokens, count parsing and rejection.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +34,30 @@ def _bad_columns() -> Column:
     return F.filter(F.array(*flagged), lambda x: x.isNotNull())
 
 
-def rows_of_landings(rows: DataFrame, landings: DataFrame, file_ids: Iterable[int] | None = None) -> DataFrame:
+def rows_of_landings(rows: DataFrame, landings: DataFrame | Mapping[int, dt.date]) -> DataFrame:
     """Raw rows of the given landings, with the landing's ``snapshot_date`` attached.
 
-    ``landings`` has one row per landing (``file_id``, ``snapshot_date``)
-    and is small, so Spark broadcasts it. ``file_ids``, when given, is
-    the same id set pushed into the scan.
+    ``landings`` is either a small DataFrame (``file_id``, ``snapshot_date``)
+    derived from ``snapshot_files``, which Spark broadcasts by its size, or
+    a mapping from landing id to date that the job has already resolved.
+    A mapping of up to :data:`MAX_INLINED_LANDINGS` landings becomes a
+    literal ``IN`` filter pushed into the Parquet scan (row groups of other
+    landings are skipped) and a literal map lookup for the date, so no join
+    is planned at all.
     """
-    if file_ids is not None:
-        ids = sorted(set(file_ids))
-        if len(ids) <= MAX_INLINED_LANDINGS:
-            rows = rows.where(F.col("file_id").isin(ids))
-    keys = landings.select("file_id", "snapshot_date")
+    if isinstance(landings, Mapping):
+        if not landings:
+            return rows.where(F.lit(False)).withColumn("snapshot_date", F.lit(None).cast("date"))
+        if len(landings) <= MAX_INLINED_LANDINGS:
+            ids = sorted(landings)
+            dates = F.create_map(*[x for i in ids for x in (F.lit(i), F.lit(landings[i]))])
+            return rows.where(F.col("file_id").isin(ids)).withColumn(
+                "snapshot_date", F.element_at(dates, F.col("file_id"))
+            )
+        spark = rows.sparkSession
+        landings = spark.createDataFrame(sorted(landings.items()), "file_id bigint, snapshot_date date")
+    # One row per snapshot date at most: bounded by the days of history, not by the rows.
+    keys = F.broadcast(landings.select("file_id", "snapshot_date"))
     return rows.join(keys, "file_id", "inner")
 
 
