@@ -17,8 +17,8 @@ from cumulus.functions.text import DEFAULT_TITLE
 from cumulus.operators.outbox import OUTBOX_COLUMNS, address
 from cumulus.operators.subscribers import deliverable_id, first_seen, recipients, stored_ids
 from cumulus.plans.history import REPORT_SCHEMA, report_history
-from cumulus.plans.reports import DEFAULT_K, _date_or_latest, report_for_date
-from cumulus.plans.snapshots import latest_snapshot_date, require_landings
+from cumulus.plans.reports import DEFAULT_K, ReportContext, report_for_date
+from cumulus.plans.snapshots import LandingIndex
 from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, new_ids, open_registry, register
 from cumulus.plans.workspace import OUTBOX, REGISTRY, REGISTRY_STAGING, REPORTS, Workspace
 from cumulus.sources import feed
@@ -31,20 +31,19 @@ def _outbox(ws: Workspace) -> DataFrame:
     return ws.read(OUTBOX, OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)
 
 
-def requests_for(tables: SourceTables, report_date: dt.date, registry: DataFrame, fresh: DataFrame,
-                 k: int = DEFAULT_K, title: str = DEFAULT_TITLE) -> DataFrame:
+def requests_for(tables: SourceTables, index: LandingIndex, report_date: dt.date, registry: DataFrame,
+                 fresh: DataFrame | None, k: int = DEFAULT_K, title: str = DEFAULT_TITLE) -> DataFrame:
     """Outbox rows of one report date for the stored rows and the new ids."""
-    report = report_for_date(tables, report_date, k, title)
+    report = report_for_date(tables, index, report_date, k, title)
     to = recipients(registry, fresh).withColumn("report_date", F.lit(report_date))
     return address(to, report)
 
 
 def delivery_requests(spark: SparkSession, source_dir: str, report_date=None) -> DataFrame:
     """The request string delivering D's report to each recipient."""
-    tables = SourceTables(spark, source_dir)
-    d = _date_or_latest(tables, report_date)
-    registry = tables.subscribers()
-    rows = requests_for(tables, d, registry, new_ids(tables.feed_polls(), registry))
+    run = ReportContext(spark, source_dir, report_date)
+    registry = run.tables.subscribers()
+    rows = requests_for(run.tables, run.index, run.date, registry, new_ids(run.tables.feed_polls(), registry))
     return rows.select("report_date", "chat_id", "query_string")
 
 
@@ -60,13 +59,12 @@ def report_outbox_write(spark: SparkSession, source_dir: str, report_date=None,
 
     Fails, writing nothing, when either compared snapshot is missing.
     """
-    tables = SourceTables(spark, source_dir)
-    d = _date_or_latest(tables, report_date)
-    require_landings(tables, [d, d - dt.timedelta(days=1)])
+    run = ReportContext(spark, source_dir, report_date)
+    run.index.require([run.date, run.date - dt.timedelta(days=1)])
     ws = Workspace.at(spark, workspace, "outbox")
-    registry = tables.subscribers()
-    rows = requests_for(tables, d, registry, new_ids(tables.feed_polls(), registry))
-    return write_outbox(ws, rows).where(F.col("report_date") == F.lit(d))
+    registry = run.tables.subscribers()
+    rows = requests_for(run.tables, run.index, run.date, registry, new_ids(run.tables.feed_polls(), registry))
+    return write_outbox(ws, rows).where(F.col("report_date") == F.lit(run.date))
 
 
 def daily_report_delivery(spark: SparkSession, source_dir: str, run_date=None,
@@ -79,14 +77,15 @@ def daily_report_delivery(spark: SparkSession, source_dir: str, run_date=None,
     Returns the outbox rows of the report date.
     """
     tables = SourceTables(spark, source_dir)
-    run = as_date(run_date) if run_date is not None else latest_snapshot_date(tables) + dt.timedelta(days=1)
+    index = LandingIndex(tables)
+    run = as_date(run_date) if run_date is not None else index.latest() + dt.timedelta(days=1)
     d = run - dt.timedelta(days=1)
-    require_landings(tables, [d, d - dt.timedelta(days=1)])
+    index.require([d, d - dt.timedelta(days=1)])
     ws = Workspace.at(spark, workspace, "delivery")
     registry = open_registry(tables, ws)
     register(tables.feed_polls(), ws, registry)
     updated = ws.read(REGISTRY, REGISTRY_SCHEMA)
-    report = report_for_date(tables, d)
+    report = report_for_date(tables, index, d)
     to = recipients(updated).withColumn("report_date", F.lit(d))
     return write_outbox(ws, address(to, report)).where(F.col("report_date") == F.lit(d))
 

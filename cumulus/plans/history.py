@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from cumulus.operators.quality import falling_counts, key_variants
 from cumulus.operators.ranking import mover_order, top_k_per
 from cumulus.operators.render import report_messages, table_text
 from cumulus.plans.reports import DEFAULT_K
-from cumulus.plans.snapshots import report_dates, rollup_history, typed_history
+from cumulus.plans.snapshots import LandingIndex, date_table, rollup_history, typed_history
 from cumulus.plans.workspace import REPORTS, Workspace
 from cumulus.sources.catalog import SourceTables
 from cumulus.sources.landings import CURRENT, FIRST
@@ -19,21 +21,27 @@ from cumulus.sources.landings import CURRENT, FIRST
 REPORT_SCHEMA = "text string, report_date date"
 
 
-def delta_history(tables: SourceTables, lag_days: int = 1, choice: str = CURRENT) -> DataFrame:
-    """Progress rows of every report date; a gap is never bridged."""
-    return compare_days(rollup_history(tables, choice=choice), lag_days=lag_days)
+def delta_history(tables: SourceTables, lag_days: int = 1, choice: str = CURRENT,
+                  index: LandingIndex | None = None, dates=None) -> DataFrame:
+    """Progress rows of every report date (of the snapshot ``dates`` when given); gaps are never bridged."""
+    idx = index or LandingIndex(tables, choice)
+    return compare_days(rollup_history(tables, index=idx, dates=dates), lag_days=lag_days)
 
 
-def top_k_history(tables: SourceTables, k: int = DEFAULT_K, choice: str = CURRENT) -> DataFrame:
+def top_k_history(tables: SourceTables, k: int = DEFAULT_K, choice: str = CURRENT,
+                  index: LandingIndex | None = None, dates=None) -> DataFrame:
     """The ranked top ``k`` of every report date."""
-    ranked = top_k_per(delta_history(tables, choice=choice), ["report_date"], mover_order(), k)
+    ranked = top_k_per(delta_history(tables, choice=choice, index=index, dates=dates), ["report_date"],
+                       mover_order(), k)
     return ranked.select("report_date", "position", "country", F.col("confirmed_add").alias("growth"))
 
 
 def report_history(tables: SourceTables, k: int = DEFAULT_K, title: str = DEFAULT_TITLE) -> DataFrame:
     """``(report_date, text)`` for every date whose day and previous day are accepted."""
-    ranked = top_k_history(tables, k)
-    return report_messages(table_text(ranked, report_dates(tables)), title)
+    index = LandingIndex(tables)
+    ranked = top_k_history(tables, k, index=index)
+    days = date_table(tables.spark, index.report_dates())
+    return report_messages(table_text(ranked, days), title)
 
 
 def daily_delta_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,22 +77,37 @@ def country_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return key_variants(typed_history(SourceTables(spark, source_dir)))
 
 
+def corrected_report_dates(first: LandingIndex, current: LandingIndex) -> list:
+    """Report dates whose inputs differ between the first and the current landings.
+
+    A snapshot of D feeds the reports of D and D + 1.
+    """
+    changed = {d for d in set(first.by_date) | set(current.by_date)
+               if first.by_date.get(d) != current.by_date.get(d)}
+    return sorted({d + dt.timedelta(days=i) for d in changed for i in (0, 1)})
+
+
 def correction_impact(spark: SparkSession, source_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Top-k rankings that change because a later landing replaced a date's file.
 
     The history is ranked twice: with each date's first landing and with
     its current one. Rows whose country or growth differ, or that exist in
-    one version only, are kept; the absent side is null.
+    one version only, are kept; the absent side is null. Only report dates
+    whose inputs were replaced can differ, so only their snapshots (the
+    date and the day before) are read, once per version.
     """
     tables = SourceTables(spark, source_dir)
-    first = top_k_history(tables, k, FIRST).select(
-        "report_date", "position", F.col("country").alias("country_first"), F.col("growth").alias("growth_first")
-    )
-    current = top_k_history(tables, k, CURRENT).select(
-        "report_date", "position", F.col("country").alias("country_current"),
-        F.col("growth").alias("growth_current"),
-    )
-    both = first.join(current, ["report_date", "position"], "full_outer")
+    first_index, current_index = LandingIndex(tables, FIRST), LandingIndex(tables, CURRENT)
+    affected = corrected_report_dates(first_index, current_index)
+    inputs = sorted({d - dt.timedelta(days=i) for d in affected for i in (0, 1)})
+    versions = []
+    for label, index in (("first", first_index), ("current", current_index)):
+        ranked = top_k_history(tables, k, index=index, dates=inputs).where(F.col("report_date").isin(affected))
+        versions.append(ranked.select(
+            "report_date", "position", F.col("country").alias(f"country_{label}"),
+            F.col("growth").alias(f"growth_{label}"),
+        ))
+    both = versions[0].join(versions[1], ["report_date", "position"], "full_outer")
     same = F.col("country_first").eqNullSafe(F.col("country_current")) & F.col("growth_first").eqNullSafe(
         F.col("growth_current")
     )

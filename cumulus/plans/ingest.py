@@ -8,7 +8,7 @@ from cumulus.plans import tables as maintained
 from cumulus.plans.snapshots import rejected_history
 from cumulus.plans.workspace import Workspace
 from cumulus.sources.catalog import SourceTables
-from cumulus.sources.landings import file_audit, late_files
+from cumulus.sources.landings import coverage, file_audit, late_files
 
 
 def snapshot_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,3 +60,8 @@ def rollup_table_refresh(spark: SparkSession, source_dir: str, workspace: str |
     ws = Workspace.at(spark, workspace, "rollups")
     maintained.refresh_rollups(tables, ws, until)
     return maintained.rollup_table(ws)
+
+
+def snapshot_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every calendar date of the history with its landings and whether its report can run."""
+    return coverage(SourceTables(spark, source_dir).snapshot_files())

@@ -19,42 +19,56 @@ from cumulus.operators.compare import compare_days, one_sided
 from cumulus.operators.ranking import mover_order, sequence_number, top_k
 from cumulus.operators.render import report_messages, table_text
 from cumulus.operators.rollup import COUNTRY_KEY, PROVINCE_KEY
-from cumulus.plans.snapshots import (
-    latest_snapshot_date, rollup_for_dates, rollup_history, typed_for_dates,
-)
+from cumulus.plans.snapshots import LandingIndex, date_table, rollup_for_dates, rollup_history, typed_for_dates
 from cumulus.sources.catalog import SourceTables
 
 DEFAULT_K = 10
 
+# Report date reviewed by default for key drift: in the sample history a
+# country's spelling drifts on 2031-03-16 and returns on this date.
+KEY_DRIFT_REVIEW_DATE = dt.date(2031, 3, 19)
+
+
+class ReportContext:
+    """The input tables, their landing index and the report date of one job run."""
 
-def _date_or_latest(tables: SourceTables, report_date) -> dt.date:
-    return as_date(report_date) if report_date is not None else latest_snapshot_date(tables)
+    def __init__(self, spark: SparkSession, source_dir: str, report_date=None):
+        self.tables = SourceTables(spark, source_dir)
+        self.index = LandingIndex(self.tables)
+        self.date = as_date(report_date) if report_date is not None else self.index.latest()
 
 
-def progress(tables: SourceTables, report_date: dt.date, lag_days: int = 1, keys=COUNTRY_KEY) -> DataFrame:
+def progress(tables: SourceTables, index: LandingIndex, report_date: dt.date, lag_days: int = 1,
+             keys=COUNTRY_KEY) -> DataFrame:
     """The progress table of one report date (see :func:`progress_table`)."""
     earlier = report_date - dt.timedelta(days=lag_days)
-    rollup = rollup_for_dates(tables, [report_date, earlier], keys)
+    rollup = rollup_for_dates(tables, [report_date, earlier], keys, index=index)
     compared = compare_days(rollup, keys, lag_days)
     return compared.where(F.col("report_date") == F.lit(report_date))
 
 
-def ranked_movers(tables: SourceTables, report_date: dt.date, k: int = DEFAULT_K, lag_days: int = 1,
-                  keys=COUNTRY_KEY) -> DataFrame:
+def ranked_movers(tables: SourceTables, index: LandingIndex, report_date: dt.date, k: int = DEFAULT_K,
+                  lag_days: int = 1, keys=COUNTRY_KEY) -> DataFrame:
     """Top ``k`` keys of one report date by growth, with ``position`` and ``growth``."""
-    table = progress(tables, report_date, lag_days, keys)
+    table = progress(tables, index, report_date, lag_days, keys)
     head = top_k(table, mover_order(keys), k)
     return head.select("position", *keys, F.col("confirmed_add").alias("growth"))
 
 
+def report_for_date(tables: SourceTables, index: LandingIndex, report_date: dt.date, k: int = DEFAULT_K,
+                    title: str = DEFAULT_TITLE) -> DataFrame:
+    """``(report_date, text)`` of one date's report message."""
+    ranked = ranked_movers(tables, index, report_date, k).withColumn("report_date", F.lit(report_date))
+    return report_messages(table_text(ranked, date_table(tables.spark, [report_date])), title)
+
+
 def snapshot_pair_scan(spark: SparkSession, source_dir: str, report_date=None, lag_days: int = 1) -> DataFrame:
     """Typed rows of a report date's snapshot and of the one ``lag_days`` before.
 
     Fails when either date has no accepted current landing.
     """
-    tables = SourceTables(spark, source_dir)
-    d = _date_or_latest(tables, report_date)
-    return typed_for_dates(tables, [d, d - dt.timedelta(days=lag_days)])
+    run = ReportContext(spark, source_dir, report_date)
+    return typed_for_dates(run.tables, [run.date, run.date - dt.timedelta(days=lag_days)], index=run.index)
 
 
 def progress_table(spark: SparkSession, source_dir: str, report_date=None) -> DataFrame:
@@ -64,8 +78,8 @@ def progress_table(spark: SparkSession, source_dir: str, report_date=None) -> Da
     of each day (``_cur``, ``_prev``), the four count differences and the
     change of the fatality ratio.
     """
-    tables = SourceTables(spark, source_dir)
-    return progress(tables, _date_or_latest(tables, report_date))
+    run = ReportContext(spark, source_dir, report_date)
+    return progress(run.tables, run.index, run.date)
 
 
 def top_movers(spark: SparkSession, source_dir: str, report_date=None, k: int = DEFAULT_K) -> DataFrame:
@@ -74,38 +88,29 @@ def top_movers(spark: SparkSession, source_dir: str, report_date=None, k: int =
     Ties are broken by recovered, deaths and active growth (all descending),
     then by country name; ``position`` counts from 0.
     """
-    tables = SourceTables(spark, source_dir)
-    return ranked_movers(tables, _date_or_latest(tables, report_date), k)
+    run = ReportContext(spark, source_dir, report_date)
+    return ranked_movers(run.tables, run.index, run.date, k)
 
 
 def weekly_top_movers(spark: SparkSession, source_dir: str, report_date=None, k: int = DEFAULT_K) -> DataFrame:
     """As :func:`top_movers`, comparing D with D - 7."""
-    tables = SourceTables(spark, source_dir)
-    return ranked_movers(tables, _date_or_latest(tables, report_date), k, lag_days=7)
+    run = ReportContext(spark, source_dir, report_date)
+    return ranked_movers(run.tables, run.index, run.date, k, lag_days=7)
 
 
 def province_top_movers(spark: SparkSession, source_dir: str, report_date=None, k: int = DEFAULT_K) -> DataFrame:
     """As :func:`top_movers`, keyed by (country, province)."""
-    tables = SourceTables(spark, source_dir)
-    return ranked_movers(tables, _date_or_latest(tables, report_date), k, keys=PROVINCE_KEY)
+    run = ReportContext(spark, source_dir, report_date)
+    return ranked_movers(run.tables, run.index, run.date, k, keys=PROVINCE_KEY)
 
 
 def full_movers_ranking(spark: SparkSession, source_dir: str, report_date=None) -> DataFrame:
     """Every country present on D and D - 1, numbered 0..n-1 in the top-movers order."""
-    tables = SourceTables(spark, source_dir)
-    table = progress(tables, _date_or_latest(tables, report_date))
-    ranked = sequence_number(table, mover_order(), "position")
+    run = ReportContext(spark, source_dir, report_date)
+    ranked = sequence_number(progress(run.tables, run.index, run.date), mover_order(), "position")
     return ranked.select("position", "country", F.col("confirmed_add").alias("growth"))
 
 
-def report_for_date(tables: SourceTables, report_date: dt.date, k: int = DEFAULT_K,
-                    title: str = DEFAULT_TITLE) -> DataFrame:
-    """``(report_date, text)`` of one date's report message."""
-    ranked = ranked_movers(tables, report_date, k).withColumn("report_date", F.lit(report_date))
-    dates = tables.spark.createDataFrame([(report_date,)], "report_date date")
-    return report_messages(table_text(ranked, dates), title)
-
-
 def daily_top_movers_report(spark: SparkSession, source_dir: str, report_date=None, k: int = DEFAULT_K,
                             title: str = DEFAULT_TITLE) -> DataFrame:
     """The report message of one date: title, date label and the top-k table.
@@ -113,8 +118,8 @@ def daily_top_movers_report(spark: SparkSession, source_dir: str, report_date=No
     The table is ``Country➨Growth`` followed by one ``country➨growth`` line
     per ranked country; an empty ranking leaves the header line alone.
     """
-    tables = SourceTables(spark, source_dir)
-    return report_for_date(tables, _date_or_latest(tables, report_date), k, title)
+    run = ReportContext(spark, source_dir, report_date)
+    return report_for_date(run.tables, run.index, run.date, k, title)
 
 
 def country_rollup_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,18 +127,12 @@ def country_rollup_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollup_history(SourceTables(spark, source_dir))
 
 
-# Report date reviewed by default for key drift: in the sample history a
-# country's spelling drifts on 2031-03-16 and returns on this date.
-KEY_DRIFT_REVIEW_DATE = dt.date(2031, 3, 19)
-
-
 def unmatched_countries(spark: SparkSession, source_dir: str, report_date=KEY_DRIFT_REVIEW_DATE) -> DataFrame:
     """Countries present on only one of D and D - 1, which the ranking drops.
 
     ``side`` is 'current' (only on D) or 'previous' (only on D - 1), and
     ``confirmed`` is that day's sum. A spelling drift shows on both sides.
     """
-    tables = SourceTables(spark, source_dir)
-    d = as_date(report_date)
-    rollup = rollup_for_dates(tables, [d, d - dt.timedelta(days=1)])
-    return one_sided(rollup, d)
+    run = ReportContext(spark, source_dir, report_date)
+    rollup = rollup_for_dates(run.tables, [run.date, run.date - dt.timedelta(days=1)], index=run.index)
+    return one_sided(rollup, run.date)

@@ -1,17 +1,19 @@
 """Shared steps of the snapshot jobs: choosing landings, typing rows, rolling up.
 
-A job first resolves which landing counts for every date it needs. That
-is a query on the small ``snapshot_files`` table; when the job names its
-dates (a report for D needs D and D - lag), the chosen landings are
-collected (one row per date) so that a missing or rejected date fails the
-job before any large scan, and their ids are pushed into the scan of
-``snapshot_rows``.
+A job first resolves which landing counts for every date. That is a query
+on the small ``snapshot_files`` table (one row per landed file), whose
+result - one row per date - is collected once per job into a
+:class:`LandingIndex`. A job that names its dates (a report for D needs D
+and D - lag) fails there, before any large scan, when one of them has no
+accepted landing; the ids of the landings it needs are then pushed into
+the scan of ``snapshot_rows``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,73 +29,124 @@ class MissingSnapshotError(RuntimeError):
     """A date the job needs has no accepted landing."""
 
 
+@dataclass(frozen=True)
+class Landing:
+    snapshot_date: dt.date
+    file_id: int
+    file_name: str
+    accepted: bool
+    missing: tuple
+
+
+class LandingIndex:
+    """The landing chosen for every snapshot date, collected from ``snapshot_files``.
+
+    It holds one entry per date of the history, a bound set by the calendar
+    rather than by the size of the data.
+    """
+
+    def __init__(self, tables: SourceTables, choice: str = CURRENT):
+        rows = chosen_landings(tables.snapshot_files(), choice).select(
+            "snapshot_date", "file_id", "file_name", "accepted", "missing"
+        ).collect()
+        self.by_date = {
+            r["snapshot_date"]: Landing(r["snapshot_date"], r["file_id"], r["file_name"], r["accepted"],
+                                        tuple(r["missing"] or ()))
+            for r in rows
+        }
+
+    def accepted_dates(self) -> list[dt.date]:
+        return sorted(d for d, landing in self.by_date.items() if landing.accepted)
+
+    def latest(self) -> dt.date:
+        dates = self.accepted_dates()
+        if not dates:
+            raise MissingSnapshotError("no accepted snapshot landing")
+        return dates[-1]
+
+    def require(self, dates: Iterable) -> dict[int, dt.date]:
+        """Landing id to date for the named dates; fails when one is missing or rejected."""
+        found = {}
+        for d in sorted({as_date(x) for x in dates}):
+            landing = self.by_date.get(d)
+            if landing is None:
+                raise MissingSnapshotError(f"no snapshot landed for {d.isoformat()}")
+            if not landing.accepted:
+                raise MissingSnapshotError(
+                    f"snapshot for {d.isoformat()} ({landing.file_name}) was rejected: "
+                    f"missing columns {list(landing.missing)}"
+                )
+            found[landing.file_id] = d
+        return found
+
+    def accepted_ids(self, dates: Iterable | None = None) -> dict[int, dt.date]:
+        """Landing id to date of every accepted date (of ``dates`` when given)."""
+        wanted = None if dates is None else {as_date(d) for d in dates}
+        return {
+            landing.file_id: d for d, landing in self.by_date.items()
+            if landing.accepted and (wanted is None or d in wanted)
+        }
+
+    def report_dates(self, lag_days: int = 1) -> list[dt.date]:
+        """Dates D such that D and D - ``lag_days`` both have an accepted landing."""
+        accepted = set(self.accepted_dates())
+        return sorted(d for d in accepted if d - dt.timedelta(days=lag_days) in accepted)
+
+
+def date_table(spark, dates: Sequence[dt.date], name: str = "report_date") -> DataFrame:
+    """A one-column DataFrame of dates with an exact size for the planner."""
+    if not dates:
+        return spark.range(0).select(F.lit(None).cast("date").alias(name))
+    return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias(name))
+
+
 def latest_snapshot_date(tables: SourceTables, choice: str = CURRENT) -> dt.date:
     """The most recent date with an accepted landing."""
-    row = chosen_landings(tables.snapshot_files(), choice).where("accepted").agg(
-        F.max("snapshot_date").alias("d")
-    ).first()
-    if row is None or row["d"] is None:
-        raise MissingSnapshotError("no accepted snapshot landing")
-    return row["d"]
+    return LandingIndex(tables, choice).latest()
 
 
-def require_landings(tables: SourceTables, dates: Iterable[dt.date | str], choice: str = CURRENT) -> dict:
+def require_landings(tables: SourceTables, dates: Iterable, choice: str = CURRENT) -> dict[int, dt.date]:
     """Chosen landing id per requested date; fails when one is missing or rejected."""
-    wanted = sorted({as_date(d) for d in dates})
-    found = (
-        chosen_landings(tables.snapshot_files(), choice)
-        .where(F.col("snapshot_date").isin(wanted))
-        .select("snapshot_date", "file_id", "file_name", "accepted", "missing")
-        .collect()
-    )
-    by_date = {r["snapshot_date"]: r for r in found}
-    for d in wanted:
-        r = by_date.get(d)
-        if r is None:
-            raise MissingSnapshotError(f"no snapshot landed for {d.isoformat()}")
-        if not r["accepted"]:
-            raise MissingSnapshotError(
-                f"snapshot for {d.isoformat()} ({r['file_name']}) was rejected: missing columns {list(r['missing'])}"
-            )
-    return {d: by_date[d]["file_id"] for d in wanted}
-
-
-def classified_rows(tables: SourceTables, landings) -> DataFrame:
-    """Raw rows of the given accepted landings with their offending count cells."""
-    return classify_rows(rows_of_landings(tables.snapshot_rows(), landings))
-
-
-def typed_for_dates(tables: SourceTables, dates: Iterable[dt.date | str], choice: str = CURRENT) -> DataFrame:
+    return LandingIndex(tables, choice).require(dates)
+
+
+def typed_for_ids(tables: SourceTables, ids: dict[int, dt.date]) -> DataFrame:
+    """Typed rows of the given landings."""
+    return typed_rows(classify_rows(rows_of_landings(tables.snapshot_rows(), ids)))
+
+
+def typed_for_dates(tables: SourceTables, dates: Iterable, choice: str = CURRENT,
+                    index: LandingIndex | None = None) -> DataFrame:
     """Typed rows of the named dates; fails when one of them has no accepted landing."""
-    ids = require_landings(tables, dates, choice)
-    return typed_rows(classified_rows(tables, {int(i): d for d, i in ids.items()}))
+    return typed_for_ids(tables, (index or LandingIndex(tables, choice)).require(dates))
 
 
-def typed_history(tables: SourceTables, choice: str = CURRENT) -> DataFrame:
-    """Typed rows of every accepted date."""
-    landings = chosen_landings(tables.snapshot_files(), choice).where("accepted")
-    return typed_rows(classified_rows(tables, landings))
+def typed_history(tables: SourceTables, choice: str = CURRENT, index: LandingIndex | None = None,
+                  dates: Iterable | None = None) -> DataFrame:
+    """Typed rows of every accepted date (or of the accepted ones among ``dates``)."""
+    return typed_for_ids(tables, (index or LandingIndex(tables, choice)).accepted_ids(dates))
 
 
 def rejected_history(tables: SourceTables, choice: str = CURRENT) -> DataFrame:
     """Rejected lines of every accepted (complete-header) chosen landing."""
-    landings = chosen_landings(tables.snapshot_files(), choice).where("accepted")
-    return rejected_rows(classified_rows(tables, landings))
+    ids = LandingIndex(tables, choice).accepted_ids()
+    return rejected_rows(classify_rows(rows_of_landings(tables.snapshot_rows(), ids)))
 
 
 def rollup_for_dates(tables: SourceTables, dates: Iterable, keys: Sequence[str] = COUNTRY_KEY,
-                     choice: str = CURRENT) -> DataFrame:
+                     choice: str = CURRENT, index: LandingIndex | None = None) -> DataFrame:
     """Country (or other key) rollups of the named dates."""
-    return country_rollup(typed_for_dates(tables, dates, choice), keys)
+    return country_rollup(typed_for_dates(tables, dates, choice, index), keys)
 
 
-def rollup_history(tables: SourceTables, keys: Sequence[str] = COUNTRY_KEY, choice: str = CURRENT) -> DataFrame:
-    """Rollups of every accepted date."""
-    return country_rollup(typed_history(tables, choice), keys)
+def rollup_history(tables: SourceTables, keys: Sequence[str] = COUNTRY_KEY, choice: str = CURRENT,
+                   index: LandingIndex | None = None, dates: Iterable | None = None) -> DataFrame:
+    """Rollups of every accepted date (or of the accepted ones among ``dates``)."""
+    return country_rollup(typed_history(tables, choice, index, dates), keys)
 
 
-def report_dates(tables: SourceTables, lag_days: int = 1, choice: str = CURRENT) -> DataFrame:
+def report_dates(tables: SourceTables, lag_days: int = 1, choice: str = CURRENT,
+                 index: LandingIndex | None = None) -> DataFrame:
     """Dates D such that D and D - ``lag_days`` both have an accepted landing."""
-    accepted = chosen_landings(tables.snapshot_files(), choice).where("accepted").select("snapshot_date")
-    prev = accepted.select(F.date_add("snapshot_date", lag_days).alias("report_date"))
-    return accepted.select(F.col("snapshot_date").alias("report_date")).join(prev, "report_date", "inner")
+    idx = index or LandingIndex(tables, choice)
+    return date_table(tables.spark, idx.report_dates(lag_days))

@@ -137,3 +137,36 @@ __all__ = [
     "REQUIRED_COLUMNS", "CURRENT", "FIRST", "RUN_TIME_OF_DAY", "with_header_checks",
     "file_audit", "chosen_landings", "accepted_landings", "late_files",
 ]
+
+
+def coverage(files: DataFrame) -> DataFrame:
+    """One row per calendar date from the first to the last dated landing.
+
+    ``landings`` counts the date's landings, ``file_id`` is the current one
+    (null when none landed), and ``status`` is 'accepted', 'rejected' (the
+    current landing lacks required columns) or 'missing'. ``reportable``
+    tells whether the date and the day before are both accepted, which the
+    daily report for the date needs.
+    """
+    checked = with_header_checks(files).where(F.col("snapshot_date").isNotNull())
+    per_date = checked.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("landings"),
+        F.max_by(F.struct("file_id", "complete"), F.struct("landed_at", "file_id")).alias("_current"),
+    )
+    span = checked.agg(F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("snapshot_date"))
+    status = (
+        F.when(F.col("_current").isNull(), F.lit("missing"))
+        .when(F.col("_current.complete"), F.lit("accepted"))
+        .otherwise(F.lit("rejected"))
+    )
+    by_day = days.join(per_date, "snapshot_date", "left").select(
+        "snapshot_date", F.coalesce("landings", F.lit(0)).cast("bigint").alias("landings"),
+        F.col("_current.file_id").alias("file_id"), status.alias("status"),
+    )
+    previous = by_day.select(
+        F.date_add("snapshot_date", 1).alias("snapshot_date"), (F.col("status") == "accepted").alias("_prev_ok")
+    )
+    joined = by_day.join(previous, "snapshot_date", "left")
+    reportable = (F.col("status") == "accepted") & F.coalesce(F.col("_prev_ok"), F.lit(False))
+    return joined.select("snapshot_date", "landings", "file_id", "status", reportable.alias("reportable"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cumulus.plans import history, ingest, reports
 from tests.oracle_compare import canonical
 
-DATES = [dt.date(2031, 3, 14), dt.date(2031, 4, 10), dt.date(2031, 5, 30)]
+DATES = [dt.date(2031, 3, 14), dt.date(2031, 4, 12), dt.date(2031, 5, 30)]
 
 
 @pytest.fixture(scope="module")

@@ -10,15 +10,24 @@ D = dt.date(2031, 5, 30)
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def _scans(plan: str, table: str) -> list[str]:
+    blocks = plan.split("\n\n")
+    return [b for b in blocks if "Scan parquet" in b and f"{table}.parquet" in b]
 
 
 def test_single_date_scan_reads_two_landings_and_few_columns(spark, sf001):
     plan = _plan(reports.top_movers(spark, sf001, D))
     assert "TakeOrderedAndProject" in plan
-    scan = [line for line in plan.splitlines() if "snapshot_rows" in line and "FileScan" in line][0]
-    assert "PushedFilters: [IsNotNull(file_id), In(file_id" in scan
-    assert "Admin2" not in scan and "Lat" not in scan and "Last_Update" not in scan
+    scans = _scans(plan, "snapshot_rows")
+    assert len(scans) == 1
+    assert "PushedFilters: [In(file_id, [" in scans[0]
+    read = [line for line in scans[0].splitlines() if line.startswith("ReadSchema")][0]
+    assert "Admin2" not in read and "Lat" not in read and "Last_Update" not in read
+    # Landing ids and dates are literals and the earlier day comes from a window: no join at all.
+    assert "Join" not in plan
 
 
 def test_history_ranking_limits_before_shuffle(spark, sf001):

@@ -77,4 +77,4 @@ def test_audit_reports_reordered_missing_and_extra(spark, tmp_path):
     assert (audit[2].status, list(audit[2].missing)) == ("missing_columns", ["Recovered"])
     assert (audit[3].status, audit[3].reordered) == ("current", False)
     late = {r.file_id: (r.minutes_late, r.is_correction) for r in ingest.late_snapshot_files(spark, folder).collect()}
-    assert late == {3: (3 * 24 * 60 - 5 * 60 - 55 + 9 * 60, True)}
+    assert late == {3: (2 * 24 * 60 + 3 * 60 + 5, True)}
