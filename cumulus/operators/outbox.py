@@ -20,9 +20,12 @@ def address(recipients: DataFrame, reports: DataFrame) -> DataFrame:
 
     ``recipients`` carries ``report_date`` and ``chat_id``; ``reports`` has
     one row per report date. The pairing is an equi-join on the date, and
-    the text is encoded per report, not per recipient.
+    the text is encoded per report, not per recipient. The reports are
+    broadcast: one row of at most k short lines per date, a size set by the
+    calendar. Shuffling the recipients on the date instead would send every
+    recipient of a date to a single task.
     """
-    encoded = encoded_reports(reports)
+    encoded = F.broadcast(encoded_reports(reports))
     joined = recipients.select("report_date", "chat_id").join(encoded, "report_date", "inner")
     return joined.select(
         "report_date", "chat_id", "text",

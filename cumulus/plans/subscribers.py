@@ -18,6 +18,10 @@ STAGED_SCHEMA = (
     "chat_id bigint, first_polled_at timestamp_ntz, first_poll_id bigint, first_pos int, seq bigint"
 )
 FEED_REJECT_SCHEMA = "poll_id bigint, pos int, reason string"
+FEED_ELEMENTS = "feed_elements"
+ELEMENT_SCHEMA = (
+    "poll_id bigint, polled_at timestamp_ntz, pos int, update_id bigint, chat_id bigint, reason string"
+)
 
 
 def feed_update_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,6 +45,11 @@ def new_ids(polls: DataFrame, registry: DataFrame) -> DataFrame:
     return unseen(first_seen(feed.updates(polls)), registry)
 
 
+def new_ids_of_updates(updates: DataFrame, registry: DataFrame) -> DataFrame:
+    """As :func:`new_ids`, from already extracted updates."""
+    return unseen(first_seen(updates), registry)
+
+
 def new_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct feed chat ids not yet stored in the subscriber registry."""
     tables = SourceTables(spark, source_dir)
@@ -68,8 +77,10 @@ def register(polls: DataFrame, ws: Workspace, registry: DataFrame) -> DataFrame:
     Malformed polls and updates are quarantined and do not stop the job.
     A replay finds every id stored and appends nothing.
     """
-    ws.overwrite(feed.rejects(polls), FEED_REJECTS)
-    ws.overwrite(new_ids(polls, registry), REGISTRY_STAGING)
+    ws.overwrite(feed.classified(polls), FEED_ELEMENTS)
+    elements = ws.read(FEED_ELEMENTS, ELEMENT_SCHEMA)
+    ws.overwrite(feed.rejected(elements), FEED_REJECTS)
+    ws.overwrite(new_ids_of_updates(feed.accepted(elements), registry), REGISTRY_STAGING)
     staged = ws.read(REGISTRY_STAGING, STAGED_SCHEMA)
     if staged.limit(1).count() > 0:
         ws.append(staged.select("chat_id", *PROVENANCE), REGISTRY)

@@ -41,6 +41,32 @@ def poll_elements(parsed: DataFrame) -> DataFrame:
     )
 
 
+def classified(polls: DataFrame) -> DataFrame:
+    """Every poll reject and every element of a valid poll, with its reject reason (null if kept).
+
+    Poll rejects carry a null ``pos``. Jobs that need both the accepted
+    updates and the rejects materialise this once, so each body is parsed
+    a single time.
+    """
+    parsed = parsed_polls(polls)
+    bad_polls = parsed.where(F.col("_poll_reason").isNotNull()).select(
+        "poll_id", "polled_at", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("bigint").alias("update_id"),
+        F.lit(None).cast("bigint").alias("chat_id"), F.col("_poll_reason").alias("reason"),
+    )
+    elements = poll_elements(parsed).withColumnRenamed("_reason", "reason")
+    return bad_polls.unionByName(elements)
+
+
+def accepted(elements: DataFrame) -> DataFrame:
+    """Accepted updates of classified elements."""
+    return elements.where(F.col("reason").isNull()).select(*UPDATE_COLUMNS)
+
+
+def rejected(elements: DataFrame) -> DataFrame:
+    """Rejected polls and updates of classified elements."""
+    return elements.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
 def updates(polls: DataFrame) -> DataFrame:
     """Accepted updates: ``poll_id, polled_at, pos, update_id, chat_id``."""
     elements = poll_elements(parsed_polls(polls))
@@ -49,11 +75,4 @@ def updates(polls: DataFrame) -> DataFrame:
 
 def rejects(polls: DataFrame) -> DataFrame:
     """Rejected polls (``pos`` null) and rejected updates, with the reason."""
-    parsed = parsed_polls(polls)
-    bad_polls = parsed.where(F.col("_poll_reason").isNotNull()).select(
-        "poll_id", F.lit(None).cast("int").alias("pos"), F.col("_poll_reason").alias("reason")
-    )
-    bad_updates = poll_elements(parsed).where(F.col("_reason").isNotNull()).select(
-        "poll_id", "pos", F.col("_reason").alias("reason")
-    )
-    return bad_polls.unionByName(bad_updates)
+    return rejected(classified(polls))

@@ -40,14 +40,18 @@ def register_batch(ws: Workspace):
     """The micro-batch function: log first occurrences and append unseen chats to the registry."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        ws.append(feed.rejects(batch).withColumn("epoch", F.lit(epoch_id)), FEED_QUARANTINE)
-        ws.append(batch_first_seen(feed.updates(batch)), FIRST_SEEN_LOG)
-        firsts = ws.read(FIRST_SEEN_LOG, FIRST_SEEN_SCHEMA).join(
-            feed.updates(batch).select("chat_id").distinct(), "chat_id", "left_semi")
-        registry = ws.read(REGISTRY, REGISTRY_SCHEMA)
-        fresh = firsts.join(stored_ids(registry), "chat_id", "left_anti")
-        # The anti-join is evaluated by this single append job, before the registry changes.
-        ws.append(fresh.select("chat_id", *PROVENANCE), REGISTRY)
+        # Parsed once per batch; a lost cached block is parsed again to the same rows.
+        elements = feed.classified(batch).persist()
+        try:
+            ws.append(feed.rejected(elements).withColumn("epoch", F.lit(epoch_id)), FEED_QUARANTINE)
+            batch_firsts = batch_first_seen(feed.accepted(elements))
+            ws.append(batch_firsts, FIRST_SEEN_LOG)
+            registry = ws.read(REGISTRY, REGISTRY_SCHEMA)
+            fresh = batch_firsts.join(stored_ids(registry), "chat_id", "left_anti")
+            # The anti-join is evaluated by this single append job, before the registry changes.
+            ws.append(fresh.select("chat_id", *PROVENANCE), REGISTRY)
+        finally:
+            elements.unpersist()
 
     return apply
 
