@@ -31,9 +31,17 @@ def first_seen(updates: DataFrame) -> DataFrame:
     return sequence_number(flat, order, "seq")
 
 
-def stored_ids(registry: DataFrame, column: str = "chat_id") -> DataFrame:
-    """Non-null ids of the registry (null stored ids match nothing)."""
-    return registry.select(F.col(column).alias("chat_id")).where(F.col("chat_id").isNotNull())
+def stored_ids(registry: DataFrame, columns: tuple[str, ...] = ("chat_id",)) -> DataFrame:
+    """Non-null ids held in the given registry columns (null stored ids match nothing).
+
+    A registry that keeps ids in several columns contributes every cell of
+    every row.
+    """
+    if len(columns) == 1:
+        ids = registry.select(F.col(columns[0]).cast("bigint").alias("chat_id"))
+    else:
+        ids = registry.select(F.explode(F.array(*[F.col(c).cast("bigint") for c in columns])).alias("chat_id"))
+    return ids.where(F.col("chat_id").isNotNull())
 
 
 def unseen(first: DataFrame, registry: DataFrame) -> DataFrame:

@@ -76,3 +76,19 @@ def updates(polls: DataFrame) -> DataFrame:
 def rejects(polls: DataFrame) -> DataFrame:
     """Rejected polls (``pos`` null) and rejected updates, with the reason."""
     return rejected(classified(polls))
+
+
+def read_landed_polls(spark, folder: str) -> DataFrame:
+    """Feed responses saved as one JSON file per poll, in the ``feed_polls`` layout.
+
+    ``body`` is the whole file text, ``polled_at`` the file's modification
+    time (wall clock in the session time zone) and ``poll_id`` a stable
+    64-bit hash of the file path and that time.
+    """
+    raw = spark.read.option("wholetext", True).text(folder)
+    modified = F.col("_metadata.file_modification_time")
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path"), modified).alias("poll_id"),
+        F.to_timestamp_ntz(F.date_format(modified, "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("polled_at"),
+        F.col("value").alias("body"),
+    )

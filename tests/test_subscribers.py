@@ -102,3 +102,24 @@ def test_duplicate_registry_ids(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), subscribers=[1, 1, 1, 2, None, None, 3, 3])
     got = sorted((r.chat_id, r.copies) for r in subs.duplicate_registry_ids(spark, folder).collect())
     assert got == [(1, 3), (3, 2)]
+
+
+def test_polls_saved_as_files(spark, tmp_path):
+    from cumulus.sources import feed
+
+    folder = tmp_path / "polls"
+    folder.mkdir()
+    # Made-up feed responses for the test.
+    (folder / "a.json").write_text(json.dumps({"ok": True, "result": [{"update_id": 1, "message": {"chat": {"id": 5}}}]}))
+    (folder / "b.json").write_text('{"ok":true,"result":[{"update_id":2,"message":{"chat":{"id":6}}}')
+    polls = feed.read_landed_polls(spark, str(folder))
+    assert polls.count() == 2
+    assert [r.chat_id for r in feed.updates(polls).collect()] == [5]
+    assert [r.reason for r in feed.rejects(polls).collect()] == ["invalid_json"]
+
+
+def test_registry_ids_from_several_columns(spark):
+    from cumulus.operators.subscribers import stored_ids
+
+    registry = spark.createDataFrame([(1, 2), (None, 3)], "a bigint, b bigint")
+    assert sorted(r.chat_id for r in stored_ids(registry, ("a", "b")).collect()) == [1, 2, 3]
