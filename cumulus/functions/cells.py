@@ -30,7 +30,7 @@ COUNT_COLUMNS = ("Confirmed", "Deaths", "Recovered", "Active")
 
 def is_missing(cell: Column) -> Column:
     """True when a raw cell is null, empty or one of the missing-value tokens."""
-    return cell.isNull() | (cell == F.lit("")) | cell.isin(*NULL_TOKENS)
+    return F.coalesce(cell.isin("", *NULL_TOKENS), F.lit(True))
 
 
 def clean_text(cell: Column) -> Column:
@@ -38,13 +38,16 @@ def clean_text(cell: Column) -> Column:
     return F.when(~is_missing(cell), cell)
 
 
-def is_bad_count(cell: Column) -> Column:
-    """True when a cell is present but is not a whole number that fits in BIGINT."""
-    present = ~is_missing(cell)
-    return present & (~cell.rlike(WHOLE_COUNT_PATTERN) | parse_count(cell).isNull())
+def parse_count(cell: Column) -> Column:
+    """BIGINT value of a whole-count cell; null for missing or malformed cells.
 
+    No missing-value token matches the whole-count pattern, so one regular
+    expression both validates and extracts the digits.
+    """
+    digits = F.regexp_extract(cell, r"^(-?[0-9]+)(?:\.0+)?$", 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
-def parse_count(cell: Column) -> Column:
-    """BIGINT value of a whole-count cell; null for missing or malformed cells."""
-    digits = F.regexp_extract(cell, r"^(-?[0-9]+)(\.0+)?$", 1)
-    return F.when(~is_missing(cell) & (digits != F.lit("")), digits.try_cast("bigint"))
+
+def is_bad_count(cell: Column) -> Column:
+    """True when a cell is present but is not a whole number that fits in BIGINT."""
+    return ~is_missing(cell) & parse_count(cell).isNull()

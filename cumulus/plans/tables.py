@@ -31,7 +31,9 @@ from cumulus.operators.rollup import country_rollup
 from cumulus.plans.workspace import Workspace
 from cumulus.sources.catalog import SourceTables
 from cumulus.sources.landings import with_header_checks
-from cumulus.sources.snapshots import COUNT_FIELDS, TEXT_FIELDS, TYPED_COLUMNS, classify_rows, rows_of_landings, typed_rows
+from cumulus.sources.snapshots import (
+    COUNT_FIELDS, TEXT_FIELDS, TYPED_COLUMNS, bad_column_names, classify_rows, rows_of_landings, typed_rows,
+)
 
 SNAPSHOT_LINES = "snapshot_lines"
 LINES_LOG = "snapshot_lines_log"
@@ -97,14 +99,14 @@ def pending_landings(files: DataFrame, ws: Workspace, log_table: str, until=None
 
 
 def _line_columns(classified: DataFrame) -> DataFrame:
-    ok = F.size("bad_columns") == 0
+    ok = ~F.col("rejected")
     texts = [clean_text(F.col(raw)).alias(name) for name, raw in TEXT_FIELDS.items()]
     counts = [F.when(ok, parse_count(F.col(raw))).alias(name) for name, raw in COUNT_FIELDS.items()]
     return classified.select(
         "file_id", *texts, *counts,
         F.when(~ok, F.col("Country_Region")).alias("raw_country"),
         F.when(~ok, F.col("Combined_Key")).alias("combined_key"),
-        F.when(~ok, F.col("bad_columns")).alias("bad_columns"),
+        F.when(~ok, bad_column_names()).alias("bad_columns"),
         F.when(ok, F.lit("typed")).otherwise(F.lit("rejected")).alias("line_status"),
         "snapshot_date",
     )

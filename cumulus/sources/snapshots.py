@@ -29,9 +29,22 @@ TYPED_COLUMNS = ("snapshot_date", "file_id", "admin2", "province", "country",
 MAX_INLINED_LANDINGS = 1000
 
 
-def _bad_columns() -> Column:
+def _any_bad() -> Column:
+    flags = [is_bad_count(F.col(c)) for c in COUNT_COLUMNS]
+    out = flags[0]
+    for flag in flags[1:]:
+        out = out | flag
+    return out
+
+
+def bad_column_names() -> Column:
+    """Names of the malformed count cells of a rejected line, in column order.
+
+    Built from plain string functions (no lambda), so it stays inside
+    generated code; it is only evaluated for rejected lines.
+    """
     flagged = [F.when(is_bad_count(F.col(c)), F.lit(c)) for c in COUNT_COLUMNS]
-    return F.filter(F.array(*flagged), lambda x: x.isNotNull())
+    return F.split(F.concat_ws(",", *flagged), ",")
 
 
 def rows_of_landings(rows: DataFrame, landings: DataFrame | Mapping[int, dt.date]) -> DataFrame:
@@ -62,24 +75,22 @@ def rows_of_landings(rows: DataFrame, landings: DataFrame | Mapping[int, dt.date
 
 
 def classify_rows(raw: DataFrame) -> DataFrame:
-    """Add ``bad_columns`` (offending count cells) to raw rows of accepted landings."""
-    return raw.withColumn("bad_columns", _bad_columns())
+    """Add ``rejected``: whether a raw row of an accepted landing has a malformed count cell."""
+    return raw.withColumn("rejected", _any_bad())
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Accepted lines as typed rows; repeated lines are kept."""
     fields = [clean_text(F.col(raw)).alias(name) for name, raw in TEXT_FIELDS.items()]
     counts = [parse_count(F.col(raw)).alias(name) for name, raw in COUNT_FIELDS.items()]
-    return classified.where(F.size("bad_columns") == 0).select(
-        "snapshot_date", "file_id", *fields, *counts
-    )
+    return classified.where(~F.col("rejected")).select("snapshot_date", "file_id", *fields, *counts)
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Lines with at least one malformed count cell, with the offending column names."""
-    return classified.where(F.size("bad_columns") > 0).select(
+    return classified.where(F.col("rejected")).select(
         "file_id", "snapshot_date",
         F.col("Country_Region").alias("country"),
         F.col("Combined_Key").alias("combined_key"),
-        "bad_columns",
+        bad_column_names().alias("bad_columns"),
     )
