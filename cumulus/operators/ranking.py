@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators.compare import DELTA_ORDER
+from cumulus.session import shared_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -59,6 +60,7 @@ def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "positio
     the same materialised partitions.
     """
     spark = df.sparkSession
+    shared_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()

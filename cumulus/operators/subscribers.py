@@ -32,16 +32,18 @@ def first_seen(updates: DataFrame) -> DataFrame:
 
 
 def stored_ids(registry: DataFrame, columns: tuple[str, ...] = ("chat_id",)) -> DataFrame:
-    """Non-null ids held in the given registry columns (null stored ids match nothing).
+    """Distinct non-null ids held in the given registry columns, for membership tests.
 
-    A registry that keeps ids in several columns contributes every cell of
-    every row.
+    Null stored ids match nothing. A registry that keeps ids in several
+    columns contributes every cell of every row. The ids are made distinct
+    with a partial aggregation, so an id stored many times cannot load one
+    task of the anti-join that follows.
     """
     if len(columns) == 1:
         ids = registry.select(F.col(columns[0]).cast("bigint").alias("chat_id"))
     else:
         ids = registry.select(F.explode(F.array(*[F.col(c).cast("bigint") for c in columns])).alias("chat_id"))
-    return ids.where(F.col("chat_id").isNotNull())
+    return ids.where(F.col("chat_id").isNotNull()).distinct()
 
 
 def unseen(first: DataFrame, registry: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def recipients(registry: DataFrame, new_ids: DataFrame | None = None) -> DataFra
 def duplicates(registry: DataFrame) -> DataFrame:
     """Ids stored in more than one registry row, with their number of copies."""
     return (
-        stored_ids(registry)
+        registry.select(F.col("chat_id").cast("bigint").alias("chat_id"))
+        .where(F.col("chat_id").isNotNull())
         .groupBy("chat_id")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)

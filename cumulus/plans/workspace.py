@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cumulus.session import shared_root
+
 TYPED_SNAPSHOTS = "typed_snapshots"
 REJECTED_LANDINGS = "rejected_landings"
 REJECTED_ROWS = "rejected_rows"
@@ -26,19 +28,6 @@ FEED_REJECTS = "feed_rejects"
 OUTBOX = "outbox"
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, required for workspaces and checkpoints."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
-    return found.rstrip("/")
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A folder holding the job's tables."""
