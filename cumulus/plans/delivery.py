@@ -76,16 +76,16 @@ def daily_report_delivery(spark: SparkSession, source_dir: str, run_date=None,
     before the outbox is written and receive the same day's report.
     Returns the outbox rows of the report date.
     """
-    tables = SourceTables(spark, source_dir)
-    index = LandingIndex(tables)
-    run = as_date(run_date) if run_date is not None else index.latest() + dt.timedelta(days=1)
-    d = run - dt.timedelta(days=1)
-    index.require([d, d - dt.timedelta(days=1)])
+    ctx = ReportContext(spark, source_dir)
+    run = as_date(run_date) if run_date is not None else ctx.date + dt.timedelta(days=1)
+    d = ctx.date = run - dt.timedelta(days=1)
     ws = Workspace.at(spark, workspace, "delivery")
+    typed = ctx.ingest(ws, [d, d - dt.timedelta(days=1)])
+    tables = ctx.tables
     registry = open_registry(tables, ws)
     register(tables.feed_polls(), ws, registry)
     updated = ws.read(REGISTRY, REGISTRY_SCHEMA)
-    report = report_for_date(tables, index, d)
+    report = report_for_date(tables, ctx.index, d, typed=typed)
     to = recipients(updated).withColumn("report_date", F.lit(d))
     return write_outbox(ws, address(to, report)).where(F.col("report_date") == F.lit(d))
 

@@ -18,7 +18,9 @@ from cumulus.functions.text import DEFAULT_TITLE
 from cumulus.operators.compare import compare_days, one_sided
 from cumulus.operators.ranking import mover_order, sequence_number, top_k
 from cumulus.operators.render import report_messages, table_text
-from cumulus.operators.rollup import COUNTRY_KEY, PROVINCE_KEY
+from cumulus.operators.rollup import COUNTRY_KEY, PROVINCE_KEY, country_rollup
+from cumulus.plans import tables as maintained
+from cumulus.plans.workspace import Workspace
 from cumulus.plans.snapshots import LandingIndex, date_table, rollup_for_dates, rollup_history, typed_for_dates
 from cumulus.sources.catalog import SourceTables
 
@@ -37,38 +39,60 @@ class ReportContext:
         self.index = LandingIndex(self.tables)
         self.date = as_date(report_date) if report_date is not None else self.index.latest()
 
+    def ingest(self, ws: Workspace, dates) -> DataFrame:
+        """Type the landings of ``dates`` into ``ws`` and return their typed rows.
+
+        The job fails before writing anything when a date has no accepted
+        landing. Otherwise the lines are written to the workspace's typed
+        snapshot table and the malformed ones to its quarantine.
+        """
+        self.index.require(dates)
+        maintained.ingest(self.tables, ws, dates=dates)
+        return maintained.typed_table(ws).where(F.col("snapshot_date").isin(sorted(set(dates))))
+
 
 def progress(tables: SourceTables, index: LandingIndex, report_date: dt.date, lag_days: int = 1,
-             keys=COUNTRY_KEY) -> DataFrame:
-    """The progress table of one report date (see :func:`progress_table`)."""
+             keys=COUNTRY_KEY, typed: DataFrame | None = None) -> DataFrame:
+    """The progress table of one report date (see :func:`progress_table`).
+
+    ``typed`` (optional) holds the typed rows of the two dates already
+    ingested; otherwise they are read from the landed rows.
+    """
     earlier = report_date - dt.timedelta(days=lag_days)
-    rollup = rollup_for_dates(tables, [report_date, earlier], keys, index=index)
+    if typed is None:
+        rollup = rollup_for_dates(tables, [report_date, earlier], keys, index=index)
+    else:
+        rollup = country_rollup(typed, keys)
     compared = compare_days(rollup, keys, lag_days)
     return compared.where(F.col("report_date") == F.lit(report_date))
 
 
 def ranked_movers(tables: SourceTables, index: LandingIndex, report_date: dt.date, k: int = DEFAULT_K,
-                  lag_days: int = 1, keys=COUNTRY_KEY) -> DataFrame:
+                  lag_days: int = 1, keys=COUNTRY_KEY, typed: DataFrame | None = None) -> DataFrame:
     """Top ``k`` keys of one report date by growth, with ``position`` and ``growth``."""
-    table = progress(tables, index, report_date, lag_days, keys)
+    table = progress(tables, index, report_date, lag_days, keys, typed)
     head = top_k(table, mover_order(keys), k)
     return head.select("position", *keys, F.col("confirmed_add").alias("growth"))
 
 
 def report_for_date(tables: SourceTables, index: LandingIndex, report_date: dt.date, k: int = DEFAULT_K,
-                    title: str = DEFAULT_TITLE) -> DataFrame:
+                    title: str = DEFAULT_TITLE, typed: DataFrame | None = None) -> DataFrame:
     """``(report_date, text)`` of one date's report message."""
-    ranked = ranked_movers(tables, index, report_date, k).withColumn("report_date", F.lit(report_date))
+    ranked = ranked_movers(tables, index, report_date, k, typed=typed).withColumn("report_date", F.lit(report_date))
     return report_messages(table_text(ranked, date_table(tables.spark, [report_date])), title)
 
 
-def snapshot_pair_scan(spark: SparkSession, source_dir: str, report_date=None, lag_days: int = 1) -> DataFrame:
+def snapshot_pair_scan(spark: SparkSession, source_dir: str, report_date=None, lag_days: int = 1,
+                       workspace: str | None = None) -> DataFrame:
     """Typed rows of a report date's snapshot and of the one ``lag_days`` before.
 
-    Fails when either date has no accepted current landing.
+    The two landings are typed into the workspace's snapshot table, their
+    malformed lines quarantined; the job fails when either date has no
+    accepted current landing.
     """
     run = ReportContext(spark, source_dir, report_date)
-    return typed_for_dates(run.tables, [run.date, run.date - dt.timedelta(days=lag_days)], index=run.index)
+    ws = Workspace.at(spark, workspace, "pair")
+    return run.ingest(ws, [run.date, run.date - dt.timedelta(days=lag_days)])
 
 
 def progress_table(spark: SparkSession, source_dir: str, report_date=None) -> DataFrame:
@@ -112,14 +136,18 @@ def full_movers_ranking(spark: SparkSession, source_dir: str, report_date=None)
 
 
 def daily_top_movers_report(spark: SparkSession, source_dir: str, report_date=None, k: int = DEFAULT_K,
-                            title: str = DEFAULT_TITLE) -> DataFrame:
+                            title: str = DEFAULT_TITLE, workspace: str | None = None) -> DataFrame:
     """The report message of one date: title, date label and the top-k table.
 
     The table is ``Country➨Growth`` followed by one ``country➨growth`` line
-    per ranked country; an empty ranking leaves the header line alone.
+    per ranked country; an empty ranking leaves the header line alone. The
+    two snapshots are first typed into the workspace, with their malformed
+    lines and rejected landings quarantined there.
     """
     run = ReportContext(spark, source_dir, report_date)
-    return report_for_date(run.tables, run.index, run.date, k, title)
+    ws = Workspace.at(spark, workspace, "report")
+    typed = run.ingest(ws, [run.date, run.date - dt.timedelta(days=1)])
+    return report_for_date(run.tables, run.index, run.date, k, title, typed)
 
 
 def country_rollup_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,19 +70,22 @@ def current_log(ws: Workspace, log_table: str) -> DataFrame:
     return log.withColumn("_r", rank).where("_r = 1").drop("_r")
 
 
-def pending_landings(files: DataFrame, ws: Workspace, log_table: str, until=None) -> list[Row]:
+def pending_landings(files: DataFrame, ws: Workspace, log_table: str, until=None, dates=None) -> list[Row]:
     """For every date with landings in ``files`` not yet applied, the latest such landing.
 
     Applying landings in ``landed_at`` order (ties by ``file_id``) leaves
     every date with its latest landing, so only that one is applied, and
     landings older than the one already applied change nothing; the result
     does not depend on the order in which landings are offered. ``until``
-    limits the landings to those landed at or before it. The result has one
-    row per touched date and is collected.
+    limits the landings to those landed at or before it, and ``dates`` to
+    those of the given snapshot dates. The result has one row per touched
+    date and is collected.
     """
     if until is not None:
         files = files.where(F.col("landed_at") <= F.lit(str(until)).cast("timestamp_ntz"))
     dated = with_header_checks(files).where(F.col("snapshot_date").isNotNull())
+    if dates is not None:
+        dated = dated.where(F.col("snapshot_date").isin(sorted(set(dates))))
     applied = current_log(ws, log_table).select(
         "snapshot_date", F.col("landed_at").alias("_at"), F.col("file_id").alias("_id")
     )
@@ -127,9 +130,12 @@ def apply_lines(tables: SourceTables, ws: Workspace, decided: list[Row]) -> None
     ws.append(decided_df, LINES_LOG)
 
 
-def ingest(tables: SourceTables, ws: Workspace, until=None) -> int:
-    """Apply every landing not yet in the typed snapshot table; returns the dates touched."""
-    decided = pending_landings(tables.snapshot_files(), ws, LINES_LOG, until)
+def ingest(tables: SourceTables, ws: Workspace, until=None, dates=None) -> int:
+    """Apply every landing not yet in the typed snapshot table; returns the dates touched.
+
+    ``dates`` limits the work to the landings of those snapshot dates.
+    """
+    decided = pending_landings(tables.snapshot_files(), ws, LINES_LOG, until, dates)
     apply_lines(tables, ws, decided)
     return len(decided)
 

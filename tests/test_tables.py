@@ -78,3 +78,24 @@ def test_audit_reports_reordered_missing_and_extra(spark, tmp_path):
     assert (audit[3].status, audit[3].reordered) == ("current", False)
     late = {r.file_id: (r.minutes_late, r.is_correction) for r in ingest.late_snapshot_files(spark, folder).collect()}
     assert late == {3: (2 * 24 * 60 + 3 * 60 + 5, True)}
+
+
+def test_daily_report_quarantines_malformed_lines(spark, sf001, scratch):
+    day = dt.date(2031, 3, 7)
+    text = reports.daily_top_movers_report(spark, sf001, day, workspace=scratch).first().text
+    assert text.startswith(" TOP_10 countries")
+    ws = Workspace(spark, scratch)
+    quarantined = maintained.rejected_table(ws).collect()
+    expected = ingest.snapshot_row_rejects(spark, sf001).where(
+        F.col("snapshot_date").isin(day, day - dt.timedelta(days=1))).collect()
+    assert canonical(quarantined) == canonical(expected) and len(expected) > 0
+    typed_dates = {r.snapshot_date for r in maintained.typed_table(ws).select("snapshot_date").distinct().collect()}
+    assert typed_dates == {day, day - dt.timedelta(days=1)}
+
+
+def test_daily_report_on_missing_day_writes_nothing(spark, sf001, scratch):
+    import pytest
+
+    with pytest.raises(Exception, match="no snapshot landed"):
+        reports.daily_top_movers_report(spark, sf001, dt.date(2031, 4, 11), workspace=scratch)
+    assert not Workspace(spark, scratch).exists(maintained.SNAPSHOT_LINES)
