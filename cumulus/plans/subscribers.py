@@ -24,9 +24,27 @@ ELEMENT_SCHEMA = (
 )
 
 
-def feed_update_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per update of every valid poll: position, update id and chat id."""
-    return feed.updates(SourceTables(spark, source_dir).feed_polls())
+def extract_updates(polls: DataFrame, ws: Workspace) -> DataFrame:
+    """Unnest polls once into the workspace, quarantine the malformed parts, return the updates.
+
+    Every body is parsed a single time: the classified elements are staged,
+    the rejects written to the feed quarantine, and the accepted updates
+    read back from the staged table.
+    """
+    ws.overwrite(feed.classified(polls), FEED_ELEMENTS)
+    elements = ws.read(FEED_ELEMENTS, ELEMENT_SCHEMA)
+    ws.overwrite(feed.rejected(elements), FEED_REJECTS)
+    return feed.accepted(elements)
+
+
+def feed_update_extract(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
+    """One row per update of every valid poll: position, update id and chat id.
+
+    Malformed polls and updates are written to the workspace's feed
+    quarantine with their reason.
+    """
+    ws = Workspace.at(spark, workspace, "feed")
+    return extract_updates(SourceTables(spark, source_dir).feed_polls(), ws)
 
 
 def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,10 +95,7 @@ def register(polls: DataFrame, ws: Workspace, registry: DataFrame) -> DataFrame:
     Malformed polls and updates are quarantined and do not stop the job.
     A replay finds every id stored and appends nothing.
     """
-    ws.overwrite(feed.classified(polls), FEED_ELEMENTS)
-    elements = ws.read(FEED_ELEMENTS, ELEMENT_SCHEMA)
-    ws.overwrite(feed.rejected(elements), FEED_REJECTS)
-    ws.overwrite(new_ids_of_updates(feed.accepted(elements), registry), REGISTRY_STAGING)
+    ws.overwrite(new_ids_of_updates(extract_updates(polls, ws), registry), REGISTRY_STAGING)
     staged = ws.read(REGISTRY_STAGING, STAGED_SCHEMA)
     if staged.limit(1).count() > 0:
         ws.append(staged.select("chat_id", *PROVENANCE), REGISTRY)

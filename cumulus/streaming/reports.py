@@ -22,6 +22,7 @@ from cumulus.operators.ranking import mover_order, top_k_per
 from cumulus.operators.render import report_messages, table_text
 from cumulus.plans import tables as maintained
 from cumulus.plans.reports import DEFAULT_K
+from cumulus.plans.snapshots import date_table
 from cumulus.plans.workspace import Workspace
 from cumulus.sources.catalog import SourceTables
 from cumulus.streaming.runner import run_to_end
@@ -29,6 +30,7 @@ from cumulus.streaming.sources import landing_stream
 
 REPORT_TABLE = "streamed_reports"
 REPORT_SCHEMA = "text string, report_date date"
+PROGRESS_TABLE = "streamed_progress"
 
 
 def affected_report_dates(touched: list[dt.date]) -> list[dt.date]:
@@ -49,15 +51,24 @@ def refresh_reports(ws: Workspace, dates: list[dt.date], k: int = DEFAULT_K, tit
     }
     valid = [d for d in dates if d in accepted and d - dt.timedelta(days=1) in accepted]
     markers = [(None, d) for d in dates if d not in valid]
+    # Progress rows of the affected dates; an empty marker row (null country)
+    # keeps a date's partition replaced when it no longer has a report.
+    needed = sorted({d - dt.timedelta(days=i) for d in valid for i in (0, 1)})
+    rollup = maintained.rollup_table(ws).where(F.col("snapshot_date").isin(needed))
+    fresh = compare_days(rollup).where(F.col("report_date").isin(valid))
+    marker_rows = date_table(spark, dates).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "report_date" else F.col("report_date")
+          for f in fresh.schema.fields]
+    )
+    ws.replace_partitions(fresh.unionByName(marker_rows).select(*[c for c in fresh.columns if c != "report_date"],
+                                                               "report_date"), PROGRESS_TABLE, "report_date")
     frames = []
     if valid:
-        needed = sorted({d - dt.timedelta(days=i) for d in valid for i in (0, 1)})
-        rollup = maintained.rollup_table(ws).where(F.col("snapshot_date").isin(needed))
-        progress = compare_days(rollup).where(F.col("report_date").isin(valid))
+        progress = progress_table(ws).where(F.col("report_date").isin(valid))
         ranked = top_k_per(progress, ["report_date"], mover_order(), k).select(
             "report_date", "position", "country", F.col("confirmed_add").alias("growth")
         )
-        report_days = spark.createDataFrame([(d,) for d in valid], "report_date date")
+        report_days = date_table(spark, valid)
         frames.append(report_messages(table_text(ranked, report_days), title).select("text", "report_date"))
     if markers:
         frames.append(spark.createDataFrame(markers, REPORT_SCHEMA))
@@ -68,6 +79,11 @@ def refresh_reports(ws: Workspace, dates: list[dt.date], k: int = DEFAULT_K, tit
     return valid
 
 
+def progress_table(ws: Workspace) -> DataFrame:
+    """Day-over-day progress rows of every date currently reported."""
+    return ws.spark.read.parquet(ws.path(PROGRESS_TABLE)).where(F.col("country").isNotNull())
+
+
 def reports_table(ws: Workspace) -> DataFrame:
     """``(report_date, text)`` of every report currently valid."""
     return ws.read(REPORT_TABLE, REPORT_SCHEMA).where(F.col("text").isNotNull()).select("report_date", "text")

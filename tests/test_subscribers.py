@@ -123,3 +123,15 @@ def test_registry_ids_from_several_columns(spark):
 
     registry = spark.createDataFrame([(1, 2), (None, 3)], "a bigint, b bigint")
     assert sorted(r.chat_id for r in stored_ids(registry, ("a", "b")).collect()) == [1, 2, 3]
+
+
+def test_extract_quarantines_rejects(spark, tmp_path, scratch):
+    from cumulus.plans.subscribers import FEED_REJECT_SCHEMA
+    from cumulus.plans.workspace import FEED_REJECTS
+
+    # Made-up feed responses for the test.
+    polls = [(1, at("2021-03-01"), '{"ok":false}'), poll(2, at("2021-03-01", 5), [4])]
+    folder = write_tables(spark, str(tmp_path), polls=polls)
+    assert [r.chat_id for r in subs.feed_update_extract(spark, folder, scratch).collect()] == [4]
+    quarantined = Workspace(spark, scratch).read(FEED_REJECTS, FEED_REJECT_SCHEMA).collect()
+    assert [(r.poll_id, r.reason) for r in quarantined] == [(1, "no_result")]
