@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Title line of the daily message, as the original report prints it.
+# Title line of the daily message.
 DEFAULT_TITLE = "TOP_10 countries for the incidence of the COVID-19"
 # Separator of the report table: U+27A8 (heavy concave-pointed black rightwards arrow).
 TABLE_SEPARATOR = "➨"

@@ -10,25 +10,28 @@ from cumulus.operators.ranking import sequence_number
 FEED_ORDER = ("polled_at", "poll_id", "pos")
 
 
-def first_seen(updates: DataFrame) -> DataFrame:
+def first_occurrences(updates: DataFrame) -> DataFrame:
     """One row per distinct ``chat_id`` with where it was first seen.
 
     Feed order is ``polled_at``, then ``poll_id``, then ``pos``. The minimum
     is taken with a partial aggregation, so a chat that writes very often
-    costs one row per task in the shuffle. ``seq`` numbers the ids from 0
-    in order of first occurrence.
+    costs one row per task in the shuffle.
     """
     firsts = updates.where(F.col("chat_id").isNotNull()).groupBy("chat_id").agg(
         F.min(F.struct(*FEED_ORDER)).alias("_first")
     )
-    flat = firsts.select(
+    return firsts.select(
         "chat_id",
         F.col("_first.polled_at").alias("first_polled_at"),
         F.col("_first.poll_id").alias("first_poll_id"),
         F.col("_first.pos").alias("first_pos"),
     )
+
+
+def first_seen(updates: DataFrame) -> DataFrame:
+    """:func:`first_occurrences` with ``seq``, the 0-based order of first occurrence."""
     order = [F.col("first_polled_at"), F.col("first_poll_id"), F.col("first_pos")]
-    return sequence_number(flat, order, "seq")
+    return sequence_number(first_occurrences(updates), order, "seq")
 
 
 def stored_ids(registry: DataFrame, columns: tuple[str, ...] = ("chat_id",)) -> DataFrame:
@@ -47,9 +50,9 @@ def stored_ids(registry: DataFrame, columns: tuple[str, ...] = ("chat_id",)) ->
 
 
 def unseen(first: DataFrame, registry: DataFrame) -> DataFrame:
-    """First-seen ids that the registry does not hold, renumbered from 0.
+    """First occurrences of ids that the registry does not hold, numbered from 0.
 
-    The anti-join runs on the ids only; Spark picks broadcast or a
+    The anti-join runs on the distinct ids only; Spark picks broadcast or a
     sort-merge join from the registry's size.
     """
     fresh = first.join(stored_ids(registry), "chat_id", "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.dates import as_date, first_report_date_after
 from cumulus.functions.text import DEFAULT_TITLE
 from cumulus.operators.outbox import OUTBOX_COLUMNS, address
-from cumulus.operators.subscribers import deliverable_id, first_seen, recipients, stored_ids
+from cumulus.operators.subscribers import deliverable_id, first_occurrences, recipients, stored_ids
 from cumulus.plans.history import REPORT_SCHEMA, report_history
 from cumulus.plans.reports import DEFAULT_K, ReportContext, report_for_date
 from cumulus.plans.snapshots import LandingIndex
@@ -110,7 +110,7 @@ def delivery_history(spark: SparkSession, source_dir: str, workspace: str | None
     lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
     registry = open_registry(tables, ws)
     stored = registry.select(deliverable_id(F.col("chat_id")).alias("chat_id"), lo.alias("_from"))
-    firsts = first_seen(feed.updates(tables.feed_polls())).join(stored_ids(registry), "chat_id", "left_anti")
+    firsts = first_occurrences(feed.updates(tables.feed_polls())).join(stored_ids(registry), "chat_id", "left_anti")
     since = F.greatest(first_report_date_after(F.col("first_polled_at")), lo)
     joined = firsts.select("chat_id", *PROVENANCE, since.alias("_from")).where(F.col("_from") <= hi)
     # Materialise who joins when before the registry changes.

@@ -164,3 +164,16 @@ def unmatched_countries(spark: SparkSession, source_dir: str, report_date=KEY_DR
     run = ReportContext(spark, source_dir, report_date)
     rollup = rollup_for_dates(run.tables, [run.date, run.date - dt.timedelta(days=1)], index=run.index)
     return one_sided(rollup, run.date)
+
+
+def fatality_ratio_movers(spark: SparkSession, source_dir: str, report_date=None, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` countries whose case fatality ratio rose most from D - 1 to D.
+
+    Rows of the progress table with a ratio on both days, ordered by the
+    change in percentage points (descending), then by country name;
+    ``position`` counts from 0.
+    """
+    run = ReportContext(spark, source_dir, report_date)
+    table = progress(run.tables, run.index, run.date).where(F.col("ratio_change").isNotNull())
+    head = top_k(table, [F.col("ratio_change").desc(), F.col("country").asc()], k)
+    return head.select("position", "country", "ratio_prev", "ratio_cur", "ratio_change")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators.subscribers import duplicates, first_seen, recipients, unseen
+from cumulus.operators.subscribers import duplicates, first_occurrences, first_seen, recipients, unseen
 from cumulus.plans.workspace import FEED_REJECTS, REGISTRY, REGISTRY_STAGING, Workspace
 from cumulus.sources import feed
 from cumulus.sources.catalog import SourceTables
@@ -60,12 +60,12 @@ def first_seen_chat_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_ids(polls: DataFrame, registry: DataFrame) -> DataFrame:
     """Feed chat ids that the registry does not hold, numbered by first occurrence."""
-    return unseen(first_seen(feed.updates(polls)), registry)
+    return unseen(first_occurrences(feed.updates(polls)), registry)
 
 
 def new_ids_of_updates(updates: DataFrame, registry: DataFrame) -> DataFrame:
     """As :func:`new_ids`, from already extracted updates."""
-    return unseen(first_seen(updates), registry)
+    return unseen(first_occurrences(updates), registry)
 
 
 def new_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators.ranking import sequence_number
-from cumulus.operators.subscribers import stored_ids
+from cumulus.operators.subscribers import first_occurrences, stored_ids
 from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, open_registry
 from cumulus.plans.workspace import REGISTRY, Workspace
 from cumulus.sources import feed
@@ -27,15 +27,6 @@ FEED_QUARANTINE = "feed_quarantine"
 FIRST_SEEN_SCHEMA = "chat_id bigint, first_polled_at timestamp_ntz, first_poll_id bigint, first_pos int"
 
 
-def batch_first_seen(updates: DataFrame) -> DataFrame:
-    """First occurrence of every chat in one batch of updates."""
-    firsts = updates.groupBy("chat_id").agg(F.min(F.struct("polled_at", "poll_id", "pos")).alias("_k"))
-    return firsts.select(
-        "chat_id", F.col("_k.polled_at").alias("first_polled_at"), F.col("_k.poll_id").alias("first_poll_id"),
-        F.col("_k.pos").alias("first_pos"),
-    )
-
-
 def register_batch(ws: Workspace):
     """The micro-batch function: log first occurrences and append unseen chats to the registry."""
 
@@ -44,7 +35,7 @@ def register_batch(ws: Workspace):
         elements = feed.classified(batch).persist()
         try:
             ws.append(feed.rejected(elements).withColumn("epoch", F.lit(epoch_id)), FEED_QUARANTINE)
-            batch_firsts = batch_first_seen(feed.accepted(elements))
+            batch_firsts = first_occurrences(feed.accepted(elements))
             ws.append(batch_firsts, FIRST_SEEN_LOG)
             registry = ws.read(REGISTRY, REGISTRY_SCHEMA)
             fresh = batch_firsts.join(stored_ids(registry), "chat_id", "left_anti")
@@ -60,7 +51,7 @@ def appended_ids(ws: Workspace) -> DataFrame:
     """Chats the feed added to the registry, numbered by first occurrence in the whole feed."""
     registry = ws.read(REGISTRY, REGISTRY_SCHEMA).where(F.col("first_poll_id").isNotNull()).select("chat_id")
     seen = ws.read(FIRST_SEEN_LOG, FIRST_SEEN_SCHEMA)
-    firsts = batch_first_seen(seen.select(
+    firsts = first_occurrences(seen.select(
         "chat_id", F.col("first_polled_at").alias("polled_at"), F.col("first_poll_id").alias("poll_id"),
         F.col("first_pos").alias("pos")))
     order = [F.col("first_polled_at"), F.col("first_poll_id"), F.col("first_pos")]

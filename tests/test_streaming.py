@@ -66,3 +66,26 @@ def test_delivery_stream_addresses_every_report(spark, sf001, scratch, tmp_path)
     backfill = history.report_backfill(spark, sf001, str(tmp_path))
     assert set(counts) == {r.report_date for r in backfill.collect()}
     assert set(counts.values()) == {stored}
+
+
+def test_micro_batches_rerun_give_the_same_tables(spark, sf001, scratch):
+    from cumulus.plans import tables as maintained
+    from cumulus.plans.subscribers import REGISTRY_SCHEMA, open_registry
+    from cumulus.plans.workspace import REGISTRY, Workspace
+    from cumulus.sources.catalog import SourceTables
+    from cumulus.streaming.ingest import apply_landings
+    from cumulus.streaming.registry import register_batch
+
+    tables = SourceTables(spark, sf001)
+    ws = Workspace(spark, scratch)
+    batch = tables.snapshot_files().where(F.col("landed_at") < F.lit("2031-03-20 00:00:00"))
+    apply_landings(tables, ws)(batch, 0)
+    once = canonical(maintained.typed_table(ws).collect())
+    apply_landings(tables, ws)(batch, 0)
+    assert canonical(maintained.typed_table(ws).collect()) == once
+    open_registry(tables, ws)
+    polls = tables.feed_polls()
+    register_batch(ws)(polls, 0)
+    registered = sorted(r.chat_id for r in ws.read(REGISTRY, REGISTRY_SCHEMA).collect())
+    register_batch(ws)(polls, 0)
+    assert sorted(r.chat_id for r in ws.read(REGISTRY, REGISTRY_SCHEMA).collect()) == registered
