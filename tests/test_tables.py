@@ -99,3 +99,15 @@ def test_daily_report_on_missing_day_writes_nothing(spark, sf001, scratch):
     with pytest.raises(Exception, match="no snapshot landed"):
         reports.daily_top_movers_report(spark, sf001, dt.date(2031, 4, 11), workspace=scratch)
     assert not Workspace(spark, scratch).exists(maintained.SNAPSHOT_LINES)
+
+
+def test_many_landings_take_the_broadcast_join(spark, sf001, monkeypatch):
+    import cumulus.sources.snapshots as snapshots
+
+    inlined = canonical(reports.country_rollup_history(spark, sf001).collect())
+    monkeypatch.setattr(snapshots, "MAX_INLINED_LANDINGS", 1)
+    joined = reports.country_rollup_history(spark, sf001)
+    from tests.test_plans import _plan
+
+    assert "BroadcastHashJoin" in _plan(joined)
+    assert canonical(joined.collect()) == inlined
