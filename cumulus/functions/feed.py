@@ -28,8 +28,8 @@ def parse_body(body: Column) -> Column:
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the body parsed and its top-level value is an object."""
-    return parsed.isNotNull() & body.rlike(r"^[ \t\r\n]*\{")
+    """True when the body parsed and is one JSON object (braces first and last, nothing after)."""
+    return parsed.isNotNull() & body.rlike(r"^[ \t\r\n]*\{") & body.rlike(r"\}[ \t\r\n]*$")
 
 
 def result_array(parsed: Column) -> Column:

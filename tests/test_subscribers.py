@@ -73,6 +73,7 @@ def test_malformed_polls_and_updates_are_quarantined(spark, tmp_path):
         ]})),
         (5, '{"ok":true,"result":{"update_id":1}}'),
         (6, ''),
+        (7, '{"ok":true,"result":[]} trailing'),
     ]
     polls = [(pid, at("2021-03-01", 5, pid), body) for pid, body in bodies]
     folder = write_tables(spark, str(tmp_path), polls=polls)
@@ -81,7 +82,7 @@ def test_malformed_polls_and_updates_are_quarantined(spark, tmp_path):
         (1, -1, "no_result"), (2, -1, "invalid_json"), (3, -1, "invalid_json"),
         (4, 0, "no_message"), (4, 1, "bad_chat_id"), (4, 2, "bad_chat_id"), (4, 3, "bad_chat_id"),
         (4, 4, "bad_chat_id"), (4, 6, "no_message"), (4, 7, "no_message"), (4, 8, "bad_chat_id"),
-        (5, -1, "no_result"), (6, -1, "invalid_json"),
+        (5, -1, "no_result"), (6, -1, "invalid_json"), (7, -1, "invalid_json"),
     ]
     kept = [(r.poll_id, r.pos, r.update_id, r.chat_id) for r in subs.feed_update_extract(spark, folder).collect()]
     assert kept == [(4, 5, 6, 9223372036854775807)]
