@@ -65,3 +65,34 @@ def test_delivery_history_grows_the_audience(spark, sf001, scratch):
     assert per_day[days[-1]] == stored + subscribers.new_subscribers(spark, sf001).count()
     last = out.where(F.col("report_date") == F.lit(days[-1])).select("report_date", "chat_id", "query_string")
     assert canonical(last.collect()) == canonical(delivery.delivery_requests(spark, sf001, days[-1]).collect())
+
+
+def test_delivery_history_against_brute_force(spark, sf001, scratch, tmp_path):
+    import json
+    from collections import Counter
+    from urllib.parse import urlencode
+
+    from cumulus.plans import history
+
+    texts = {r.report_date: r.text for r in history.report_backfill(spark, sf001, str(tmp_path)).collect()}
+    stored = [r.chat_id for r in spark.read.parquet(f"{sf001}/subscribers.parquet").collect()]
+    first = {}
+    for poll in spark.read.parquet(f"{sf001}/feed_polls.parquet").orderBy("polled_at", "poll_id").collect():
+        try:
+            body = json.loads(poll.body)
+        except ValueError:
+            continue
+        if not isinstance(body, dict) or not isinstance(body.get("result"), list):
+            continue
+        for update in body["result"]:
+            chat = (update.get("message") or {}).get("chat", {}).get("id") if isinstance(update, dict) else None
+            if isinstance(chat, int) and not isinstance(chat, bool):
+                first.setdefault(chat, poll.polled_at)
+    expected = Counter()
+    for day, text in texts.items():
+        moment = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(5, 55))
+        fresh = [c for c, seen in first.items() if seen < moment and c not in set(stored)]
+        for chat in stored + fresh:
+            expected[(day, chat, text, urlencode({"chat_id": chat, "text": text}))] += 1
+    got = Counter(tuple(r) for r in delivery.delivery_history(spark, sf001, scratch).collect())
+    assert got == expected
