@@ -21,7 +21,7 @@ from cumulus.operators.render import report_messages, table_text
 from cumulus.operators.rollup import COUNTRY_KEY, PROVINCE_KEY, country_rollup
 from cumulus.plans import tables as maintained
 from cumulus.plans.workspace import Workspace
-from cumulus.plans.snapshots import LandingIndex, date_table, rollup_for_dates, rollup_history, typed_for_dates
+from cumulus.plans.snapshots import LandingIndex, date_table, rollup_for_dates, rollup_history
 from cumulus.sources.catalog import SourceTables
 
 DEFAULT_K = 10
