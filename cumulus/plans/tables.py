@@ -126,7 +126,8 @@ def apply_lines(tables: SourceTables, ws: Workspace, decided: list[Row]) -> None
         lines = _line_columns(classify_rows(raw))
         (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("line_status", "snapshot_date").parquet(ws.path(SNAPSHOT_LINES)))
-    ws.append(decided_df.where(~F.col("accepted")), LANDING_QUARANTINE)
+    if any(not r["accepted"] for r in decided):
+        ws.append(decided_df.where(~F.col("accepted")), LANDING_QUARANTINE)
     ws.append(decided_df, LINES_LOG)
 
 
