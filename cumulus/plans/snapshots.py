@@ -100,16 +100,6 @@ def date_table(spark, dates: Sequence[dt.date], name: str = "report_date") -> Da
     return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias(name))
 
 
-def latest_snapshot_date(tables: SourceTables, choice: str = CURRENT) -> dt.date:
-    """The most recent date with an accepted landing."""
-    return LandingIndex(tables, choice).latest()
-
-
-def require_landings(tables: SourceTables, dates: Iterable, choice: str = CURRENT) -> dict[int, dt.date]:
-    """Chosen landing id per requested date; fails when one is missing or rejected."""
-    return LandingIndex(tables, choice).require(dates)
-
-
 def typed_for_ids(tables: SourceTables, ids: dict[int, dt.date]) -> DataFrame:
     """Typed rows of the given landings."""
     return typed_rows(classify_rows(rows_of_landings(tables.snapshot_rows(), ids)))
@@ -143,10 +133,3 @@ def rollup_history(tables: SourceTables, keys: Sequence[str] = COUNTRY_KEY, choi
                    index: LandingIndex | None = None, dates: Iterable | None = None) -> DataFrame:
     """Rollups of every accepted date (or of the accepted ones among ``dates``)."""
     return country_rollup(typed_history(tables, choice, index, dates), keys)
-
-
-def report_dates(tables: SourceTables, lag_days: int = 1, choice: str = CURRENT,
-                 index: LandingIndex | None = None) -> DataFrame:
-    """Dates D such that D and D - ``lag_days`` both have an accepted landing."""
-    idx = index or LandingIndex(tables, choice)
-    return date_table(tables.spark, idx.report_dates(lag_days))
