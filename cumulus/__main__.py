@@ -27,7 +27,8 @@ JOBS = {
                    "correction_impact", "country_key_variants")),
         (subscribers, ("feed_update_extract", "feed_rejects", "first_seen_chat_ids", "new_subscribers",
                        "subscriber_registration", "recipient_list", "duplicate_registry_ids")),
-        (delivery, ("delivery_requests", "report_outbox_write", "daily_report_delivery", "delivery_history")),
+        (delivery, ("delivery_requests", "report_outbox_write", "daily_report_delivery", "delivery_history",
+                      "delivery_audit")),
     )
     for name in names
 }

@@ -18,7 +18,7 @@ from cumulus.operators.outbox import OUTBOX_COLUMNS, address
 from cumulus.operators.subscribers import deliverable_id, first_occurrences, recipients, stored_ids
 from cumulus.plans.history import REPORT_SCHEMA, report_history
 from cumulus.plans.reports import DEFAULT_K, ReportContext, report_for_date
-from cumulus.plans.snapshots import LandingIndex
+from cumulus.plans.snapshots import LandingIndex, date_table
 from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, new_ids, open_registry, register
 from cumulus.plans.workspace import OUTBOX, REGISTRY, REGISTRY_STAGING, REPORTS, Workspace
 from cumulus.sources import feed
@@ -121,3 +121,42 @@ def delivery_history(spark: SparkSession, source_dir: str, workspace: str | None
     written = write_outbox(ws, address(expanded, reports))
     ws.append(staged.select("chat_id", *PROVENANCE), REGISTRY)
     return written
+
+
+def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per report date of the history: deliveries, distinct chats and extra copies.
+
+    The recipients of each daily run are counted as in
+    :func:`delivery_history` (stored rows, then chats first seen before
+    05:55 on the next day) without building the outbox: stored rows and
+    distinct stored ids are two counts, and the new chats are counted per
+    first eligible date and spread over the later dates, so the work grows
+    with the chats and the calendar, not with their product. ``extra_copies``
+    is the number of deliveries beyond one per chat, caused by ids stored
+    more than once.
+    """
+    tables = SourceTables(spark, source_dir)
+    index = LandingIndex(tables)
+    days = index.report_dates()
+    if not days:
+        return spark.createDataFrame([], "report_date date, deliveries bigint, distinct_chats bigint, extra_copies bigint")
+    lo, hi = F.lit(days[0]), F.lit(days[-1])
+    registry = tables.subscribers()
+    # Two numbers: stored rows (a null id fails the job, as for any delivery) and distinct stored ids.
+    stored = registry.agg(
+        F.count(deliverable_id(F.col("chat_id"))).alias("rows"), F.count_distinct("chat_id").alias("ids")
+    ).first()
+    firsts = first_occurrences(feed.updates(tables.feed_polls())).join(stored_ids(registry), "chat_id", "left_anti")
+    since = F.greatest(first_report_date_after(F.col("first_polled_at")), lo)
+    per_start = firsts.groupBy(since.alias("_from")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_from") <= hi)
+    spread = per_start.select(F.explode(F.sequence(F.col("_from"), hi)).alias("report_date"), "_n")
+    fresh = spread.groupBy("report_date").agg(F.sum("_n").alias("_new"))
+    counts = date_table(spark, days).join(fresh, "report_date", "left")
+    new = F.coalesce(F.col("_new"), F.lit(0))
+    rows, ids = F.lit(stored["rows"]), F.lit(stored["ids"])
+    return counts.select(
+        "report_date",
+        (rows + new).cast("bigint").alias("deliveries"),
+        (ids + new).cast("bigint").alias("distinct_chats"),
+        (rows - ids).cast("bigint").alias("extra_copies"),
+    )

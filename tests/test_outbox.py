@@ -96,3 +96,15 @@ def test_delivery_history_against_brute_force(spark, sf001, scratch, tmp_path):
             expected[(day, chat, text, urlencode({"chat_id": chat, "text": text}))] += 1
     got = Counter(tuple(r) for r in delivery.delivery_history(spark, sf001, scratch).collect())
     assert got == expected
+
+
+def test_delivery_audit_counts_the_history_outbox(spark, sf001, scratch):
+    outbox = delivery.delivery_history(spark, sf001, scratch)
+    expected = {
+        r.report_date: (r.n, r.d, r.n - r.d)
+        for r in outbox.groupBy("report_date").agg(
+            F.count(F.lit(1)).alias("n"), F.countDistinct("chat_id").alias("d")).collect()
+    }
+    got = {r.report_date: (r.deliveries, r.distinct_chats, r.extra_copies)
+           for r in delivery.delivery_audit(spark, sf001).collect()}
+    assert got == expected
