@@ -93,4 +93,5 @@ def oracle_queries() -> dict[str, str]:
         out[name] = feed_sql(_body(name))
     out["subscriber_registration"] = out["new_subscribers"]
     out["delivery_requests"] = feed_sql(_body("delivery_requests"), with_reports=True)
+    out["delivery_audit"] = feed_sql(_body("delivery_audit"), with_reports=True)
     return out

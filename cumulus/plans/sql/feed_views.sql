@@ -26,10 +26,12 @@ polls AS (
   FROM judged
 ), firsts AS (
   SELECT chat_id, arg_min(poll_id, (polled_at, poll_id, pos)) AS first_poll_id,
-         arg_min(pos, (polled_at, poll_id, pos)) AS first_pos, min((polled_at, poll_id, pos)) AS k
+         arg_min(pos, (polled_at, poll_id, pos)) AS first_pos, min((polled_at, poll_id, pos)) AS k,
+         min(polled_at) AS first_at
   FROM updates WHERE chat_id IS NOT NULL GROUP BY chat_id
 ), seen AS (
-  SELECT chat_id, CAST(row_number() OVER (ORDER BY k) - 1 AS BIGINT) AS seq, first_poll_id, first_pos, k FROM firsts
+  SELECT chat_id, CAST(row_number() OVER (ORDER BY k) - 1 AS BIGINT) AS seq, first_poll_id, first_pos, k, first_at
+  FROM firsts
 ), fresh AS (
   SELECT chat_id, CAST(row_number() OVER (ORDER BY k) - 1 AS BIGINT) AS seq FROM seen
   WHERE chat_id NOT IN (SELECT chat_id FROM subscribers WHERE chat_id IS NOT NULL)
