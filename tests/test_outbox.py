@@ -49,6 +49,9 @@ def test_daily_run_registers_then_delivers_and_replays_cleanly(spark, sf001, scr
     assert {r.report_date for r in rows} == {D} and {r.text for r in rows} == {text}
     expected_ids = sorted(r.chat_id for r in subscribers.recipient_list(spark, sf001).collect())
     assert sorted(r.chat_id for r in rows) == expected_ids
+    from urllib.parse import urlencode
+
+    assert all(r.query_string == urlencode({"chat_id": r.chat_id, "text": r.text}) for r in rows)
     again = delivery.daily_report_delivery(spark, sf001, workspace=scratch)
     assert canonical(again.collect()) == canonical(rows)
     registry = Workspace(spark, scratch).read(REGISTRY, REGISTRY_SCHEMA)
