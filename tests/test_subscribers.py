@@ -136,3 +136,23 @@ def test_extract_quarantines_rejects(spark, tmp_path, scratch):
     assert [r.chat_id for r in subs.feed_update_extract(spark, folder, scratch).collect()] == [4]
     quarantined = Workspace(spark, scratch).read(FEED_REJECTS, FEED_REJECT_SCHEMA).collect()
     assert [(r.poll_id, r.reason) for r in quarantined] == [(1, "no_result")]
+
+
+def test_chat_id_rule_against_python_json(spark, tmp_path):
+    # Made-up chat ids written in many JSON number and value forms.
+    raw_ids = ["5", "-5", "0", "12.0", "1e3", "1.5", "-0.0", "9223372036854775807", "-9223372036854775808",
+               "9223372036854775808", "1e400", '"7"', "true", "null", "[1]", '{"a":1}', "1E2", "2.50"]
+    body = '{"ok":true,"result":[' + ",".join(
+        '{"update_id":%d,"message":{"chat":{"id":%s}}}' % (i, r) for i, r in enumerate(raw_ids)) + "]}"
+    folder = write_tables(spark, str(tmp_path), polls=[(1, at("2021-03-01"), body)])
+    got = {r.pos: r.chat_id for r in subs.feed_update_extract(spark, folder).collect()}
+    expected = {}
+    for pos, update in enumerate(json.loads(body)["result"]):
+        value = update["message"]["chat"]["id"]
+        if isinstance(value, bool) or not isinstance(value, (int, float)):
+            continue
+        if isinstance(value, float) and (value != value or value in (float("inf"), float("-inf")) or not value.is_integer()):
+            continue
+        if -(2**63) <= int(value) < 2**63:
+            expected[pos] = int(value)
+    assert got == expected
