@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import byte_bpe, language_model, line_rules, suffix_matches
+from cumulus.llm import byte_bpe, language_model, line_rules, quality, set_join, suffix_matches, toxicity
 from cumulus.llm.columns import held_out
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -67,3 +67,22 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts that the quality rules use, and which documents they keep."""
     ruled = line_rules.apply_line_rules(documents(spark, folder, "source"))
     return ruled.select("doc_id", *line_rules.COUNTS, "base_failed", "kept", "n_boilerplate_words")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document is in."""
+    return set_join.similar_groups(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity; a fifth of the labelled documents is not learned from."""
+    docs, apart = documents(spark, folder), held_out(F.col("doc_id"), 5, 0)
+    model = toxicity.fit_toxicity(docs.where(~apart), table(spark, folder, "labels"))
+    return toxicity.scored(docs, model, "score").select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality; a quarter of the labelled documents is not learned from."""
+    docs, apart = documents(spark, folder), held_out(F.col("doc_id"), 4, 2)
+    model = quality.fit_quality(docs.where(~apart), table(spark, folder, "labels"))
+    return toxicity.scored(docs, model, "score").select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
