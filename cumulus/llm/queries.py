@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import byte_bpe, language_model, line_rules, quality, set_join, suffix_matches, toxicity
+from cumulus.llm import byte_bpe, language_model, line_rules, quality, repeated_spans, secret_scan, set_join, suffix_matches, toxicity
 from cumulus.llm.columns import held_out
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -86,3 +86,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, apart = documents(spark, folder), held_out(F.col("doc_id"), 4, 2)
     model = quality.fit_quality(docs.where(~apart), table(spark, folder, "labels"))
     return toxicity.scored(docs, model, "score").select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, access keys and other secrets."""
+    found = secret_scan.find_secrets(documents(spark, folder))
+    base = [r.kind for r in secret_scan.BASE_RULES]
+    kinds = F.col("secrets.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in base]
+    own = secret_scan.span_list(F.filter("secrets", lambda s: s.kind.isin(*base)))
+    return found.select("doc_id", *counts, F.sha2(own.cast("binary"), 256).alias("base_sha256"), secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that an earlier document has."""
+    return repeated_spans.without_repeated_spans(documents(spark, folder)).select("doc_id", "n_removed_words", F.col("clean_text").alias("text"))

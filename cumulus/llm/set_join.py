@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from cumulus.llm.columns import free_name
 from cumulus.llm.components import components
+from cumulus.llm.membership_filter import may_hold, membership_filter
 from cumulus.llm.storage import stored
 from cumulus.llm.text_arrays import mixed, shingles, slices, split_words
 
@@ -41,7 +42,6 @@ LOOKED_UP = 0.3
 LEAST_LOOKED_UP = 30
 #: Subsets leave out two elements at most, which is enough up to this size.
 LARGEST_SMALL = 14
-FILTER_BITS = 26
 #: Frequent elements whose counts order the others; a bound of their table, not of the join.
 FREQUENT = 1 << 17
 
@@ -82,30 +82,13 @@ def _looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"element": pa.array(found[first].view(np.int64)), "set": pa.array(np.where(own[first] == own[last], own[first], 0))})
 
 
-def _positions(sets):
-    """Two places in the filter for each set."""
-    return [(sets >> shift) & ((1 << FILTER_BITS) - 1) for shift in (0, 64 - FILTER_BITS - 1)]
-
-
-def set_filter(sets: DataFrame) -> np.ndarray:
-    """A Bloom filter of fixed size over the column ``set``. A full one lets more sets pass, and none is lost."""
-    places = F.array(*(F.shiftright("set", s).bitwiseAND((1 << FILTER_BITS) - 1) for s in (0, 64 - FILTER_BITS - 1)))
-    rows = sets.select(F.explode(places).alias("at")).groupBy(F.shiftright("at", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 31 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 5), np.int64)
-    out[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return out.astype(np.uint32)
-
-
 def _elements(bits: np.ndarray):
     """The sets that pass the filter, with their elements."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             n, sets, found, bounds = text_sets(batch.column("text"))
-            passed = n > 0
-            for at in _positions(sets):
-                passed &= (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
-            which = np.flatnonzero(passed)
+            which = np.flatnonzero((n > 0) & may_hold(bits, sets))
             which = which[np.unique(sets[which], return_index=True)[1]]
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))
             yield pa.record_batch({"set": pa.array(sets[which]), "n": pa.array(n[which], pa.int64()), "elements": lists.take(pa.array(which))})
@@ -121,7 +104,7 @@ def candidate_sets(docs: DataFrame, memberships: DataFrame) -> DataFrame:
     )
     sets = memberships.where("n > 0").groupBy("set").agg(F.first("n").alias("n"))
     left = stored(sets.join(single, "set", "left").where((F.col("n") < LEAST_LOOKED_UP) | (5 * F.coalesce("alone", F.lit(0)) <= F.col("n"))).select("set"))
-    found = docs.select("text").mapInArrow(_elements(set_filter(left)), "set long, n long, elements array<long>")
+    found = docs.select("text").mapInArrow(_elements(membership_filter(left, "set")), "set long, n long, elements array<long>")
     return stored(found.join(left, "set", "left_semi").dropDuplicates(["set"]))
 
 
