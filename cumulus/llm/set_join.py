@@ -187,7 +187,8 @@ def set_links(sets: DataFrame) -> DataFrame:
     border = largest_small_size(sets, entries)
     # A large set's partner has four fifths of its size at least.
     entries = entries.where(5 * F.col("n") >= 4 * (border + 1))
-    first = F.min(F.struct("n", "set", "place")).alias("first")
+    # The member with the fewest rare elements is the closest to all others.
+    first = F.min(F.struct("place", "n", "set")).alias("first")
     lists = entries.groupBy("element").agg(first, F.count("*").alias("members")).where("members > 1").drop("members")
     shared = stored(entries.join(lists, "element"))
     pairs = shared.where(F.col("set") != F.col("first.set")).where(can_link(F.col("n"), F.col("place"), F.col("first.n"), F.col("first.place")))
