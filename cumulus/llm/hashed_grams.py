@@ -38,7 +38,7 @@ def text_grams(texts: pa.Array, sizes: tuple[int, ...], buckets: int, lower: boo
     for size in sizes:
         found = grams(points, size, buckets)
         last = np.maximum(bounds[1:] - size + 1, bounds[:-1])
-        out.append((found, np.stack([bounds[:-1], last])))
+        out.append((found, np.minimum(np.stack([bounds[:-1], last]), len(found))))
     return out
 
 
