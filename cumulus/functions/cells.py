@@ -19,10 +19,6 @@ NULL_TOKENS = (
     "1.#IND", "1.#QNAN", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
-# A whole count: an optional minus sign, digits, and optionally a point
-# followed by zeros only ("28.0" is 28, "12.5" is not a count).
-WHOLE_COUNT_PATTERN = r"^-?[0-9]+(\.0+)?$"
-
 # The four cumulative measures, as named in the snapshot header, in the
 # order in which offending cells are listed.
 COUNT_COLUMNS = ("Confirmed", "Deaths", "Recovered", "Active")
@@ -41,10 +37,12 @@ def clean_text(cell: Column) -> Column:
 def parse_count(cell: Column) -> Column:
     """BIGINT value of a whole-count cell; null for missing or malformed cells.
 
-    No missing-value token matches the whole-count pattern, so one regular
-    expression both validates and extracts the digits.
+    A whole count is an optional minus sign, digits, and optionally a point
+    followed by zeros only ("28.0" is 28, "12.5" is not a count). No
+    missing-value token looks like that, so one regular expression both
+    validates and extracts the digits.
     """
-    digits = F.regexp_extract(cell, r"^(-?[0-9]+)(?:\.0+)?$", 1)
+    digits = F.regexp_extract(cell, r"^(-?[0-9]+)(?:\.0+)?\z", 1)
     return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Snapshot files are named after the day they describe, month first.
-SNAPSHOT_NAME_PATTERN = r"^([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv$"
+SNAPSHOT_NAME_PATTERN = r"^([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv\z"
 SNAPSHOT_NAME_FORMAT = "MM-dd-yyyy"
 # The report message writes its date day first.
 REPORT_LABEL_FORMAT = "dd-MM-yyyy"

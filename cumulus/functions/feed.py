@@ -20,27 +20,35 @@ BAD_CHAT_ID = "bad_chat_id"
 _INT64_MIN = -(2**63)
 _INT64_MAX = 2**63 - 1
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+_END_OF_BODY = "end-of-body"
 
 
 def parse_body(body: Column) -> Column:
-    """VARIANT of a poll body, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """VARIANT of an array that holds the poll body and an end mark, or null when the body is not valid JSON.
 
+    The mark shows where the body ends: text behind its closing brace either
+    breaks the array or moves the mark.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_OF_BODY}"]')))
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the body parsed and is one JSON object (braces first and last, nothing after)."""
-    return parsed.isNotNull() & body.rlike(r"^[ \t\r\n]*\{") & body.rlike(r"\}[ \t\r\n]*$")
+
+def is_json_object(parsed: Column) -> Column:
+    """True when the body parsed and is one JSON object."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
+    marked = F.try_variant_get(parsed, "$[1]", "string") == _END_OF_BODY
+    alone = F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.coalesce(kind.startswith("OBJECT") & marked & alone, F.lit(False))
 
 
 def result_array(parsed: Column) -> Column:
     """The ``result`` member as ARRAY<VARIANT>, or null when it is absent or not an array."""
-    return F.try_variant_get(parsed, "$.result", "array<variant>")
+    return F.try_variant_get(parsed, "$[0].result", "array<variant>")
 
 
-def poll_reject_reason(body: Column, parsed: Column) -> Column:
+def poll_reject_reason(parsed: Column) -> Column:
     """Why a poll is rejected, or null for a valid poll."""
     return (
-        F.when(~is_json_object(body, parsed), F.lit(INVALID_JSON))
+        F.when(~is_json_object(parsed), F.lit(INVALID_JSON))
         .when(result_array(parsed).isNull(), F.lit(NO_RESULT))
     )
 
@@ -56,7 +64,10 @@ def chat_id_value(update: Column) -> Column:
     kind = F.schema_of_variant(raw)
     numeric = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
     exact = F.try_variant_get(raw, "$", "decimal(38,10)")
-    integral = (exact == F.floor(exact)) & exact.between(_INT64_MIN, _INT64_MAX)
+    # Tested on the number as written or as a double, before any rounding to fewer digits.
+    double = F.try_variant_get(raw, "$", "double")
+    whole = F.try_variant_get(raw, "$", "string").rlike(r"^-?[0-9]+(\.0+)?\z") | (kind.isin("FLOAT", "DOUBLE") & (double == F.rint(double)))
+    integral = whole & exact.between(_INT64_MIN, _INT64_MAX)
     return F.when(raw.isNotNull() & numeric & integral, exact.cast("bigint"))
 
 

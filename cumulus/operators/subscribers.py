@@ -68,7 +68,9 @@ def deliverable_id(chat_id: Column) -> Column:
 
 def recipients(registry: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
     """Every stored registry row (repeats kept), then every new id once."""
-    stored = registry.select(deliverable_id(F.col("chat_id")).alias("chat_id"), F.lit(False).alias("is_new"))
+    # As a filter, the check for null ids runs even if nobody reads the ids.
+    known = registry.where(deliverable_id(F.col("chat_id")).isNotNull())
+    stored = known.select(F.col("chat_id").cast("bigint").alias("chat_id"), F.lit(False).alias("is_new"))
     if new_ids is None:
         return stored
     fresh = new_ids.select("chat_id", F.lit(True).alias("is_new"))

@@ -16,11 +16,11 @@ from cumulus.functions.dates import as_date, first_report_date_after
 from cumulus.functions.text import DEFAULT_TITLE
 from cumulus.operators.outbox import OUTBOX_COLUMNS, address
 from cumulus.operators.subscribers import deliverable_id, first_occurrences, recipients, stored_ids
-from cumulus.plans.history import REPORT_SCHEMA, report_history
+from cumulus.plans.history import stored_reports, write_reports
 from cumulus.plans.reports import DEFAULT_K, ReportContext, report_for_date
 from cumulus.plans.snapshots import LandingIndex, date_table
 from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, new_ids, open_registry, register
-from cumulus.plans.workspace import OUTBOX, REGISTRY, REGISTRY_STAGING, REPORTS, Workspace
+from cumulus.plans.workspace import OUTBOX, REGISTRY, REGISTRY_STAGING, Workspace
 from cumulus.sources import feed
 from cumulus.sources.catalog import SourceTables
 
@@ -28,7 +28,7 @@ OUTBOX_SCHEMA = "chat_id bigint, text string, query_string string, report_date d
 
 
 def _outbox(ws: Workspace) -> DataFrame:
-    return ws.read(OUTBOX, OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)
+    return ws.read(OUTBOX, OUTBOX_SCHEMA).where(F.col("chat_id").isNotNull()).select(*OUTBOX_COLUMNS)
 
 
 def requests_for(tables: SourceTables, index: LandingIndex, report_date: dt.date, registry: DataFrame,
@@ -47,9 +47,10 @@ def delivery_requests(spark: SparkSession, source_dir: str, report_date=None) ->
     return rows.select("report_date", "chat_id", "query_string")
 
 
-def write_outbox(ws: Workspace, rows: DataFrame) -> DataFrame:
-    """Replace the outbox partitions of the dates in ``rows``; returns those dates' rows."""
-    ws.replace_partitions(rows, OUTBOX, "report_date")
+def write_outbox(ws: Workspace, rows: DataFrame, report_date: dt.date) -> DataFrame:
+    """Replace the outbox rows of one date, also by none; returns the outbox."""
+    nobody = ws.spark.createDataFrame([(None, None, None, report_date)], OUTBOX_SCHEMA)
+    ws.replace_partitions(rows.unionByName(nobody), OUTBOX, "report_date")
     return _outbox(ws)
 
 
@@ -64,7 +65,7 @@ def report_outbox_write(spark: SparkSession, source_dir: str, report_date=None,
     ws = Workspace.at(spark, workspace, "outbox")
     registry = run.tables.subscribers()
     rows = requests_for(run.tables, run.index, run.date, registry, new_ids(run.tables.feed_polls(), registry))
-    return write_outbox(ws, rows).where(F.col("report_date") == F.lit(run.date))
+    return write_outbox(ws, rows, run.date).where(F.col("report_date") == F.lit(run.date))
 
 
 def daily_report_delivery(spark: SparkSession, source_dir: str, run_date=None,
@@ -87,7 +88,7 @@ def daily_report_delivery(spark: SparkSession, source_dir: str, run_date=None,
     updated = ws.read(REGISTRY, REGISTRY_SCHEMA)
     report = report_for_date(tables, ctx.index, d, typed=typed)
     to = recipients(updated).withColumn("report_date", F.lit(d))
-    return write_outbox(ws, address(to, report)).where(F.col("report_date") == F.lit(d))
+    return write_outbox(ws, address(to, report), d).where(F.col("report_date") == F.lit(d))
 
 
 def delivery_history(spark: SparkSession, source_dir: str, workspace: str | None = None,
@@ -102,14 +103,16 @@ def delivery_history(spark: SparkSession, source_dir: str, workspace: str | None
     """
     tables = SourceTables(spark, source_dir)
     ws = Workspace.at(spark, workspace, "history")
-    ws.replace_partitions(report_history(tables, k, title), REPORTS, "report_date")
-    reports = ws.read(REPORTS, REPORT_SCHEMA)
+    write_reports(ws, tables, k, title)
+    reports = stored_reports(ws)
     bounds = reports.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return _outbox(ws)
     lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
     registry = open_registry(tables, ws)
-    stored = registry.select(deliverable_id(F.col("chat_id")).alias("chat_id"), lo.alias("_from"))
+    # Chats that an earlier run registered still start when they were first seen.
+    joined_at = F.greatest(F.coalesce(first_report_date_after(F.col("first_polled_at")), lo), lo)
+    stored = registry.select(deliverable_id(F.col("chat_id")).alias("chat_id"), joined_at.alias("_from")).where(F.col("_from") <= hi)
     firsts = first_occurrences(feed.updates(tables.feed_polls())).join(stored_ids(registry), "chat_id", "left_anti")
     since = F.greatest(first_report_date_after(F.col("first_polled_at")), lo)
     joined = firsts.select("chat_id", *PROVENANCE, since.alias("_from")).where(F.col("_from") <= hi)
@@ -118,9 +121,9 @@ def delivery_history(spark: SparkSession, source_dir: str, workspace: str | None
     staged = ws.read(REGISTRY_STAGING, REGISTRY_SCHEMA + ", _from date")
     eligible = stored.unionByName(staged.select("chat_id", "_from"))
     expanded = eligible.select("chat_id", F.explode(F.sequence(F.col("_from"), hi)).alias("report_date"))
-    written = write_outbox(ws, address(expanded, reports))
+    ws.replace_all(address(expanded, reports), OUTBOX, "report_date", OUTBOX_SCHEMA)
     ws.append(staged.select("chat_id", *PROVENANCE), REGISTRY)
-    return written
+    return _outbox(ws)
 
 
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:

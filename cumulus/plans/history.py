@@ -44,6 +44,16 @@ def report_history(tables: SourceTables, k: int = DEFAULT_K, title: str = DEFAUL
     return report_messages(table_text(ranked, days), title)
 
 
+def write_reports(ws: Workspace, tables: SourceTables, k: int = DEFAULT_K, title: str = DEFAULT_TITLE) -> None:
+    """Write the reports of the whole history as the report table."""
+    ws.replace_all(report_history(tables, k, title), REPORTS, "report_date", REPORT_SCHEMA)
+
+
+def stored_reports(ws: Workspace) -> DataFrame:
+    """The reports in the report table."""
+    return ws.read(REPORTS, REPORT_SCHEMA).where(F.col("text").isNotNull())
+
+
 def daily_delta_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day-over-day progress table for every date of the history."""
     return delta_history(SourceTables(spark, source_dir))
@@ -59,12 +69,13 @@ def report_backfill(spark: SparkSession, source_dir: str, workspace: str | None
     """The message every daily run would have sent, written to the report table.
 
     One row per date D whose snapshot and D - 1's are both accepted; the
-    table is partitioned by ``report_date`` and a rerun replaces the dates
-    it writes. Returns the table.
+    table is partitioned by ``report_date`` and a rerun replaces it whole, so
+    a date whose landing has been rejected since loses its report. Returns
+    the table.
     """
     ws = Workspace.at(spark, workspace, "reports")
-    ws.replace_partitions(report_history(SourceTables(spark, source_dir), k, title), REPORTS, "report_date")
-    return ws.read(REPORTS, REPORT_SCHEMA).select("report_date", "text")
+    write_reports(ws, SourceTables(spark, source_dir), k, title)
+    return stored_reports(ws).select("report_date", "text")
 
 
 def negative_delta_countries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Single-date report jobs: progress table, top movers and the daily message.
 
 Every job takes the Spark session and the folder of landed tables. A
-report date defaults to the latest date with an accepted landing. Each
+report date defaults to the latest date with a landing. Each
 job fails before scanning rows when a date it compares has no accepted
 landing.
 """

@@ -59,10 +59,10 @@ class LandingIndex:
         return sorted(d for d, landing in self.by_date.items() if landing.accepted)
 
     def latest(self) -> dt.date:
-        dates = self.accepted_dates()
-        if not dates:
-            raise MissingSnapshotError("no accepted snapshot landing")
-        return dates[-1]
+        """The newest date with a landing. If that was rejected, jobs for it fail; none falls back to an older day."""
+        if not self.by_date:
+            raise MissingSnapshotError("no snapshot landing")
+        return max(self.by_date)
 
     def require(self, dates: Iterable) -> dict[int, dt.date]:
         """Landing id to date for the named dates; fails when one is missing or rejected."""
@@ -100,15 +100,15 @@ def date_table(spark, dates: Sequence[dt.date], name: str = "report_date") -> Da
     return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias(name))
 
 
-def typed_for_ids(tables: SourceTables, ids: dict[int, dt.date]) -> DataFrame:
-    """Typed rows of the given landings."""
-    return typed_rows(classify_rows(rows_of_landings(tables.snapshot_rows(), ids)))
+def typed_for_ids(tables: SourceTables, ids: dict[int, dt.date], named: bool = False) -> DataFrame:
+    """Typed rows of the given landings; ``named`` when the job names their dates."""
+    return typed_rows(classify_rows(rows_of_landings(tables.snapshot_rows(), ids, named)))
 
 
 def typed_for_dates(tables: SourceTables, dates: Iterable, choice: str = CURRENT,
                     index: LandingIndex | None = None) -> DataFrame:
     """Typed rows of the named dates; fails when one of them has no accepted landing."""
-    return typed_for_ids(tables, (index or LandingIndex(tables, choice)).require(dates))
+    return typed_for_ids(tables, (index or LandingIndex(tables, choice)).require(dates), named=True)
 
 
 def typed_history(tables: SourceTables, choice: str = CURRENT, index: LandingIndex | None = None,

@@ -179,8 +179,8 @@ def apply_rollups(tables: SourceTables, ws: Workspace, decided: list[Row]) -> No
     ids = {r["file_id"]: r["snapshot_date"] for r in decided if r["accepted"]}
     if ids:
         typed = typed_rows(classify_rows(rows_of_landings(tables.snapshot_rows(), ids)))
-        by_date = F.create_map(*[x for i, d in ids.items() for x in (F.lit(d), F.lit(i))])
-        rollup = country_rollup(typed).withColumn("file_id", F.element_at(by_date, F.col("snapshot_date")))
+        applied = decided_df.where("accepted").select("snapshot_date", "file_id")
+        rollup = country_rollup(typed).join(F.broadcast(applied), "snapshot_date")
         ws.replace_partitions(
             rollup.select(*[c for c in ROLLUP_COLUMNS if c != "snapshot_date"], "file_id", "snapshot_date"),
             ROLLUPS, "snapshot_date",

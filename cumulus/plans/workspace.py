@@ -13,14 +13,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cumulus.session import shared_root
 
-TYPED_SNAPSHOTS = "typed_snapshots"
 REJECTED_LANDINGS = "rejected_landings"
-REJECTED_ROWS = "rejected_rows"
 ROLLUPS = "rollups"
-ROLLUP_LOG = "rollup_log"
 REPORTS = "reports"
 REGISTRY = "subscribers"
 REGISTRY_STAGING = "registry_staging"
@@ -64,6 +62,19 @@ class Workspace:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.path(table)))
 
+    def replace_all(self, df: DataFrame, table: str, partition_col: str, schema: str) -> None:
+        """Write ``df`` as the whole table.
+
+        Every date that the table had gets a row that is null but for the
+        date; readers skip it.
+        """
+        spark = self.spark
+        # One row per date of the calendar.
+        dates = {r[0] for r in self.read(table, schema).select(partition_col).distinct().collect()}
+        empty = spark.createDataFrame([(d,) for d in sorted(dates)], f"{partition_col} date")
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != partition_col]
+        self.replace_partitions(df.unionByName(empty.select(partition_col, *others)), table, partition_col)
+
     def append(self, df: DataFrame, table: str) -> None:
         """Append ``df`` to a table in one write job."""
         df.write.mode("append").parquet(self.path(table))

@@ -22,7 +22,7 @@ def parsed_polls(polls: DataFrame) -> DataFrame:
     parsed = polls.select("poll_id", "polled_at", "body", fx.parse_body(F.col("body")).alias("_doc"))
     return parsed.select(
         "poll_id", "polled_at", "_doc",
-        fx.poll_reject_reason(F.col("body"), F.col("_doc")).alias("_poll_reason"),
+        fx.poll_reject_reason(F.col("_doc")).alias("_poll_reason"),
     )
 
 

@@ -2,10 +2,9 @@
 
 ``snapshot_rows`` is the large table: one row per data line of every
 landed file. The landing chosen per date (a small table, see
-:mod:`cumulus.sources.landings`) is joined to it on ``file_id``; when the
-set of needed landings is small and known, its ids are also pushed into
-the Parquet scan as a literal ``IN`` filter so that row groups of other
-landings are skipped. Everything after the join is row-local (no
+:mod:`cumulus.sources.landings`) is joined to it on ``file_id``; a job that
+names its dates also pushes their ids into the Parquet scan, so that row
+groups of other landings are skipped. Everything after the join is row-local (no
 shuffle): null tokens, count parsing and rejection.
 """
 
@@ -25,9 +24,6 @@ COUNT_FIELDS = {name.lower(): name for name in COUNT_COLUMNS}
 TYPED_COLUMNS = ("snapshot_date", "file_id", "admin2", "province", "country",
                  "confirmed", "deaths", "recovered", "active")
 
-# Above this many landings the ids are not inlined into the scan filter.
-MAX_INLINED_LANDINGS = 1000
-
 
 def _any_bad() -> Column:
     flags = [is_bad_count(F.col(c)) for c in COUNT_COLUMNS]
@@ -47,31 +43,20 @@ def bad_column_names() -> Column:
     return F.split(F.concat_ws(",", *flagged), ",")
 
 
-def rows_of_landings(rows: DataFrame, landings: DataFrame | Mapping[int, dt.date]) -> DataFrame:
+def rows_of_landings(rows: DataFrame, landings: Mapping[int, dt.date], named: bool = False) -> DataFrame:
     """Raw rows of the given landings, with the landing's ``snapshot_date`` attached.
 
-    ``landings`` is either a small DataFrame (``file_id``, ``snapshot_date``)
-    derived from ``snapshot_files``, which Spark broadcasts by its size, or
-    a mapping from landing id to date that the job has already resolved.
-    A mapping of up to :data:`MAX_INLINED_LANDINGS` landings becomes a
-    literal ``IN`` filter pushed into the Parquet scan (row groups of other
-    landings are skipped) and a literal map lookup for the date, so no join
-    is planned at all.
+    ``landings`` maps landing ids to dates, one per date at most: bounded by
+    the days of history, not by the rows, so it is broadcast to a join. A job
+    that names its few dates sets ``named``; it needs no join, and the ids
+    reach the Parquet scan as a filter, which skips the row groups of other
+    landings.
     """
-    if isinstance(landings, Mapping):
-        if not landings:
-            return rows.where(F.lit(False)).withColumn("snapshot_date", F.lit(None).cast("date"))
-        if len(landings) <= MAX_INLINED_LANDINGS:
-            ids = sorted(landings)
-            dates = F.create_map(*[x for i in ids for x in (F.lit(i), F.lit(landings[i]))])
-            return rows.where(F.col("file_id").isin(ids)).withColumn(
-                "snapshot_date", F.element_at(dates, F.col("file_id"))
-            )
-        spark = rows.sparkSession
-        landings = spark.createDataFrame(sorted(landings.items()), "file_id bigint, snapshot_date date")
-    # One row per snapshot date at most: bounded by the days of history, not by the rows.
-    keys = F.broadcast(landings.select("file_id", "snapshot_date"))
-    return rows.join(keys, "file_id", "inner")
+    if named and landings:
+        dates = F.create_map(*[x for i in sorted(landings) for x in (F.lit(i), F.lit(landings[i]))])
+        return rows.where(F.col("file_id").isin(sorted(landings))).withColumn("snapshot_date", dates[F.col("file_id")])
+    keys = rows.sparkSession.createDataFrame(sorted(landings.items()), "file_id bigint, snapshot_date date")
+    return rows.join(F.broadcast(keys), "file_id")
 
 
 def classify_rows(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.functions.dates import snapshot_date
 from cumulus.functions.text import DEFAULT_TITLE
 from cumulus.operators.compare import compare_days
 from cumulus.operators.ranking import mover_order, top_k_per
@@ -100,7 +101,10 @@ def apply_and_report(tables: SourceTables, ws: Workspace, k: int = DEFAULT_K, ti
     def apply(batch: DataFrame, epoch_id: int) -> None:
         decided = maintained.pending_landings(batch, ws, maintained.ROLLUPS_LOG)
         maintained.apply_rollups(tables, ws, decided)
-        written = refresh_reports(ws, affected_report_dates([r["snapshot_date"] for r in decided]), k, title)
+        # All dates of the batch, not only those just applied: after a stop between the
+        # two steps the batch comes again, finds its landings applied and still owes reports.
+        named = batch.select(snapshot_date(F.col("file_name")).alias("d")).where("d is not null").distinct()
+        written = refresh_reports(ws, affected_report_dates([r["d"] for r in named.collect()]), k, title)
         if after is not None and written:
             after(ws, written)
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cumulus.plans import ingest, reports, tables as maintained
+from cumulus.plans import delivery, ingest, reports, tables as maintained
 from cumulus.plans.workspace import Workspace
 from cumulus.sources.catalog import SourceTables
 from tests.builders import FULL_HEADER, at, snapshot_row, write_tables
@@ -101,13 +101,39 @@ def test_daily_report_on_missing_day_writes_nothing(spark, sf001, scratch):
     assert not Workspace(spark, scratch).exists(maintained.SNAPSHOT_LINES)
 
 
-def test_many_landings_take_the_broadcast_join(spark, sf001, monkeypatch):
-    import cumulus.sources.snapshots as snapshots
-
-    inlined = canonical(reports.country_rollup_history(spark, sf001).collect())
-    monkeypatch.setattr(snapshots, "MAX_INLINED_LANDINGS", 1)
-    joined = reports.country_rollup_history(spark, sf001)
+def test_history_joins_its_landings_and_named_dates_reach_the_scan(spark, sf001):
     from tests.test_plans import _plan
 
-    assert "BroadcastHashJoin" in _plan(joined)
-    assert canonical(joined.collect()) == inlined
+    assert "BroadcastHashJoin" in _plan(reports.country_rollup_history(spark, sf001))
+    assert "In(file_id" in _plan(reports.top_movers(spark, sf001))
+
+
+def test_rerun_replaces_a_table_whole(spark, scratch):
+    ws = Workspace(spark, scratch)
+    schema = "text string, report_date date"
+    day = [dt.date(2031, 4, d) for d in (1, 2, 3)]
+    for dates in (day[:2], day[1:]):
+        ws.replace_all(spark.createDataFrame([("x", d) for d in dates], schema), "t", "report_date", schema)
+    kept = ws.read("t", schema).where("text is not null").collect()
+    assert sorted(r["report_date"] for r in kept) == day[1:]
+
+
+def test_second_history_run_addresses_the_same_chats(spark, sf0001, scratch):
+    first = canonical(delivery.delivery_history(spark, sf0001, workspace=scratch).groupBy("report_date").count().collect())
+    assert canonical(delivery.delivery_history(spark, sf0001, workspace=scratch).groupBy("report_date").count().collect()) == first
+
+
+def test_stopped_report_refresh_is_made_up_for(spark, sf0001, scratch, monkeypatch):
+    import pytest
+
+    from cumulus.sources.catalog import SourceTables
+    from cumulus.streaming import reports as refresh
+
+    tables, ws = SourceTables(spark, sf0001), Workspace(spark, scratch)
+    batch = tables.snapshot_files().where("file_name in ('04-01-2031.csv', '04-02-2031.csv')")
+    with monkeypatch.context() as stop:
+        stop.setattr(refresh, "refresh_reports", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            refresh.apply_and_report(tables, ws)(batch, 0)
+    refresh.apply_and_report(tables, ws)(batch, 0)
+    assert [r["report_date"] for r in refresh.reports_table(ws).collect()] == [dt.date(2031, 4, 2)]
