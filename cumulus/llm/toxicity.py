@@ -28,6 +28,8 @@ ROWS_PER_LABEL = 1500
 STEPS = 150
 #: Frequencies are counted in so many n-grams.
 SCALE = 100.0
+#: N-grams count whose log-count ratio is this far from 0 at least.
+LEAST_RATIO = 0.7
 
 
 @dataclass
@@ -41,29 +43,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.bias + total / np.maximum(count, 1), -30, 30)))
 
 
+def text_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different n-grams of each text, and how often it has them."""
+    for part in slices([pa.record_batch({"text": texts})]):
+        found = text_grams(part.column("text"), SIZES, BUCKETS)
+        for i in range(part.num_rows):
+            yield np.unique(np.concatenate([x[a[i] : b[i]] for x, (a, b) in found]), return_counts=True)
+
+
 def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """A model from texts, their labels (1: toxic) and how many texts each stands for."""
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 4.0 if len(labels) and labels.all() else -4.0)
+    share = np.full((2, BUCKETS), 0.5, np.float32)
+    for label, (own, _) in zip(labels, text_counts(texts), strict=True):
+        share[label, own] += 1
+    ratio = np.log(share[1] / (labels.sum() + 1)) - np.log(share[0] / ((1 - labels).sum() + 1))
+    # N-grams of a few texts tell nothing about others, and those that both labels use alike weigh little.
+    telling = (share.sum(0) > 3) & (abs(ratio) >= LEAST_RATIO)
+    used, number = np.flatnonzero(telling), np.cumsum(telling, dtype=np.int32) - 1
+    ratio = ratio[used]
     rows, columns, values = [], [], []
-    at = 0
-    for part in slices([pa.record_batch({"text": texts})]):
-        found = text_grams(part.column("text"), SIZES, BUCKETS)
-        for i in range(part.num_rows):
-            own, n = np.unique(np.concatenate([x[a[i] : b[i]] for x, (a, b) in found]), return_counts=True)
-            columns.append(own)
-            values.append((n * (SCALE / max(1, n.sum()))).astype(np.float32))
-            rows.append(len(own))
-        at += part.num_rows
-    row, column, value = np.repeat(np.arange(at), rows), np.concatenate(columns), np.concatenate(values)
-
-    # N-grams of a single text tell nothing about others.
-    kept = np.bincount(column, minlength=BUCKETS)[column] > 2
-    row, value = row[kept], value[kept]
-    used, column = np.unique(column[kept], return_inverse=True)
-    share = [np.bincount(column, (value > 0) * (labels == k)[row], minlength=len(used)) + 0.5 for k in (1, 0)]
-    ratio = np.log(share[0] / (labels.sum() + 1)) - np.log(share[1] / ((1 - labels).sum() + 1))
-    value = value * ratio[column]
+    for own, n in text_counts(texts):
+        kept = telling[own]
+        columns.append(number[own[kept]])
+        values.append((n[kept] * (SCALE / max(1, n.sum()))).astype(np.float32) * ratio[columns[-1]])
+        rows.append(len(columns[-1]))
+    at = len(rows)
+    row, column, value = np.repeat(np.arange(at, dtype=np.int32), rows), np.concatenate(columns), np.concatenate(values)
+    del columns, values
 
     w, m, s, bias = np.ones(len(used)), np.zeros(len(used) + 1), np.zeros(len(used) + 1), -2.0
     weights = weights / weights.sum()
