@@ -138,6 +138,8 @@ def spread(counts: np.ndarray, values: np.ndarray) -> np.ndarray:
 class Codec:
     """Encodes and decodes slices of texts. Its arrays travel to the tasks; no task opens a file."""
 
+    remembered = REMEMBERED
+
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             tokens = dict(map(bytes.split, lines))
@@ -185,7 +187,7 @@ class Codec:
         missing = np.flatnonzero(found < 0)
 
         known = _remembered.setdefault(self.name, {})
-        if len(known) > REMEMBERED:
+        if len(known) > self.remembered:
             known.clear()
         keys, example, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
         example, raw, merged = missing[example], data.tobytes(), []

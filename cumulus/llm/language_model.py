@@ -37,6 +37,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 class LibraryCodec(Codec):
     """The same ids, with rare pre-tokens merged by the tiktoken library."""
 
+    #: That library is quick, and the model needs the memory.
+    remembered = 1 << 17
+
     def _ready(self) -> None:
         super()._ready()
         self.library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
