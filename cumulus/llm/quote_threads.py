@@ -62,9 +62,12 @@ def threads(messages: DataFrame) -> DataFrame:
     parents = replies.join(originals, ["quoted", "context"]).where(F.struct("sent_at", "message_id") > F.col("original")).select("message_id", F.col("original.message_id").alias("parent_id"))
     rows = rows.join(parents, "message_id", "left").select("message_id", "parent_id", "sent_at", "own_text")
 
-    # Each turn doubles how far up a message looks, so long conversations take few turns.
-    up = stored(rows.select("message_id", F.col("parent_id").alias("above"), F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth")))
-    while up.where("above is not null").limit(1).count():
-        higher = up.select(F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("top").alias("next_top"), F.col("depth").alias("more"))
-        up = stored(up.join(higher, "above", "left").select("message_id", F.col("next").alias("above"), F.coalesce("next_top", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
+    # Each turn doubles how far up a message looks, so long conversations take few turns. Messages
+    # that have reached the top rest, and the last turns only join those of the longest conversations.
+    seen = stored(rows.select("message_id", F.col("parent_id").alias("above"), F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth")))
+    up = seen.where("above is null")
+    while (climbing := seen.where("above is not null")).limit(1).count():
+        higher = up.unionByName(climbing).select(F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("top").alias("next_top"), F.col("depth").alias("more"))
+        seen = stored(climbing.join(higher, "above").select("message_id", F.col("next").alias("above"), F.col("next_top").alias("top"), (F.col("depth") + F.col("more")).alias("depth")))
+        up = up.unionByName(seen.where("above is null"))
     return rows.join(up.select("message_id", F.col("top").alias("conversation_id"), "depth"), "message_id").select("conversation_id", "depth", "message_id", "parent_id", "sent_at", "own_text")
