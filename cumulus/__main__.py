@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from cumulus.plans import delivery, history, ingest, reports, subscribers
+from cumulus.plans import areas, delivery, history, ingest, reports, subscribers
 
 JOBS = {
     name: getattr(module, name)
@@ -26,7 +26,8 @@ JOBS = {
         (history, ("daily_delta_history", "daily_top_k_history", "report_backfill", "negative_delta_countries",
                    "correction_impact", "country_key_variants")),
         (subscribers, ("feed_update_extract", "feed_rejects", "first_seen_chat_ids", "new_subscribers",
-                       "subscriber_registration", "recipient_list", "duplicate_registry_ids")),
+                       "subscriber_registration", "recipient_list", "duplicate_registry_ids", "missed_feed_updates")),
+        (areas, ("area_version_history", "seven_day_incidence")),
         (delivery, ("delivery_requests", "report_outbox_write", "daily_report_delivery", "delivery_history",
                       "delivery_audit")),
     )

@@ -58,9 +58,9 @@ def has_message(update: Column) -> Column:
     return F.try_variant_get(update, "$.message", "struct<chat:variant>").isNotNull()
 
 
-def chat_id_value(update: Column) -> Column:
-    """``message.chat.id`` as BIGINT when it is an integral JSON number in 64-bit range."""
-    raw = F.try_variant_get(update, "$.message.chat.id", "variant")
+def integral_number(update: Column, path: str) -> Column:
+    """The member at ``path`` as BIGINT when it is an integral JSON number in 64-bit range."""
+    raw = F.try_variant_get(update, path, "variant")
     kind = F.schema_of_variant(raw)
     numeric = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
     exact = F.try_variant_get(raw, "$", "decimal(38,10)")
@@ -71,6 +71,11 @@ def chat_id_value(update: Column) -> Column:
     return F.when(raw.isNotNull() & numeric & integral, exact.cast("bigint"))
 
 
+def chat_id_value(update: Column) -> Column:
+    """``message.chat.id``, where it is an integral number."""
+    return integral_number(update, "$.message.chat.id")
+
+
 def update_reject_reason(update: Column, chat_id: Column) -> Column:
     """Why an update is rejected, or null when it yields a chat id."""
     return F.when(~has_message(update), F.lit(NO_MESSAGE)).when(chat_id.isNull(), F.lit(BAD_CHAT_ID))

@@ -49,13 +49,18 @@ def stored_ids(registry: DataFrame, columns: tuple[str, ...] = ("chat_id",)) ->
     return ids.where(F.col("chat_id").isNotNull()).distinct()
 
 
-def unseen(first: DataFrame, registry: DataFrame) -> DataFrame:
-    """First occurrences of ids that the registry does not hold, numbered from 0.
+def unregistered(first: DataFrame, registry: DataFrame) -> DataFrame:
+    """First occurrences of ids that the registry does not hold.
 
     The anti-join runs on the distinct ids only; Spark picks broadcast or a
     sort-merge join from the registry's size.
     """
-    fresh = first.join(stored_ids(registry), "chat_id", "left_anti")
+    return first.join(stored_ids(registry), "chat_id", "left_anti")
+
+
+def unseen(first: DataFrame, registry: DataFrame) -> DataFrame:
+    """:func:`unregistered` ids, numbered from 0 in the order each was first seen."""
+    fresh = unregistered(first, registry)
     order = [F.col("first_polled_at"), F.col("first_poll_id"), F.col("first_pos")]
     return sequence_number(fresh.drop("seq"), order, "seq")
 

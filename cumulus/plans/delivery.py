@@ -19,7 +19,7 @@ from cumulus.operators.subscribers import deliverable_id, first_occurrences, rec
 from cumulus.plans.history import stored_reports, write_reports
 from cumulus.plans.reports import DEFAULT_K, ReportContext, report_for_date
 from cumulus.plans.snapshots import LandingIndex, date_table
-from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, new_ids, open_registry, register
+from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, new_chats, open_registry, register
 from cumulus.plans.workspace import OUTBOX, REGISTRY, REGISTRY_STAGING, Workspace
 from cumulus.sources import feed
 from cumulus.sources.catalog import SourceTables
@@ -43,7 +43,7 @@ def delivery_requests(spark: SparkSession, source_dir: str, report_date=None) ->
     """The request string delivering D's report to each recipient."""
     run = ReportContext(spark, source_dir, report_date)
     registry = run.tables.subscribers()
-    rows = requests_for(run.tables, run.index, run.date, registry, new_ids(run.tables.feed_polls(), registry))
+    rows = requests_for(run.tables, run.index, run.date, registry, new_chats(run.tables.feed_polls(), registry))
     return rows.select("report_date", "chat_id", "query_string")
 
 
@@ -64,7 +64,7 @@ def report_outbox_write(spark: SparkSession, source_dir: str, report_date=None,
     run.index.require([run.date, run.date - dt.timedelta(days=1)])
     ws = Workspace.at(spark, workspace, "outbox")
     registry = run.tables.subscribers()
-    rows = requests_for(run.tables, run.index, run.date, registry, new_ids(run.tables.feed_polls(), registry))
+    rows = requests_for(run.tables, run.index, run.date, registry, new_chats(run.tables.feed_polls(), registry))
     return write_outbox(ws, rows, run.date).where(F.col("report_date") == F.lit(run.date))
 
 
@@ -72,8 +72,9 @@ def daily_report_delivery(spark: SparkSession, source_dir: str, run_date=None,
                           workspace: str | None = None) -> DataFrame:
     """The full daily run for run date R: report on R - 1, register, deliver.
 
-    The job checks both compared snapshots first and fails before any
-    write when one is missing. New chats are appended to the registry
+    What is rejected of the two compared snapshots is quarantined; when one
+    is missing or rejected, the job then fails before it registers a chat or
+    writes to the outbox. New chats are appended to the registry
     before the outbox is written and receive the same day's report.
     Returns the outbox rows of the report date.
     """

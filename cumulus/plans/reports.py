@@ -42,12 +42,12 @@ class ReportContext:
     def ingest(self, ws: Workspace, dates) -> DataFrame:
         """Type the landings of ``dates`` into ``ws`` and return their typed rows.
 
-        The job fails before writing anything when a date has no accepted
-        landing. Otherwise the lines are written to the workspace's typed
-        snapshot table and the malformed ones to its quarantine.
+        The lines are written to the workspace's typed snapshot table, and
+        malformed lines and rejected landings to its quarantine. The job then
+        fails when a date has no accepted landing.
         """
-        self.index.require(dates)
         maintained.ingest(self.tables, ws, dates=dates)
+        self.index.require(dates)
         return maintained.typed_table(ws).where(F.col("snapshot_date").isin(sorted(set(dates))))
 
 

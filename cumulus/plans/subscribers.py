@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators.subscribers import duplicates, first_occurrences, first_seen, recipients, unseen
+from cumulus.operators.subscribers import duplicates, first_occurrences, first_seen, recipients, unregistered, unseen
+from cumulus.operators.gaps import missing_runs
 from cumulus.plans.workspace import FEED_REJECTS, REGISTRY, REGISTRY_STAGING, Workspace
 from cumulus.sources import feed
 from cumulus.sources.catalog import SourceTables
@@ -63,6 +64,11 @@ def new_ids(polls: DataFrame, registry: DataFrame) -> DataFrame:
     return unseen(first_occurrences(feed.updates(polls)), registry)
 
 
+def new_chats(polls: DataFrame, registry: DataFrame) -> DataFrame:
+    """As :func:`new_ids`, but not numbered, which needs no sort."""
+    return unregistered(first_occurrences(feed.updates(polls)), registry)
+
+
 def new_ids_of_updates(updates: DataFrame, registry: DataFrame) -> DataFrame:
     """As :func:`new_ids`, from already extracted updates."""
     return unseen(first_occurrences(updates), registry)
@@ -118,7 +124,17 @@ def recipient_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stored registry row, then every new chat once, flagged by ``is_new``."""
     tables = SourceTables(spark, source_dir)
     registry = tables.subscribers()
-    return recipients(registry, new_ids(tables.feed_polls(), registry))
+    return recipients(registry, new_chats(tables.feed_polls(), registry))
+
+
+def missed_feed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of update ids that no poll returned, whose chats may never have been registered.
+
+    Updates are numbered without gaps, so an id between two seen ones was
+    missed. ``seen_before`` and ``seen_after`` tell when the ids next to the
+    run were first polled.
+    """
+    return missing_runs(feed.seen_update_ids(SourceTables(spark, source_dir).feed_polls()))
 
 
 def duplicate_registry_ids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -124,8 +124,7 @@ def apply_lines(tables: SourceTables, ws: Workspace, decided: list[Row]) -> None
     if ids:
         raw = rows_of_landings(tables.snapshot_rows(), ids)
         lines = _line_columns(classify_rows(raw))
-        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("line_status", "snapshot_date").parquet(ws.path(SNAPSHOT_LINES)))
+        ws.replace_partitions(lines, SNAPSHOT_LINES, "line_status", "snapshot_date")
     if any(not r["accepted"] for r in decided):
         ws.append(decided_df.where(~F.col("accepted")), LANDING_QUARANTINE)
     ws.append(decided_df, LINES_LOG)
@@ -168,7 +167,8 @@ def rejected_table(ws: Workspace) -> DataFrame:
 
 def rejected_landings(ws: Workspace) -> DataFrame:
     """Landings rejected whole, with the required columns their header lacks."""
-    return ws.read(LANDING_QUARANTINE, LOG_SCHEMA)
+    # A run repeated after a stop can have written a landing twice.
+    return ws.read(LANDING_QUARANTINE, LOG_SCHEMA).dropDuplicates(["file_id"])
 
 
 def apply_rollups(tables: SourceTables, ws: Workspace, decided: list[Row]) -> None:

@@ -57,10 +57,15 @@ class Workspace:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_col: str) -> None:
-        """Write ``df``, replacing only the partitions it holds rows for."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(self.path(table)))
+    def replace_partitions(self, df: DataFrame, table: str, *partition_cols: str) -> None:
+        """Write ``df``, replacing only the partitions it holds rows for.
+
+        Rows are first brought together by partition, so the number of files does
+        not grow with the tasks; adaptive execution splits large partitions.
+        """
+        grouped = df.hint("rebalance", *[F.col(c) for c in partition_cols])
+        (grouped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).parquet(self.path(table)))
 
     def replace_all(self, df: DataFrame, table: str, partition_col: str, schema: str) -> None:
         """Write ``df`` as the whole table.

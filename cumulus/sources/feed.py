@@ -73,6 +73,14 @@ def updates(polls: DataFrame) -> DataFrame:
     return elements.where(F.col("_reason").isNull()).select(*UPDATE_COLUMNS)
 
 
+def seen_update_ids(polls: DataFrame) -> DataFrame:
+    """Distinct ``update_id`` of all elements of valid polls, also of rejected ones, and the first ``polled_at`` of each."""
+    valid = parsed_polls(polls).where(F.col("_poll_reason").isNull())
+    elements = valid.select("polled_at", F.explode(fx.result_array(F.col("_doc"))).alias("_update"))
+    ids = elements.select("polled_at", fx.integral_number(F.col("_update"), "$.update_id").alias("update_id"))
+    return ids.where(F.col("update_id").isNotNull()).groupBy("update_id").agg(F.min("polled_at").alias("polled_at"))
+
+
 def rejects(polls: DataFrame) -> DataFrame:
     """Rejected polls (``pos`` null) and rejected updates, with the reason."""
     return rejected(classified(polls))
