@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cumulus.plans import delivery, ingest, reports, tables as maintained
-from cumulus.plans.workspace import Workspace
+from cumulus.plans.workspace import OUTBOX, REGISTRY, Workspace
 from cumulus.sources.catalog import SourceTables
 from tests.builders import FULL_HEADER, at, snapshot_row, write_tables
 from tests.oracle_compare import canonical
@@ -93,12 +93,30 @@ def test_daily_report_quarantines_malformed_lines(spark, sf001, scratch):
     assert typed_dates == {day, day - dt.timedelta(days=1)}
 
 
-def test_daily_report_on_missing_day_writes_nothing(spark, sf001, scratch):
+def test_daily_report_on_missing_day_leaves_the_other_day_on_record(spark, sf001, scratch):
     import pytest
 
     with pytest.raises(Exception, match="no snapshot landed"):
         reports.daily_top_movers_report(spark, sf001, dt.date(2031, 4, 11), workspace=scratch)
-    assert not Workspace(spark, scratch).exists(maintained.SNAPSHOT_LINES)
+    ws = Workspace(spark, scratch)
+    landed = dt.date(2031, 4, 11)
+    assert [r["snapshot_date"] for r in maintained.current_log(ws, maintained.LINES_LOG).collect()] == [landed]
+    expected = ingest.snapshot_row_rejects(spark, sf001).where(F.col("snapshot_date") == F.lit(landed))
+    assert maintained.rejected_table(ws).count() == expected.count()
+
+
+def test_rejected_landing_is_on_record_before_the_run_fails(spark, scratch):
+    import pytest
+
+    files = [(1, "03-01-2031.csv", at("2031-03-02"), FULL_HEADER), (2, "03-02-2031.csv", at("2031-03-03"), "FIPS")]
+    rows = [snapshot_row(1, "A", "1"), snapshot_row(2, "A", "2")]
+    folder = write_tables(spark, f"{scratch}/in", files, rows, subscribers=[7])
+    ws = Workspace(spark, f"{scratch}/ws")
+    for _ in range(2):
+        with pytest.raises(Exception, match="was rejected"):
+            delivery.daily_report_delivery(spark, folder, dt.date(2031, 3, 3), workspace=ws.root)
+        assert [r["file_id"] for r in maintained.rejected_landings(ws).collect()] == [2]
+    assert not ws.exists(OUTBOX) and not ws.exists(REGISTRY)
 
 
 def test_history_joins_its_landings_and_named_dates_reach_the_scan(spark, sf001):
