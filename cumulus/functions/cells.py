@@ -40,9 +40,11 @@ def parse_count(cell: Column) -> Column:
     A whole count is an optional minus sign, digits, and optionally a point
     followed by zeros only ("28.0" is 28, "12.5" is not a count). No
     missing-value token looks like that, so one regular expression both
-    validates and extracts the digits.
+    validates and extracts the digits. Most cells hold digits only and are
+    cast without it.
     """
-    digits = F.regexp_extract(cell, r"^(-?[0-9]+)(?:\.0+)?\z", 1)
+    only_digits = F.translate(cell, "0123456789", "") == ""
+    digits = F.when(only_digits, cell).otherwise(F.regexp_extract(cell, r"^(-?[0-9]+)(?:\.0+)?\z", 1))
     return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 

@@ -47,3 +47,15 @@ def as_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
+
+
+def written_date(cell: Column) -> Column:
+    """The date of an update time as the snapshot files write it, or null when it is no valid time.
+
+    Written as ``2031-03-05 04:10:00``, ``2031-03-05T04:10:00Z`` or ``3/5/31 4:10``; the time zone is not applied.
+    """
+    clock = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    long = rf"^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})( {clock}|T{clock}Z)\z"
+    short = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+    day = F.when(cell.rlike(long), F.substring(cell, 1, 10)).when(cell.rlike(short), F.regexp_replace(cell, short, "20$3-$1-$2"))
+    return day.try_cast("date")

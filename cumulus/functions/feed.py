@@ -8,7 +8,7 @@ Python code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Reasons recorded for rejected polls and updates.
@@ -23,6 +23,11 @@ _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _END_OF_BODY = "end-of-body"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, as most JSON parsers do; its last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_body(body: Column) -> Column:
     """VARIANT of an array that holds the poll body and an end mark, or null when the body is not valid JSON.
 

@@ -56,12 +56,10 @@ def one_sided(rollup: DataFrame, report_date, lag_days: int = 1, keys: Sequence[
     is on the earlier day only; ``measure`` is that day's value.
     """
     d = F.lit(report_date).cast("date")
-    cur = rollup.where(F.col(date_col) == d).select(*keys, F.col(measure).alias("_cur"))
-    prev = rollup.where(F.col(date_col) == F.date_sub(d, lag_days)).select(
-        *keys, F.col(measure).alias("_prev")
-    )
-    both = cur.join(prev, list(keys), "full_outer")
-    return both.where(F.col("_cur").isNull() | F.col("_prev").isNull()).select(
+    # A key has one row per day, so the maximum is that day's value.
+    of_day = {"_cur": F.col(date_col) == d, "_prev": F.col(date_col) == F.date_sub(d, lag_days)}
+    both = rollup.groupBy(*keys).agg(*[F.max(F.when(day, F.col(measure))).alias(name) for name, day in of_day.items()])
+    return both.where(F.col("_cur").isNull() != F.col("_prev").isNull()).select(
         *keys,
         F.when(F.col("_prev").isNull(), F.lit("current")).otherwise(F.lit("previous")).alias("side"),
         F.coalesce(F.col("_cur"), F.col("_prev")).alias(measure),

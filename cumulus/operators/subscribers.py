@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.operators.ranking import sequence_number
 
+# Membership statuses of a bot that can no longer write to the chat.
+LOST_STATUSES = ("kicked", "left")
 FEED_ORDER = ("polled_at", "poll_id", "pos")
 
 
@@ -82,6 +86,31 @@ def recipients(registry: DataFrame, new_ids: DataFrame | None = None) -> DataFra
     return stored.unionByName(fresh)
 
 
+def recipients_by_column(registry: DataFrame, columns: Sequence[str], first: DataFrame) -> DataFrame:
+    """Recipients from a registry that holds ids in several columns.
+
+    Every cell of the named columns is one delivery, with the column's name
+    as ``source``; a null cell fails the job. Then come, once each and
+    without a source, the ids of ``first`` that stand in none of them.
+    """
+    # As filters, the checks for null ids run even if nobody reads the ids.
+    known = registry
+    for column in columns:
+        known = known.where(deliverable_id(F.col(column)).isNotNull())
+    cells = [F.struct(F.col(c).cast("bigint").alias("chat_id"), F.lit(c).alias("source")) for c in columns]
+    fresh = first.join(stored_ids(registry, tuple(columns)), "chat_id", "left_anti")
+    return known.select(F.inline(F.array(*cells))).unionByName(fresh.select("chat_id", F.lit(None).cast("string").alias("source")))
+
+
+def lost_chats(events: DataFrame) -> DataFrame:
+    """Chats whose latest event removed or blocked the bot: ``chat_id, status, update_id, since``.
+
+    The latest event has the largest ``update_id``; it may come several times.
+    """
+    latest = events.groupBy("chat_id").agg(F.max(F.struct("update_id", "status", "since")).alias("last"))
+    return latest.where(F.col("last.status").isin(*LOST_STATUSES)).select("chat_id", "last.status", "last.update_id", "last.since")
+
+
 def duplicates(registry: DataFrame) -> DataFrame:
     """Ids stored in more than one registry row, with their number of copies."""
     return (

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cumulus.operators.quality import distorted_lines
 from cumulus.plans import tables as maintained
-from cumulus.plans.snapshots import rejected_history
+from cumulus.plans.snapshots import LandingIndex, rejected_history
 from cumulus.plans.workspace import Workspace
 from cumulus.sources.catalog import SourceTables
 from cumulus.sources.landings import coverage, file_audit, late_files
+from cumulus.sources.snapshots import classify_rows, rows_of_landings
 
 
 def snapshot_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,6 +65,13 @@ def rollup_table_refresh(spark: SparkSession, source_dir: str, workspace: str |
     return maintained.rollup_table(ws)
 
 
+def snapshot_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and country: repeated lines, inconsistent active counts and outdated or unreadable update times."""
+    tables = SourceTables(spark, source_dir)
+    lines = classify_rows(rows_of_landings(tables.snapshot_rows(), LandingIndex(tables).accepted_ids()))
+    return distorted_lines(lines.where(~F.col("rejected")).drop("rejected"))
+
+
 def snapshot_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every calendar date of the history with its landings and whether its report can run."""
     return coverage(SourceTables(spark, source_dir).snapshot_files())

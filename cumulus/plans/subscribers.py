@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators.subscribers import duplicates, first_occurrences, first_seen, recipients, unregistered, unseen
+from cumulus.operators.subscribers import (
+    duplicates, first_occurrences, first_seen, lost_chats, recipients, recipients_by_column, unregistered, unseen,
+)
 from cumulus.operators.gaps import missing_runs
 from cumulus.plans.workspace import FEED_REJECTS, REGISTRY, REGISTRY_STAGING, Workspace
 from cumulus.sources import feed
@@ -127,6 +129,26 @@ def recipient_list(spark: SparkSession, source_dir: str) -> DataFrame:
     return recipients(registry, new_chats(tables.feed_polls(), registry))
 
 
+def wide_registry_recipients(polls: DataFrame, registry: DataFrame, columns=("chat_id", "sender_id")) -> DataFrame:
+    """A report's recipients when the registry holds chat ids in several columns.
+
+    One row per registry row and named column, then every chat of the feed
+    that none of those columns holds.
+    """
+    return recipients_by_column(registry, columns, first_occurrences(feed.updates(polls)))
+
+
+def unreachable_recipients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recipients that removed or blocked the bot, and how many copies of each report they are sent in vain.
+
+    A later message makes a chat reachable again. Stored rows without an id are ignored.
+    """
+    tables = SourceTables(spark, source_dir)
+    polls, registry = tables.feed_polls(), tables.subscribers().where(F.col("chat_id").isNotNull())
+    sent = recipients(registry, new_chats(polls, registry)).groupBy("chat_id").agg(F.count("*").alias("deliveries"))
+    return lost_chats(feed.chat_events(polls)).join(sent, "chat_id")
+
+
 def missed_feed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of update ids that no poll returned, whose chats may never have been registered.
 

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cumulus.functions.feed import accept_repeated_keys
+
 SNAPSHOT_FILES = "snapshot_files"
 SNAPSHOT_ROWS = "snapshot_rows"
 FEED_POLLS = "feed_polls"
@@ -44,6 +46,7 @@ class SourceTables:
         return self.read(SNAPSHOT_ROWS)
 
     def feed_polls(self) -> DataFrame:
+        accept_repeated_keys(self.spark)
         return self.read(FEED_POLLS)
 
     def subscribers(self) -> DataFrame:

@@ -81,6 +81,26 @@ def seen_update_ids(polls: DataFrame) -> DataFrame:
     return ids.where(F.col("update_id").isNotNull()).groupBy("update_id").agg(F.min("polled_at").alias("polled_at"))
 
 
+def chat_events(polls: DataFrame) -> DataFrame:
+    """What every element of a valid poll says about its chat: ``chat_id, update_id, status, since``.
+
+    ``status`` and ``since`` are the bot's membership and its time, null for
+    messages. Elements without a chat or an update id are left out.
+    """
+    valid = parsed_polls(polls).where(F.col("_poll_reason").isNull())
+    elements = valid.select(F.explode(fx.result_array(F.col("_doc"))).alias("_update"))
+    number = {path: fx.integral_number(F.col("_update"), f"$.{path}") for path in (
+        "update_id", "message.chat.id", "edited_message.chat.id", "my_chat_member.chat.id", "my_chat_member.date")}
+    written = F.coalesce(number["message.chat.id"], number["edited_message.chat.id"])
+    status = F.try_variant_get(F.col("_update"), "$.my_chat_member.new_chat_member.status", "string")
+    return elements.select(
+        F.coalesce(written, number["my_chat_member.chat.id"]).alias("chat_id"),
+        number["update_id"].alias("update_id"),
+        F.when(written.isNull(), status).alias("status"),
+        F.when(written.isNull(), number["my_chat_member.date"]).alias("since"),
+    ).where(F.col("chat_id").isNotNull() & F.col("update_id").isNotNull())
+
+
 def rejects(polls: DataFrame) -> DataFrame:
     """Rejected polls (``pos`` null) and rejected updates, with the reason."""
     return rejected(classified(polls))

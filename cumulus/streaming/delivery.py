@@ -19,7 +19,7 @@ from cumulus.plans.subscribers import REGISTRY_SCHEMA, open_registry
 from cumulus.plans.workspace import OUTBOX, REGISTRY, Workspace
 from cumulus.sources.catalog import SourceTables
 from cumulus.streaming.reports import apply_and_report, reports_table
-from cumulus.streaming.runner import run_to_end
+from cumulus.streaming.runner import run
 from cumulus.streaming.sources import landing_stream
 
 
@@ -34,11 +34,11 @@ def deliver_reports(ws: Workspace, dates: list) -> None:
 
 
 def delivery_stream(spark: SparkSession, source_dir: str, landing_dir: str, workspace: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = 1, continuous: bool = False) -> DataFrame:
     """Produce and address reports for every landing manifest that has arrived; returns the outbox."""
     tables = SourceTables(spark, source_dir)
     ws = Workspace(spark, workspace)
     open_registry(tables, ws)
-    run_to_end(landing_stream(spark, landing_dir, files_per_batch),
-               apply_and_report(tables, ws, after=deliver_reports), checkpoint, "daily_delivery")
+    run(landing_stream(spark, landing_dir, files_per_batch),
+        apply_and_report(tables, ws, after=deliver_reports), checkpoint, "daily_delivery", continuous)
     return ws.read(OUTBOX, OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)

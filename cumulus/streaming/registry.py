@@ -19,7 +19,7 @@ from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, open_registry
 from cumulus.plans.workspace import REGISTRY, Workspace
 from cumulus.sources import feed
 from cumulus.sources.catalog import SourceTables
-from cumulus.streaming.runner import run_to_end
+from cumulus.streaming.runner import run
 from cumulus.streaming.sources import poll_stream
 
 FIRST_SEEN_LOG = "first_seen_log"
@@ -38,7 +38,9 @@ def register_batch(ws: Workspace):
             batch_firsts = first_occurrences(feed.accepted(elements))
             ws.append(batch_firsts, FIRST_SEEN_LOG)
             registry = ws.read(REGISTRY, REGISTRY_SCHEMA)
-            fresh = batch_firsts.join(stored_ids(registry), "chat_id", "left_anti")
+            # Only the registry's rows of this batch's chats are made distinct; a small batch is broadcast to it.
+            known = registry.join(batch_firsts.select("chat_id"), "chat_id", "left_semi")
+            fresh = batch_firsts.join(stored_ids(known), "chat_id", "left_anti")
             # The anti-join is evaluated by this single append job, before the registry changes.
             ws.append(fresh.select("chat_id", *PROVENANCE), REGISTRY)
         finally:
@@ -59,7 +61,7 @@ def appended_ids(ws: Workspace) -> DataFrame:
 
 
 def registry_stream(spark: SparkSession, source_dir: str, poll_dir: str, workspace: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = 1, continuous: bool = False) -> DataFrame:
     """Register the chats of every poll file that has arrived; returns the appended ids.
 
     The registry is created from the stored ``subscribers`` table of
@@ -67,5 +69,5 @@ def registry_stream(spark: SparkSession, source_dir: str, poll_dir: str, workspa
     """
     ws = Workspace(spark, workspace)
     open_registry(SourceTables(spark, source_dir), ws)
-    run_to_end(poll_stream(spark, poll_dir, files_per_batch), register_batch(ws), checkpoint, "registry")
+    run(poll_stream(spark, poll_dir, files_per_batch), register_batch(ws), checkpoint, "registry", continuous)
     return appended_ids(ws).select("chat_id", "seq")

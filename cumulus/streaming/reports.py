@@ -26,7 +26,7 @@ from cumulus.plans.reports import DEFAULT_K
 from cumulus.plans.snapshots import date_table
 from cumulus.plans.workspace import Workspace
 from cumulus.sources.catalog import SourceTables
-from cumulus.streaming.runner import run_to_end
+from cumulus.streaming.runner import run
 from cumulus.streaming.sources import landing_stream
 
 REPORT_TABLE = "streamed_reports"
@@ -112,10 +112,10 @@ def apply_and_report(tables: SourceTables, ws: Workspace, k: int = DEFAULT_K, ti
 
 
 def report_stream(spark: SparkSession, rows_dir: str, landing_dir: str, workspace: str, checkpoint: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = 1, continuous: bool = False) -> DataFrame:
     """Refresh reports for every landing manifest that has arrived; returns the report table."""
     tables = SourceTables(spark, rows_dir)
     ws = Workspace(spark, workspace)
-    run_to_end(landing_stream(spark, landing_dir, files_per_batch), apply_and_report(tables, ws), checkpoint,
-               "report_refresh")
+    run(landing_stream(spark, landing_dir, files_per_batch), apply_and_report(tables, ws), checkpoint,
+        "report_refresh", continuous)
     return reports_table(ws)

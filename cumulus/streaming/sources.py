@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cumulus.functions.feed import accept_repeated_keys
+
 LANDING_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, header string"
 POLL_SCHEMA = "poll_id bigint, polled_at timestamp_ntz, body string"
 
@@ -24,5 +26,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 def poll_stream(spark: SparkSession, poll_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame of feed polls dropped into ``poll_dir``."""
+    accept_repeated_keys(spark)
     return (spark.readStream.schema(POLL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(poll_dir))
