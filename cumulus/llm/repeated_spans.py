@@ -1,10 +1,10 @@
 """Passages that repeat across documents, removed everywhere but where they come first.
 
-A passage shows as a run of consecutive sentences that occurs elsewhere. Every
-such run is hashed, the hashes meet in one aggregation, and each sentence that
-lies in a later occurrence goes. Sentences end at punctuation and at line ends;
-long ones also end after words picked by their hash, so that a passage is cut
-alike wherever it stands.
+A passage shows as a run of a few words that occurs elsewhere. Of every few
+neighbouring runs the one with the smallest hash is picked, so that a passage
+has the same runs picked wherever it stands, whatever its lines and sentences
+are like. The picked runs meet in one aggregation, and all words in a later
+occurrence of one go.
 """
 
 from __future__ import annotations
@@ -22,54 +22,55 @@ from cumulus.llm.membership_filter import may_hold, membership_filter
 from cumulus.llm.storage import stored
 from cumulus.llm.text_arrays import FACTOR, Words, mixed, slices, split_words
 
-RUN = 3
 #: Runs of fewer words are too common to be one passage.
 MIN_WORDS = 12
-#: One word in so many ends a sentence without punctuation.
-CUT_WORDS = 12
+#: Of so many neighbouring runs, one at least is picked. Passages of ``MIN_WORDS + NEIGHBOURS - 1`` words are surely found.
+NEIGHBOURS = 9
 
 _line_end = np.isin(np.arange(256), list(b"\n"))
-_closing = np.isin(np.arange(256), list(b".!?"))
 
 
-def sentences(words: Words) -> np.ndarray:
-    """The first word of every sentence."""
-    if not len(words.hash):
-        return np.zeros(0, np.int64)
-    breaks = np.concatenate([[0], np.cumsum(_line_end[words.data])])
-    last = _closing[words.data[words.end - 1]] | (words.hash % np.uint64(CUT_WORDS) == 0)
-    first = np.ones(len(words.hash), bool)
-    first[1:] = last[:-1] | (breaks[words.start[1:]] > breaks[words.end[:-1]])
-    first[words.first[:-1][words.counts > 0]] = True
-    return np.flatnonzero(first)
+def lowest(values: np.ndarray) -> np.ndarray:
+    """Which values are the smallest of some ``NEIGHBOURS`` in a row; beyond both ends all are larger."""
+    beyond = np.full(NEIGHBOURS - 1, np.iinfo(np.uint64).max)
+    padded, n = np.concatenate([beyond, values, beyond]), len(values)
+    least = padded[: n + NEIGHBOURS - 1].copy()
+    for j in range(1, NEIGHBOURS):
+        np.minimum(least, padded[j : j + len(least)], out=least)
+    most = least[:n].copy()
+    for j in range(1, NEIGHBOURS):
+        np.maximum(most, least[j : j + n], out=most)
+    return values == most
 
 
-def spans(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first sentence of every run of sentences with enough words."""
-    bounds, n = np.append(first, len(words.hash)), len(first) - RUN + 1
+def spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of the picked runs, and of those that begin or end with a line or text."""
+    n = len(words.hash) - MIN_WORDS + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    place = np.arange(len(words.hash)) - np.repeat(first, np.diff(bounds))
-    each = np.add.reduceat(mixed(words.hash + place.astype(np.uint64) * FACTOR), first)
     run = np.zeros(n, np.uint64)
-    for j in range(RUN):
-        run = run * FACTOR + each[j : n + j]
-    owner = np.searchsorted(words.first, first, side="right")
-    at = np.flatnonzero((owner[:n] == owner[RUN - 1 :]) & (bounds[RUN:] - bounds[:n] >= MIN_WORDS))
-    return mixed(run[at]).view(np.int64), at
+    for j in range(MIN_WORDS):
+        run = run * FACTOR + words.hash[j : n + j]
+    run, owner = mixed(run), words.owner
+    whole = owner[:n] == owner[MIN_WORDS - 1 :]
+    breaks = np.concatenate([[0], np.cumsum(_line_end[words.data])])
+    opens = np.ones(len(words.hash) + 1, bool)
+    opens[1:-1] = breaks[words.start[1:]] > breaks[words.end[:-1]]
+    picked = lowest(np.where(whole, run, np.iinfo(np.uint64).max)) | opens[:n] | opens[MIN_WORDS:]
+    at = np.flatnonzero(whole & picked)
+    return run[at].view(np.int64), at
 
 
 def _spans(bits: np.ndarray | None):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"))
-            first = sentences(words)
-            found, at = spans(words, first)
+            found, at = spans(words)
             if bits is not None:
                 kept = may_hold(bits, found)
                 found, at = found[kept], at[kept]
-            text = np.searchsorted(words.first, first[at], side="right") - 1
-            place = at - np.searchsorted(first, words.first)[text]
+            text = np.searchsorted(words.first, at, side="right") - 1
+            place = at - words.first[text]
             rows = batch.select(["doc_id", "digest"]).take(pa.array(text))
             yield pa.record_batch({"span": pa.array(found), "doc_id": rows.column("doc_id"), "digest": rows.column("digest"), "place": pa.array(place, pa.int32())})
 
@@ -81,25 +82,23 @@ def _remove(places: str, names: tuple[str, str]):
         for batch in slices(batches):
             texts, lists = batch.column("text"), batch.column(places)
             words = split_words(texts, lower=False)
-            lowered = split_words(texts)
-            first = sentences(lowered)
-            by_text = np.searchsorted(first, words.first)
-            gone = np.zeros(len(first) + RUN, bool)
             owner = np.repeat(np.arange(len(texts)), lists.value_lengths().fill_null(0).to_numpy())
-            for j in range(RUN):
-                gone[by_text[owner] + lists.flatten().to_numpy() + j] = True
-            gone = gone[: len(first)]
-            # A sentence reaches to the next one, white space included.
-            starts = words.start[first]
-            ends = np.minimum(np.append(starts[1:], len(words.data))[: len(first)], words.bounds[np.searchsorted(words.first, first, side="right")])
+            at = words.first[owner] + lists.flatten().to_numpy()
+            edge = np.zeros(len(words.hash) + 1, np.int64)
+            np.add.at(edge, at, 1)
+            np.add.at(edge, at + MIN_WORDS, -1)
+            gone = np.cumsum(edge[:-1]) > 0
+            # A word reaches to the next one, white space included.
+            ends = np.append(words.start[1:], len(words.data))[: len(gone)]
+            last = words.first[1:][words.counts > 0] - 1
+            ends[last] = words.bounds[1:][words.counts > 0]
             edge = np.zeros(len(words.data) + 1, np.int64)
-            np.add.at(edge, starts[gone], 1)
+            np.add.at(edge, words.start[gone], 1)
             np.add.at(edge, ends[gone], -1)
             kept = np.cumsum(edge[:-1]) == 0
             at = np.concatenate([[0], np.cumsum(kept)])[words.bounds]
             clean = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(words.data[kept])).cast(pa.string())
-            n_gone = np.concatenate([[0], np.cumsum(np.diff(np.append(first, len(words.hash))) * gone)])
-            lost = n_gone[by_text[1:]] - n_gone[by_text[:-1]]
+            lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
             new = {names[0]: pa.compute.if_else(pa.array(lost > 0), clean, texts.cast(pa.string())), names[1]: pa.array(lost, pa.int64())}
             yield pa.record_batch({c: batch.column(c) for c in batch.schema.names if c != places} | new)
 
@@ -110,7 +109,8 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """Documents with ``clean_text``, which lacks repeated passages, and ``n_removed_words``.
 
     ``docs`` needs an integer ``doc_id`` and ``text``. The first of several occurrences, by id, then by the
-    text's hash, then by place, stays. Rows with equal ids and texts are one document and get the same
+    text's hash, then by place, stays. Of a later one up to ``NEIGHBOURS - 1`` words can stay at either end,
+    where it does not begin or end with a line. Rows with equal ids and texts are one document and get the same
     result. Null and empty texts stay as they are, and null ids come first. All columns of ``docs`` stay;
     those called as the new ones are replaced.
     """

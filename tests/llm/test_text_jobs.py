@@ -84,6 +84,29 @@ def test_repeated_passage_stays_in_its_first_document_only(spark):
     assert len(rows[3]["clean_text"].split()) == len(texts[3].split()) - rows[3]["n_removed_words"]
 
 
+@pytest.mark.parametrize("ends", [("\n", 3), (". ", 3), (". ", 40), (" ", 1)], ids=["short lines", "short sentences", "long sentences", "no punctuation"])
+def test_every_passage_of_51_words_is_found(spark, ends):
+    random.seed(8)
+    end, every = ends
+    made = lambda n, skip=0: "".join("".join(random.choice("abcdefgh") for _ in range(6)) + (end if (i + skip) % every == 0 else " ") for i in range(n))
+    passages = [made(51, random.randrange(every)) for _ in range(200)]
+    texts = [made(random.randint(0, 30)) + p + made(random.randint(0, 30)) for _ in range(2) for p in passages]
+    rows = repeated_spans.without_repeated_spans(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["clean_text"] for r in rows[:200]] == texts[:200]
+    assert all(51 - 2 * (repeated_spans.NEIGHBOURS - 1) <= r["n_removed_words"] <= 51 for r in rows[200:])
+    for row, passage in zip(rows[200:], passages, strict=True):
+        words = row["text"].split()
+        own = [w for w in words if w not in passage.split()]
+        assert [w for w in row["clean_text"].split() if w in own] == own
+
+
+def test_whole_copies_and_whole_lines_go_to_the_last_word(spark):
+    made = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [made("a", 70), made("a", 70), f"{made('b', 20)}\n{made('a', 70)}\n{made('c', 20)}", made("a", 12)]
+    rows = repeated_spans.without_repeated_spans(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["clean_text"] for r in rows] == [texts[0], "", f"{made('b', 20)}\n{made('c', 20)}", ""]
+
+
 def test_boilerplate_lines_go_and_depleted_documents_fail(spark):
     own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
     menu = " ".join(f"menu{j}" for j in range(200))
