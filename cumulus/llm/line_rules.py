@@ -2,7 +2,8 @@
 
 A line that many documents of one host share is boilerplate. Such lines are
 removed, and a document that loses most of its words with them is rejected.
-Lines are compared by a hash of their lower-cased words.
+Lines are compared by a hash of their lower-cased words. Copies of a text count
+once, so being copied makes no line boilerplate.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from cumulus.llm.columns import free_name
 from cumulus.llm.text_arrays import FACTOR, LOWER, mixed, slices, span_hashes, split_words
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-#: A line is boilerplate in more than this share of its host's documents, and in more than this many.
-HOST_SHARE = 0.1
-HOST_DOCUMENTS = 50
+#: A line is boilerplate in more than this many different documents of its host.
+HOST_DOCUMENTS = 5
+#: Tasks that share the documents with one line.
+SPREAD = 32
 #: Share of its words that a document must keep.
 WORDS_LEFT = 0.3
 MIN_WORDS = 50
@@ -97,47 +99,36 @@ def _profile(lines: str):
     return run
 
 
-def apply_line_rules(docs: DataFrame, host_share: float = HOST_SHARE, host_documents: int = HOST_DOCUMENTS, words_left: float = WORDS_LEFT) -> DataFrame:
+def apply_line_rules(docs: DataFrame, host_documents: int = HOST_DOCUMENTS, words_left: float = WORDS_LEFT) -> DataFrame:
     """Documents with ``clean_text``, counts of the original text, ``base_failed`` and ``kept``.
 
     ``docs`` needs the columns ``text`` and ``source``, the host. A null host is a host of its own.
     ``base_failed`` marks documents of fewer than 50 words and those where more than half of the words
     lie in three-word runs that the text repeats. Of the rest, those are kept that have at least
-    ``words_left`` of their words on lines that are not boilerplate. Each row counts as one document,
-    also where rows are equal. Null and empty texts have no words and fail. All columns of ``docs``
+    ``words_left`` of their words on lines that are not boilerplate, which more than ``host_documents``
+    different texts of one host have. Null and empty texts have no words and fail. All columns of ``docs``
     stay; those called as the new ones are replaced.
-
-    Few lines can be in ``host_share`` of a host's documents: at most the mean number of lines in a
-    document divided by that share. So a host's boilerplate travels as one short array.
     """
     new = [*COUNTS, "n_boilerplate_words", "clean_text", "base_failed", "kept"]
     docs = docs.drop(*new)
-    lines, host, common = (free_name(docs, x) for x in ("lines", "host", "boilerplate"))
+    lines, host, digest, common = (free_name(docs, x) for x in ("lines", "host", "digest", "boilerplate"))
     schema = T.StructType([*docs.schema.fields, *(T.StructField(c, T.LongType()) for c in COUNTS), T.StructField(lines, LINES)])
-    profiles = docs.mapInArrow(_profile(lines), schema).withColumn(host, F.coalesce(F.col("source").cast("string"), F.lit("\0")))
-
-    seen = (
-        # A zero, which stands for lines without words, is in every array and so counts documents.
-        profiles.select(host, F.explode(F.array_union(f"{lines}.hash", F.array(F.lit(0).cast("long")))).alias("line"))
-        .groupBy(host, "line")
-        .count()
-        .where((F.col("line") == 0) | (F.col("count") > host_documents))
-    )
-    boilerplate = (
-        seen.groupBy(host)
-        .agg(F.max(F.when(F.col("line") == 0, F.col("count"))).alias("n"), F.collect_list(F.when(F.col("line") != 0, F.struct("line", "count"))).alias("found"))
-        .select(host, F.transform(F.filter("found", lambda x: x["count"] > F.col("n") * host_share), lambda x: x.line).alias(common))
-        .where(F.size(common) > 0)
-    )
+    profiles = docs.mapInArrow(_profile(lines), schema).withColumn(host, F.coalesce(F.col("source").cast("string"), F.lit("\0"))).withColumn(digest, F.xxhash64("text"))
+
+    part = F.pmod(digest, F.lit(SPREAD)).cast("int").alias("part")
+    seen = profiles.select(host, digest, part, F.explode(F.array_distinct(f"{lines}.hash")).alias("line")).where("line != 0")
+    shared = seen.groupBy(host, "line").agg(F.count_distinct(digest).alias("n")).where(F.col("n") > host_documents)
+    shared = shared.select(host, "line", F.explode(F.array(*map(F.lit, range(SPREAD)))).alias("part"))
+    boilerplate = seen.join(shared, [host, "line", "part"]).groupBy(host, digest).agg(F.collect_set("line").alias(common))
     is_common = lambda line: F.coalesce(F.array_contains(common, line.hash), F.lit(False))
     lost = F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + F.when(is_common(x), x.n_words).otherwise(0))
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     clean = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~is_common(F.get(lines, i))), "\n")
     return (
-        profiles.join(boilerplate, host, "left")
+        profiles.join(boilerplate, [host, digest], "left")
         .withColumn("n_boilerplate_words", lost)
         .withColumn("clean_text", F.when(F.col("n_boilerplate_words") > 0, clean).otherwise(F.col("text")))
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_boilerplate_words") >= words_left * F.col("n_words")))
-        .drop(lines, host, common)
+        .drop(lines, host, digest, common)
     )

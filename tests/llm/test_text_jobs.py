@@ -115,6 +115,15 @@ def test_boilerplate_lines_go_and_depleted_documents_fail(spark):
     assert rows[0]["clean_text"] == own(0) and rows[0]["n_boilerplate_words"] == 200
 
 
+def test_boilerplate_is_found_on_small_hosts_and_in_a_small_share_of_large_ones(spark):
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    rows = [("small", f"{own(i)}\nmenu") for i in range(8)] + [("large", own(i) + ("\nmenu" if i < 70 else "")) for i in range(1000)]
+    rows += [("copies", f"{own(0)}\nmenu")] * 60 + [(None, "menu")]
+    ruled = line_rules.apply_line_rules(spark.createDataFrame(rows, "source string, text string"))
+    found = {(r["source"], r["n_boilerplate_words"]): r["count"] for r in ruled.groupBy("source", "n_boilerplate_words").count().collect()}
+    assert found == {("small", 1): 8, ("large", 1): 70, ("large", 0): 930, ("copies", 0): 60, (None, 0): 1}
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     random.seed(6)
     made = lambda bad: " ".join(random.choice(["awful", "nasty"]) if bad and random.random() < 0.1 else random.choice("abcdef") * random.randint(1, 6) for _ in range(60))
