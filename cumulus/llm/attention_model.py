@@ -187,8 +187,8 @@ def gradients(w: dict[str, np.ndarray], vocabulary: Vocabulary, inputs: np.ndarr
     return loss, g
 
 
-def train(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts, every: int = 1, rate: float = 0.01, batch: int = 256) -> tuple[dict[str, np.ndarray], float, int]:
-    """Adam steps over every ``every``-th block of (ids, bounds) pairs; the mean loss and the number of steps."""
+def train(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts, rate: float = 0.01, batch: int = 256) -> tuple[dict[str, np.ndarray], float, int]:
+    """Adam steps over all blocks of (ids, bounds) pairs; the mean loss and the number of steps."""
     w = {k: v.copy() for k, v in w.items()}
     m, s = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     steps, total, rest = 0, 0.0, None
@@ -202,8 +202,7 @@ def train(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts, every: int =
             w[k] -= np.float32(rate) * (m[k] / (1 - 0.9**steps)) / (np.sqrt(s[k] / (1 - 0.99**steps)) + 1e-6)
     for ids, bounds in texts:
         inputs, targets, first, _ = blocks(ids, bounds, len(vocabulary.class_of) - 1)
-        which = np.arange(steps % every, len(inputs), every)
-        part = [inputs[which], inputs[which - 1], targets[which], first[which]]
+        part = [inputs, np.roll(inputs, 1, 0), targets, first]
         rest = part if rest is None else [np.concatenate(x) for x in zip(rest, part, strict=True)]
         while len(rest[0]) >= batch:
             step([x[:batch] for x in rest])

@@ -28,8 +28,6 @@ FREQUENT_WORDS = 1 << 19
 WORDS_COUNTED_AT_ONCE = 1 << 22
 #: Texts that the model's first weights are fitted to.
 FIRST_TEXTS = 400
-#: Each task trains on every so many blocks of its training texts.
-TRAIN_EVERY = 24
 SUMMED_IN_PARALLEL = 8
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -158,7 +156,7 @@ def pair_counts(tokens: DataFrame, vocabulary: model.Vocabulary) -> np.ndarray:
     return out
 
 
-def fitted_weights(tokens: DataFrame, vocabulary: model.Vocabulary, n_texts: int, every: int = TRAIN_EVERY) -> dict[str, np.ndarray]:
+def fitted_weights(tokens: DataFrame, vocabulary: model.Vocabulary, n_texts: int) -> dict[str, np.ndarray]:
     """Weights of the attention model: first fitted to a few texts, then averaged over tasks that read all texts."""
     few = tokens.where(F.pmod(F.xxhash64("row"), F.lit(1 + n_texts // FIRST_TEXTS)) == 0).select("ids").toArrow()
     first, _, steps = model.train(model.new_weights(), vocabulary, (x[1:] for _ in range(3) for x in _ids(few.to_batches())))
@@ -171,7 +169,7 @@ def fitted_weights(tokens: DataFrame, vocabulary: model.Vocabulary, n_texts: int
         return pa.record_batch({"weights": pa.array([total.astype("<f4").tobytes()], pa.binary()), "steps": pa.array([steps], pa.int64())})
 
     def local(batches):
-        found, _, steps = model.train(first, vocabulary, (x[1:] for x in _ids(batches)), every, rate=0.002)
+        found, _, steps = model.train(first, vocabulary, (x[1:] for x in _ids(batches, 1 << 20)), rate=0.002)
         if steps:
             yield row(np.concatenate([found[k].ravel() for k in names]), steps)
 

@@ -7,9 +7,10 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
-from cumulus.llm import byte_bpe, language_model, line_rules, quality, queries, repeated_spans, secret_scan, set_join, suffix_matches, toxicity
+from cumulus.llm import attention_model, byte_bpe, language_model, line_rules, quality, queries, repeated_spans, secret_scan, set_join, suffix_matches, toxicity
 from cumulus.llm.components import components
 from cumulus.llm.quote_threads import threads
 
@@ -150,6 +151,15 @@ def test_base_scores_equal_plain_counts(spark):
         assert row["base_score"] == pytest.approx(expected) and row["score"] < 0
 
 
+def test_attention_weights_learn_from_every_text(spark):
+    n = 1500
+    rows = [(i, np.full(10, i, "<u2").tobytes()) for i in range(n)]
+    vocabulary = attention_model.Vocabulary.of(np.append(np.full(n, 10.0), n))
+    weights = language_model.fitted_weights(spark.createDataFrame(rows, "row long, ids binary"), vocabulary, n)
+    learned = (weights["embed"] != attention_model.new_weights()["embed"]).any(1)
+    assert learned[vocabulary.row_of].all()
+
+
 def test_threads_follow_quotes(spark):
     # These messages are made up for the test.
     mails = [(1, 1, "Shall we meet?"), (2, 2, "On Monday Ann wrote:\n> Shall we meet?\nYes."), (3, 3, "> Yes.\n>> Shall we  meet?\nGood."), (4, 4, "> unknown\nHm."), (5, 5, None), (None, 6, "x")]
