@@ -1,9 +1,10 @@
 """Conversations rebuilt from messages that quote each other.
 
 A reply holds what it answers behind ">" signs, and what that answered behind
-more of them. Both passages, without signs and white space, are hashed and
-joined to the message that has the first as its own text and the second as its
-quote. Replies then form trees, which become conversations without quotes.
+more of them. What it answers, whole and by paragraph and line, is hashed without
+signs and white space and joined to the messages with the same passages. The
+longest passage decides, and among messages with the same one what they quote.
+Replies then form trees, which become conversations without quotes.
 
 Everything here is a DataFrame expression.
 """
@@ -18,6 +19,11 @@ from cumulus.llm.storage import stored
 SIGNS = r"^[ \t]*(?:>[ \t]?)+"
 ATTRIBUTION = r"^(On|Am|Le|El) .{1,200}:[ \t]*$"
 
+#: Shorter paragraphs and lines, such as greetings, are in too many messages to tell which one is quoted.
+PART_LETTERS = 20
+#: Stands for whatever a message quotes.
+ANY = 1
+
 
 def quote_level(line: Column) -> Column:
     """How many ">" signs a line begins with."""
@@ -35,31 +41,45 @@ def passage_hash(text: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def passages(lines: Column, level: int) -> Column:
+    """Hash and letters of the whole text of a quote level and of its longer paragraphs and lines."""
+    bare = lambda x: F.regexp_replace(F.lower(x), r"\s+", "")
+    # Lines of other levels become blank, so they end a paragraph too.
+    text = F.array_join(F.transform(lines, lambda x: F.when(x.level == level, x.text).otherwise("")), "\n")
+    parts = F.transform(F.concat(F.split(text, r"\n\s*\n"), F.split(text, "\n")), bare)
+    whole = F.filter(F.array(bare(text)), lambda x: x != "")
+    found = F.array_distinct(F.concat(whole, F.filter(parts, lambda x: F.length(x) >= PART_LETTERS)))
+    return F.transform(found, lambda x: F.struct(F.xxhash64(x).alias("passage"), F.length(x).alias("letters")))
+
+
 def parsed(messages: DataFrame) -> DataFrame:
-    """Messages with ``own_text`` and the hashes of their own text and of the first two quote levels."""
+    """Messages with ``own_text`` the passages of their own text and of what they quote, and hashes of the first two quote levels."""
     line = lambda x: F.struct(quote_level(x).alias("level"), F.regexp_replace(x, SIGNS, "").alias("text"))
     lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\r?\n", -1), line), lambda x: ~x.text.rlike(ATTRIBUTION))
     split = messages.select("message_id", "sent_at", lines.alias("lines"))
-    hashes = (passage_hash(passage(F.col("lines"), k)).alias(name) for k, name in enumerate(("own", "quoted", "quoted_before")))
-    return split.select("message_id", "sent_at", F.trim(passage(F.col("lines"), 0)).alias("own_text"), *hashes)
+    hashes = (passage_hash(passage(F.col("lines"), k)).alias(name) for k, name in enumerate(("quoted", "quoted_before"), 1))
+    parts = (passages(F.col("lines"), k).alias(name) for k, name in enumerate(("own_passages", "quoted_passages")))
+    return split.select("message_id", "sent_at", F.trim(passage(F.col("lines"), 0)).alias("own_text"), *hashes, *parts)
 
 
 def threads(messages: DataFrame) -> DataFrame:
     """``conversation_id``, ``depth``, ``message_id``, ``parent_id``, ``sent_at`` and ``own_text`` of each message.
 
     ``messages`` needs an integer ``message_id``, ``sent_at`` of any type that sorts, and ``text``. The
-    parent is the message with the quoted text, and of several with equal text and quote the earliest; it
-    must be earlier than the reply. A conversation has the id of its first message. Ordered by conversation,
+    parent is the message with the longest quoted passage; of several, one that quotes what the reply has on
+    its second level, or else the earliest. It must be earlier than the reply. A conversation has the id of its first message. Ordered by conversation,
     depth and time, each message comes after the one it answers. Messages that quote nothing known begin a
     conversation. Null texts are empty. Rows with a null id are left out; of several with one id, the
     earliest stays.
     """
     rows = messages.dropna(subset=["message_id"]).groupBy("message_id").agg(F.min(F.struct("sent_at", "text")).alias("first"))
     rows = stored(parsed(rows.select("message_id", "first.*")))
-    none = F.lit(0).cast("long")
-    originals = rows.where("own is not null").groupBy(F.col("own").alias("quoted"), F.coalesce("quoted", none).alias("context")).agg(F.min(F.struct("sent_at", "message_id")).alias("original"))
-    replies = rows.where("quoted is not null").select("message_id", "sent_at", "quoted", F.coalesce("quoted_before", none).alias("context"))
-    parents = replies.join(originals, ["quoted", "context"]).where(F.struct("sent_at", "message_id") > F.col("original")).select("message_id", F.col("original.message_id").alias("parent_id"))
+    contexts = lambda quote: F.explode(F.array(F.coalesce(quote, F.lit(0).cast("long")), F.lit(ANY).cast("long"))).alias("context")
+    keyed = lambda parts, quote: rows.select("message_id", "sent_at", quote, F.inline(parts)).select("message_id", "sent_at", "passage", "letters", contexts(F.col(quote)))
+    originals = keyed("own_passages", "quoted").groupBy("passage", "context").agg(F.min(F.struct("sent_at", "message_id")).alias("original"))
+    matches = keyed("quoted_passages", "quoted_before").join(originals, ["passage", "context"]).where(F.struct("sent_at", "message_id") > F.col("original"))
+    best = F.max_by("original.message_id", F.struct("letters", F.col("context") != ANY, "passage"))
+    parents = matches.groupBy("message_id").agg(best.alias("parent_id"))
     rows = rows.join(parents, "message_id", "left").select("message_id", "parent_id", "sent_at", "own_text")
 
     # Each turn doubles how far up a message looks, so long conversations take few turns. Messages

@@ -169,6 +169,21 @@ def test_threads_follow_quotes(spark):
     ]
 
 
+def test_threads_follow_partial_quotes(spark):
+    # These messages are made up for the test.
+    first, second = "The first plan is to meet in the old library.", "The second plan is to write a long letter."
+    mails = [
+        (1, 1, f"Hello,\n\n{first}\n{second}"),
+        (2, 2, f"> {second}\nI like this one better than the other."),
+        (3, 3, "> I like this one better than the other.\nSo do I."),
+        (4, 4, f"> Hello,\n>\n> {first}\nNo.\n> {second}\nPerhaps."),
+        (5, 5, "> Hello,\n>\n> Something that nobody here has written.\nWhat?"),
+        (6, 6, "Another question"), (7, 7, "> Another question\nSo do I."), (8, 8, "> So do I.\n>> Another question\nFine."),
+    ]
+    rows = threads(spark.createDataFrame(mails, "message_id long, sent_at long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in rows} == {1: None, 2: 1, 3: 2, 4: 1, 5: None, 6: None, 7: 6, 8: 7}
+
+
 def test_items_in_several_blocks_and_empty_tables(spark):
     words = [f"word{i}" for i in range(40)]
     docs = documents(spark, [" ".join(words), None, "other"])
