@@ -11,15 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import byte_bpe, language_model, line_rules, quality, repeated_spans, secret_scan, set_join, suffix_matches, toxicity
+from cumulus.llm import byte_bpe, language_model, line_rules, quality, repeated_spans, secret_scan, set_join, suffix_matches, token_alignment, toxicity, turn_repair
 from cumulus.llm.columns import held_out
+from cumulus.llm.storage import stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: The two tokenizers whose tokens are aligned.
+ALIGNED_FILES = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 
 
-def rank_file(folder: str | None = None) -> str:
-    """The tokenizer's rank file, in ``folder`` or in the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+def rank_file(folder: str | None = None, name: str = RANK_FILE) -> str:
+    """A tokenizer's file, in ``folder`` or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +104,21 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document has."""
     return repeated_spans.without_repeated_spans(documents(spark, folder)).select("doc_id", "n_removed_words", F.col("clean_text").alias("text"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of the given conversations, also of those without turns."""
+    found = turn_repair.repair_conversations(turns)
+    lines = F.array_join(F.transform("repaired", lambda t: F.concat(t.role, F.lit(":"), t.text)), "\n")
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    digest = F.sha2(F.coalesce(lines, F.lit("")).cast("binary"), 256)
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest.alias("repaired_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fall together in each document, and how usual these pairs are in all documents."""
+    a, b = (rank_file(name=name) for name in ALIGNED_FILES)
+    aligned = token_alignment.align_tokens(documents(spark, folder), byte_bpe.Codec(a), token_alignment.PieceCodec(b))
+    summary = stored(token_alignment.summaries(aligned.drop("text")))
+    return token_alignment.rated_links(summary, token_alignment.link_counts(summary)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
