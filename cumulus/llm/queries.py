@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import byte_bpe, language_model, line_rules, quality, repeated_spans, secret_scan, set_join, suffix_matches, token_alignment, toxicity, turn_repair
+from cumulus.llm import byte_bpe, language_model, line_rules, quality, repeated_lines, repeated_spans, secret_scan, set_join, suffix_matches, token_alignment, toxicity, turn_repair
 from cumulus.llm.columns import held_out
 from cumulus.llm.storage import stored
 
@@ -122,3 +122,9 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     summary = stored(token_alignment.summaries(aligned.drop("text")))
     return token_alignment.rated_links(summary, token_alignment.link_counts(summary)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def lines_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to later ones, and the digest of what stays."""
+    kept = repeated_lines.drop_shared_lines(documents(spark, folder))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("kept_text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
