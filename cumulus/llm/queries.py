@@ -118,8 +118,8 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers fall together in each document, and how usual these pairs are in all documents."""
     a, b = (rank_file(name=name) for name in ALIGNED_FILES)
-    aligned = token_alignment.align_tokens(documents(spark, folder), byte_bpe.Codec(a), token_alignment.PieceCodec(b))
-    summary = stored(token_alignment.summaries(aligned.drop("text")))
+    summary = token_alignment.alignment_summaries(documents(spark, folder), byte_bpe.Codec(a), token_alignment.PieceCodec(b))
+    summary = stored(summary.drop("text"))
     return token_alignment.rated_links(summary, token_alignment.link_counts(summary)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

@@ -164,29 +164,31 @@ def _added(frame: DataFrame, gone: tuple[str, ...], new: dict[str, T.DataType],
     return frame.mapInArrow(run, T.StructType([*rest, *(T.StructField(*f) for f in new.items())]))
 
 
-def summaries(aligned: DataFrame, id_bits: int = 16) -> DataFrame:
-    """Aligned documents with numbers and a digest in place of their tokens.
+def alignment_summaries(docs: DataFrame, a: Codec, b: PieceCodec, id_bits: int = 16) -> DataFrame:
+    """Documents with numbers and a digest of what :func:`align_tokens` finds.
 
     ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups. ``groups_sha256`` is the digest of the decimal ids,
     written as ``a1,a2|b1;a3|b2``, and empty for documents without tokens. ``links`` holds the two ids that end each
-    group, in ``id_bits`` each, 16 or 32, which must be enough for both vocabularies.
+    group, in ``id_bits`` each, 16 or 32, which must be enough for both vocabularies. Other columns stay; those
+    called as the new ones are replaced.
     """
 
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        (a, at_a), (b, at_b), (end_a, groups), (end_b, _) = (_integers(batch.column(c)) for c in ALIGNED)
-        if max(a.max(initial=0), b.max(initial=0)) >> id_bits:
+        aligned = aligned_texts(batch.column("text"), a, b)
+        (ids_a, at_a), (ids_b, at_b), (end_a, groups), (end_b, _) = (_integers(aligned[c]) for c in ALIGNED)
+        if max(ids_a.max(initial=0), ids_b.max(initial=0)) >> id_bits:
             raise ValueError(f"token ids need more than {id_bits} bits")
         text = np.repeat(np.arange(batch.num_rows), np.diff(groups))
         last_a, last_b = at_a[text] + end_a - 1, at_b[text] + end_b - 1
-        digests = [hashlib.sha256(w).hexdigest() if w else "" for w in _groups_in_words(a, b, last_a, last_b, groups)]
-        links = (a[last_a] << id_bits | b[last_b]).astype(f"<u{id_bits // 4}")
+        digests = [hashlib.sha256(w).hexdigest() if w else "" for w in _groups_in_words(ids_a, ids_b, last_a, last_b, groups)]
+        links = (ids_a[last_a] << id_bits | ids_b[last_b]).astype(f"<u{id_bits // 4}")
         return {
             "n_a": pa.array(np.diff(at_a)), "n_b": pa.array(np.diff(at_b)), "n_groups": pa.array(np.diff(groups)),
             "groups_sha256": pa.array(digests, pa.string()), "links": binary_column(links.view(np.uint8), id_bits // 4 * groups),
         }
 
     new = dict.fromkeys(("n_a", "n_b", "n_groups"), T.LongType()) | {"groups_sha256": T.StringType(), "links": T.BinaryType()}
-    return _added(aligned, ALIGNED, new, "tokens_a", make)
+    return _added(docs, (), new, "text", make)
 
 
 def link_counts(summary: DataFrame, id_bits: int = 16) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -64,7 +65,7 @@ def test_alignment_equals_a_search_of_all_pairs(spark, codecs):
     parts = ["the", " ", "  ", "\n", "ing", "é", "Ü", "3", "42", "'s", ".", "🙂", "▁", "zz", "<s>"]
     texts = TEXTS + ["".join(random.choice(parts) for _ in range(random.choice([3, 20, 60]))) for _ in range(60)]
     docs = spark.createDataFrame([(i, t, 7, "x") for i, t in enumerate(texts)], "doc_id long, text string, row int, links string").repartition(5)
-    summary = token_alignment.summaries(token_alignment.align_tokens(docs, *codecs))
+    summary = token_alignment.alignment_summaries(docs, *codecs)
     found = {r["doc_id"]: r for r in token_alignment.rated_links(summary, token_alignment.link_counts(summary)).collect()}
     plain = [plain_alignment(t) for t in texts]
     counts = collections.Counter(link for _, _, links, _ in plain for link in links)
@@ -78,11 +79,14 @@ def test_alignment_equals_a_search_of_all_pairs(spark, codecs):
         assert row["groups_sha256"] == (hashlib.sha256(groups.encode()).hexdigest() if groups else "")
         assert row["n_best"] == sum(counts[x] == best[x[1]] for x in links)
         assert (row["count_sum"], row["row"]) == (sum(counts[x] for x in links), 7)
+    for row in token_alignment.align_tokens(docs, *codecs).collect():
+        a, b, end_a, end_b = (np.frombuffer(row[c], "<u4").tolist() for c in token_alignment.ALIGNED)
+        assert [(a[i - 1], b[j - 1]) for i, j in zip(end_a, end_b, strict=True)] == plain[row["doc_id"]][2]
 
 
 def test_empty_table(spark, codecs):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    summary = token_alignment.summaries(token_alignment.align_tokens(docs, *codecs))
+    summary = token_alignment.alignment_summaries(docs, *codecs)
     assert token_alignment.rated_links(summary, token_alignment.link_counts(summary)).count() == 0
 
 
