@@ -28,7 +28,7 @@ OUTBOX_SCHEMA = "chat_id bigint, text string, query_string string, report_date d
 
 
 def _outbox(ws: Workspace) -> DataFrame:
-    return ws.read(OUTBOX, OUTBOX_SCHEMA).where(F.col("chat_id").isNotNull()).select(*OUTBOX_COLUMNS)
+    return ws.read(OUTBOX, OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)
 
 
 def requests_for(tables: SourceTables, index: LandingIndex, report_date: dt.date, registry: DataFrame,
@@ -49,8 +49,7 @@ def delivery_requests(spark: SparkSession, source_dir: str, report_date=None) ->
 
 def write_outbox(ws: Workspace, rows: DataFrame, report_date: dt.date) -> DataFrame:
     """Replace the outbox rows of one date, also by none; returns the outbox."""
-    nobody = ws.spark.createDataFrame([(None, None, None, report_date)], OUTBOX_SCHEMA)
-    ws.replace_partitions(rows.unionByName(nobody), OUTBOX, "report_date")
+    ws.replace_partition(rows, OUTBOX, "report_date", report_date)
     return _outbox(ws)
 
 
@@ -122,7 +121,7 @@ def delivery_history(spark: SparkSession, source_dir: str, workspace: str | None
     staged = ws.read(REGISTRY_STAGING, REGISTRY_SCHEMA + ", _from date")
     eligible = stored.unionByName(staged.select("chat_id", "_from"))
     expanded = eligible.select("chat_id", F.explode(F.sequence(F.col("_from"), hi)).alias("report_date"))
-    ws.replace_all(address(expanded, reports), OUTBOX, "report_date", OUTBOX_SCHEMA)
+    ws.replace_all(address(expanded, reports), OUTBOX, "report_date")
     ws.append(staged.select("chat_id", *PROVENANCE), REGISTRY)
     return _outbox(ws)
 

@@ -46,12 +46,12 @@ def report_history(tables: SourceTables, k: int = DEFAULT_K, title: str = DEFAUL
 
 def write_reports(ws: Workspace, tables: SourceTables, k: int = DEFAULT_K, title: str = DEFAULT_TITLE) -> None:
     """Write the reports of the whole history as the report table."""
-    ws.replace_all(report_history(tables, k, title), REPORTS, "report_date", REPORT_SCHEMA)
+    ws.replace_all(report_history(tables, k, title), REPORTS, "report_date")
 
 
 def stored_reports(ws: Workspace) -> DataFrame:
     """The reports in the report table."""
-    return ws.read(REPORTS, REPORT_SCHEMA).where(F.col("text").isNotNull())
+    return ws.read(REPORTS, REPORT_SCHEMA)
 
 
 def daily_delta_history(spark: SparkSession, source_dir: str) -> DataFrame:

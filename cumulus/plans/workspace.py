@@ -67,18 +67,16 @@ class Workspace:
         (grouped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(self.path(table)))
 
-    def replace_all(self, df: DataFrame, table: str, partition_col: str, schema: str) -> None:
-        """Write ``df`` as the whole table.
-
-        Every date that the table had gets a row that is null but for the
-        date; readers skip it.
-        """
-        spark = self.spark
-        # One row per date of the calendar.
-        dates = {r[0] for r in self.read(table, schema).select(partition_col).distinct().collect()}
-        empty = spark.createDataFrame([(d,) for d in sorted(dates)], f"{partition_col} date")
-        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != partition_col]
-        self.replace_partitions(df.unionByName(empty.select(partition_col, *others)), table, partition_col)
+    def replace_partition(self, df: DataFrame, table: str, partition_col: str, value) -> None:
+        """Write ``df`` as the whole partition of one value, also when it has no rows."""
+        part = f"{table}/{partition_col}={value}"
+        self.overwrite(df.drop(partition_col).hint("rebalance"), part)
+
+    def replace_all(self, df: DataFrame, table: str, partition_col: str) -> None:
+        """Write ``df`` as the whole table; partitions that it has no rows for go."""
+        grouped = df.hint("rebalance", F.col(partition_col))
+        (grouped.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(partition_col).parquet(self.path(table)))
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append ``df`` to a table in one write job."""

@@ -26,35 +26,24 @@ def parsed_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def poll_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of every valid poll's ``result`` array."""
-    valid = parsed.where(F.col("_poll_reason").isNull())
-    exploded = valid.select(
-        "poll_id", "polled_at", F.posexplode(fx.result_array(F.col("_doc"))).alias("pos", "_update")
-    )
-    with_id = exploded.withColumn("chat_id", fx.chat_id_value(F.col("_update")))
-    return with_id.select(
-        "poll_id", "polled_at", F.col("pos").cast("int").alias("pos"),
-        fx.update_id_value(F.col("_update")).alias("update_id"),
-        "chat_id",
-        fx.update_reject_reason(F.col("_update"), F.col("chat_id")).alias("_reason"),
-    )
-
-
 def classified(polls: DataFrame) -> DataFrame:
     """Every poll reject and every element of a valid poll, with its reject reason (null if kept).
 
-    Poll rejects carry a null ``pos``. Jobs that need both the accepted
-    updates and the rejects materialise this once, so each body is parsed
-    a single time.
+    Poll rejects carry a null ``pos``. A rejected poll is exploded into one empty element, so that polls and
+    elements come from one parse of each body.
     """
     parsed = parsed_polls(polls)
-    bad_polls = parsed.where(F.col("_poll_reason").isNotNull()).select(
-        "poll_id", "polled_at", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("bigint").alias("update_id"),
-        F.lit(None).cast("bigint").alias("chat_id"), F.col("_poll_reason").alias("reason"),
+    exploded = parsed.select(
+        "poll_id", "polled_at", "_poll_reason",
+        F.posexplode_outer(F.when(F.col("_poll_reason").isNull(), fx.result_array(F.col("_doc")))).alias("pos", "_update"),
+    ).where(F.col("pos").isNotNull() | F.col("_poll_reason").isNotNull())
+    with_id = exploded.withColumn("chat_id", fx.chat_id_value(F.col("_update")))
+    reason = F.when(F.col("pos").isNotNull(), fx.update_reject_reason(F.col("_update"), F.col("chat_id")))
+    return with_id.select(
+        "poll_id", "polled_at", F.col("pos").cast("int").alias("pos"),
+        fx.update_id_value(F.col("_update")).alias("update_id"), "chat_id",
+        F.coalesce("_poll_reason", reason).alias("reason"),
     )
-    elements = poll_elements(parsed).withColumnRenamed("_reason", "reason")
-    return bad_polls.unionByName(elements)
 
 
 def accepted(elements: DataFrame) -> DataFrame:
@@ -69,8 +58,7 @@ def rejected(elements: DataFrame) -> DataFrame:
 
 def updates(polls: DataFrame) -> DataFrame:
     """Accepted updates: ``poll_id, polled_at, pos, update_id, chat_id``."""
-    elements = poll_elements(parsed_polls(polls))
-    return elements.where(F.col("_reason").isNull()).select(*UPDATE_COLUMNS)
+    return accepted(classified(polls))
 
 
 def seen_update_ids(polls: DataFrame) -> DataFrame:

@@ -27,37 +27,53 @@ FEED_QUARANTINE = "feed_quarantine"
 FIRST_SEEN_SCHEMA = "chat_id bigint, first_polled_at timestamp_ntz, first_poll_id bigint, first_pos int"
 
 
+def log_first_seen(ws: Workspace, batch: DataFrame, epoch_id: int, then=None) -> None:
+    """Log where each chat of the batch comes first, and quarantine its malformed parts.
+
+    ``then`` (optional) is called with the first occurrences while the parsed batch is at hand.
+    """
+    # Parsed once per batch; a lost cached block is parsed again to the same rows.
+    elements = feed.classified(batch).persist()
+    try:
+        ws.append(feed.rejected(elements).withColumn("epoch", F.lit(epoch_id)), FEED_QUARANTINE)
+        batch_firsts = first_occurrences(feed.accepted(elements))
+        ws.append(batch_firsts, FIRST_SEEN_LOG)
+        if then is not None:
+            then(batch_firsts)
+    finally:
+        elements.unpersist()
+
+
 def register_batch(ws: Workspace):
     """The micro-batch function: log first occurrences and append unseen chats to the registry."""
 
+    def register(batch_firsts: DataFrame) -> None:
+        registry = ws.read(REGISTRY, REGISTRY_SCHEMA)
+        # Only the registry's rows of this batch's chats are made distinct; a small batch is broadcast to it.
+        known = registry.join(batch_firsts.select("chat_id"), "chat_id", "left_semi")
+        fresh = batch_firsts.join(stored_ids(known), "chat_id", "left_anti")
+        # The anti-join is evaluated by this single append job, before the registry changes.
+        ws.append(fresh.select("chat_id", *PROVENANCE), REGISTRY)
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        # Parsed once per batch; a lost cached block is parsed again to the same rows.
-        elements = feed.classified(batch).persist()
-        try:
-            ws.append(feed.rejected(elements).withColumn("epoch", F.lit(epoch_id)), FEED_QUARANTINE)
-            batch_firsts = first_occurrences(feed.accepted(elements))
-            ws.append(batch_firsts, FIRST_SEEN_LOG)
-            registry = ws.read(REGISTRY, REGISTRY_SCHEMA)
-            # Only the registry's rows of this batch's chats are made distinct; a small batch is broadcast to it.
-            known = registry.join(batch_firsts.select("chat_id"), "chat_id", "left_semi")
-            fresh = batch_firsts.join(stored_ids(known), "chat_id", "left_anti")
-            # The anti-join is evaluated by this single append job, before the registry changes.
-            ws.append(fresh.select("chat_id", *PROVENANCE), REGISTRY)
-        finally:
-            elements.unpersist()
+        log_first_seen(ws, batch, epoch_id, register)
 
     return apply
 
 
-def appended_ids(ws: Workspace) -> DataFrame:
-    """Chats the feed added to the registry, numbered by first occurrence in the whole feed."""
-    registry = ws.read(REGISTRY, REGISTRY_SCHEMA).where(F.col("first_poll_id").isNotNull()).select("chat_id")
+def first_seen_chats(ws: Workspace) -> DataFrame:
+    """Where each chat of the logged batches comes first in the whole feed."""
     seen = ws.read(FIRST_SEEN_LOG, FIRST_SEEN_SCHEMA)
-    firsts = first_occurrences(seen.select(
+    return first_occurrences(seen.select(
         "chat_id", F.col("first_polled_at").alias("polled_at"), F.col("first_poll_id").alias("poll_id"),
         F.col("first_pos").alias("pos")))
+
+
+def appended_ids(ws: Workspace) -> DataFrame:
+    """Chats the feed added to the registry, numbered by first occurrence in the whole feed."""
+    registry = ws.read(REGISTRY, REGISTRY_SCHEMA).where(F.col("first_poll_id").isNotNull()).select("chat_id")
     order = [F.col("first_polled_at"), F.col("first_poll_id"), F.col("first_pos")]
-    return sequence_number(firsts.join(registry.distinct(), "chat_id", "left_semi"), order, "seq")
+    return sequence_number(first_seen_chats(ws).join(registry.distinct(), "chat_id", "left_semi"), order, "seq")
 
 
 def registry_stream(spark: SparkSession, source_dir: str, poll_dir: str, workspace: str, checkpoint: str,
