@@ -80,7 +80,7 @@ def oracle_queries() -> dict[str, str]:
         "country_rollup_history", "snapshot_ingest", "snapshot_row_rejects", "snapshot_pair_scan",
         "progress_table", "daily_delta_history", "top_movers", "full_movers_ranking", "daily_top_k_history",
         "negative_delta_countries", "country_key_variants", "unmatched_countries", "snapshot_file_audit",
-        "late_snapshot_files", "province_top_movers", "snapshot_coverage", "fatality_ratio_movers",
+        "late_snapshot_files", "province_top_movers", "snapshot_coverage", "fatality_ratio_movers", "case_forecast",
     ]
     out = {name: snapshot_sql(_body(name)) for name in snapshot_jobs}
     out["rollup_table_refresh"] = out["country_rollup_history"]
