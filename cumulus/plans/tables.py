@@ -115,14 +115,14 @@ def _line_columns(classified: DataFrame) -> DataFrame:
     )
 
 
-def apply_lines(tables: SourceTables, ws: Workspace, decided: list[Row]) -> None:
+def apply_lines(rows: DataFrame, ws: Workspace, decided: list[Row]) -> None:
     """Type and quarantine the lines of the ``decided`` landings, replacing their dates."""
     if not decided:
         return
-    decided_df = tables.spark.createDataFrame(decided, schema=LOG_SCHEMA)
+    decided_df = ws.spark.createDataFrame(decided, schema=LOG_SCHEMA)
     ids = {r["file_id"]: r["snapshot_date"] for r in decided if r["accepted"]}
     if ids:
-        raw = rows_of_landings(tables.snapshot_rows(), ids)
+        raw = rows_of_landings(rows, ids)
         lines = _line_columns(classify_rows(raw))
         ws.replace_partitions(lines, SNAPSHOT_LINES, "line_status", "snapshot_date")
     if any(not r["accepted"] for r in decided):
@@ -136,7 +136,7 @@ def ingest(tables: SourceTables, ws: Workspace, until=None, dates=None) -> int:
     ``dates`` limits the work to the landings of those snapshot dates.
     """
     decided = pending_landings(tables.snapshot_files(), ws, LINES_LOG, until, dates)
-    apply_lines(tables, ws, decided)
+    apply_lines(tables.snapshot_rows(), ws, decided)
     return len(decided)
 
 

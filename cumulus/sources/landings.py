@@ -36,8 +36,10 @@ def _required() -> Column:
 
 
 def header_columns(header: Column) -> Column:
-    """The header line split into its column names, in file order."""
-    return F.split(header, ",")
+    """The header line split into its column names, in file order; names may be quoted as in CSV."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(r',("[^"]*(?:""[^"]*)*"|[^,]*)'), 1)
+    plain = lambda c: F.replace(F.regexp_replace(c, '^"|"$', ""), F.lit('""'), F.lit('"'))
+    return F.transform(cells, lambda c: F.when(c.startswith('"'), plain(c)).otherwise(c))
 
 
 def with_header_checks(files: DataFrame) -> DataFrame:

@@ -66,15 +66,6 @@ def take_landings(tables: SourceTables, ws: Workspace):
     return apply
 
 
-def take_polls(ws: Workspace):
-    """The micro-batch function: keep when each chat was first seen, and quarantine what is malformed."""
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        log_first_seen(ws, batch, epoch_id)
-
-    return apply
-
-
 def known_landings(ws: Workspace) -> DataFrame:
     # A batch that was repeated after a stop has its landings twice.
     return ws.read(LANDINGS, LANDING_SCHEMA).dropDuplicates(["file_id"])
@@ -161,7 +152,7 @@ def daily_runs(spark: SparkSession, source_dir: str, landing_dir: str, poll_dir:
         # Read before the files are, so that all that landed up to it is taken in.
         moment = until or dt.datetime.now()
         run(landing_stream(spark, landing_dir, files_per_batch), take_landings(tables, ws), f"{checkpoint}/landings", "run_landings")
-        run(poll_stream(spark, poll_dir, files_per_batch), take_polls(ws), f"{checkpoint}/polls", "run_polls")
+        run(poll_stream(spark, poll_dir, files_per_batch), log_first_seen(ws), f"{checkpoint}/polls", "run_polls")
         finish_runs(ws)
         plan_runs(ws, due_runs(ws, moment))
         finish_runs(ws)

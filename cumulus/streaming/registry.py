@@ -1,11 +1,13 @@
 """Streaming subscriber registration: each feed chat id is registered once.
 
-Every micro-batch of polls is unnested into updates (malformed polls and
-updates are quarantined). Per chat, the first occurrence in the batch is
-appended to a first-seen log, and chats the registry does not hold are
-appended to it in one write. A rerun batch finds its chats registered and
-appends nothing; duplicate log rows do not change the minimum kept per
-chat, so the order of first occurrence over the whole stream is exact.
+Polls are taken in by a first query, which parses each body once, quarantines
+what is malformed, and logs where each chat of a micro-batch comes first. A
+second query follows that log and the registry itself, and remembers
+every chat id in Spark's streaming state. So a micro-batch knows which of its
+chats are new without reading the registry, however large that is, and ids that
+other jobs have registered become known as they are stored. Duplicate log rows
+do not change the minimum kept per chat, so the order of first occurrence over
+the whole stream is exact.
 """
 
 from __future__ import annotations
@@ -14,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators.ranking import sequence_number
-from cumulus.operators.subscribers import first_occurrences, stored_ids
+from cumulus.operators.subscribers import first_occurrences, unregistered
 from cumulus.plans.subscribers import PROVENANCE, REGISTRY_SCHEMA, open_registry
 from cumulus.plans.workspace import REGISTRY, Workspace
 from cumulus.sources import feed
 from cumulus.sources.catalog import SourceTables
-from cumulus.streaming.runner import run
+from cumulus.streaming.runner import finish, start
 from cumulus.streaming.sources import poll_stream
 
 FIRST_SEEN_LOG = "first_seen_log"
@@ -27,36 +29,53 @@ FEED_QUARANTINE = "feed_quarantine"
 FIRST_SEEN_SCHEMA = "chat_id bigint, first_polled_at timestamp_ntz, first_poll_id bigint, first_pos int"
 
 
-def log_first_seen(ws: Workspace, batch: DataFrame, epoch_id: int, then=None) -> None:
-    """Log where each chat of the batch comes first, and quarantine its malformed parts.
+def log_first_seen(ws: Workspace):
+    """The micro-batch function: log where each chat of the polls comes first, and quarantine malformed parts."""
 
-    ``then`` (optional) is called with the first occurrences while the parsed batch is at hand.
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        # Parsed once per batch; a lost cached block is parsed again to the same rows.
+        elements = feed.classified(batch).persist()
+        try:
+            ws.append(feed.rejected(elements).withColumn("epoch", F.lit(epoch_id)), FEED_QUARANTINE)
+            ws.append(first_occurrences(feed.accepted(elements)), FIRST_SEEN_LOG)
+        finally:
+            elements.unpersist()
+
+    return apply
+
+
+def chats_by_state(ws: Workspace, files_per_batch: int = 1000) -> DataFrame:
+    """Streaming DataFrame of the chats that a micro-batch names: where each came first, and whether it is ``new``.
+
+    The state has one row for each chat id. A chat is new when the registry does not hold it and no earlier
+    micro-batch named it; all rows of a micro-batch carry the same time.
+    """
+    read = ws.spark.readStream
+    seen = read.schema(FIRST_SEEN_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(ws.path(FIRST_SEEN_LOG))
+    held = read.schema(REGISTRY_SCHEMA).parquet(ws.path(REGISTRY)).where(F.col("chat_id").isNotNull())
+    first = F.struct(*PROVENANCE)
+    named = seen.select("chat_id", first.alias("first"), F.lit(False).alias("held")).unionByName(
+        held.select("chat_id", F.lit(None).cast(seen.select(first.alias("first")).schema["first"].dataType).alias("first"), F.lit(True).alias("held")))
+    state = named.withColumn("batch", F.current_timestamp()).groupBy("chat_id").agg(
+        F.min("first").alias("first"), F.bool_or("held").alias("held"), F.min("batch").alias("since"), F.max("batch").alias("last"))
+    return state.select("chat_id", "first.*", (~F.col("held") & (F.col("since") == F.col("last"))).alias("new"))
+
+
+def append_new_chats(ws: Workspace):
+    """The micro-batch function: append new chats to the registry.
+
+    The first micro-batch after a start may have been appended before the last stop, so it alone is compared with
+    the registry.
     """
-    # Parsed once per batch; a lost cached block is parsed again to the same rows.
-    elements = feed.classified(batch).persist()
-    try:
-        ws.append(feed.rejected(elements).withColumn("epoch", F.lit(epoch_id)), FEED_QUARANTINE)
-        batch_firsts = first_occurrences(feed.accepted(elements))
-        ws.append(batch_firsts, FIRST_SEEN_LOG)
-        if then is not None:
-            then(batch_firsts)
-    finally:
-        elements.unpersist()
-
-
-def register_batch(ws: Workspace):
-    """The micro-batch function: log first occurrences and append unseen chats to the registry."""
-
-    def register(batch_firsts: DataFrame) -> None:
-        registry = ws.read(REGISTRY, REGISTRY_SCHEMA)
-        # Only the registry's rows of this batch's chats are made distinct; a small batch is broadcast to it.
-        known = registry.join(batch_firsts.select("chat_id"), "chat_id", "left_semi")
-        fresh = batch_firsts.join(stored_ids(known), "chat_id", "left_anti")
-        # The anti-join is evaluated by this single append job, before the registry changes.
-        ws.append(fresh.select("chat_id", *PROVENANCE), REGISTRY)
+    started = []
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        log_first_seen(ws, batch, epoch_id, register)
+        fresh = batch.where("new").select("chat_id", *PROVENANCE)
+        if not started:
+            # The anti-join is evaluated by this single append job, before the registry changes.
+            fresh = unregistered(fresh, ws.read(REGISTRY, REGISTRY_SCHEMA))
+        ws.append(fresh, REGISTRY)
+        started.append(epoch_id)
 
     return apply
 
@@ -85,5 +104,13 @@ def registry_stream(spark: SparkSession, source_dir: str, poll_dir: str, workspa
     """
     ws = Workspace(spark, workspace)
     open_registry(SourceTables(spark, source_dir), ws)
-    run(poll_stream(spark, poll_dir, files_per_batch), register_batch(ws), checkpoint, "registry", continuous)
+    if not ws.exists(FIRST_SEEN_LOG):
+        ws.append(spark.createDataFrame([], FIRST_SEEN_SCHEMA), FIRST_SEEN_LOG)
+    take_polls = lambda: start(poll_stream(spark, poll_dir, files_per_batch), log_first_seen(ws), f"{checkpoint}/polls", "registry_polls", not continuous)
+    take_chats = lambda: start(chats_by_state(ws), append_new_chats(ws), f"{checkpoint}/chats", "registry_chats", not continuous, "update")
+    if continuous:
+        finish(take_polls(), take_chats())
+    else:
+        finish(take_polls())
+        finish(take_chats())
     return appended_ids(ws).select("chat_id", "seq")

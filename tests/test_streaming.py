@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
+from cumulus.operators.subscribers import unregistered
 from cumulus.plans import history, ingest, subscribers
+from cumulus.plans.subscribers import REGISTRY_SCHEMA, open_registry
+from cumulus.plans.workspace import REGISTRY, Workspace
 from cumulus.streaming.delivery import delivery_stream
 from cumulus.streaming.ingest import ingest_stream
 from cumulus.streaming.registry import registry_stream
 from cumulus.streaming.reports import report_stream
+from cumulus.streaming.sources import POLL_SCHEMA
+from tests.builders import at, write_tables
 from tests.oracle_compare import canonical
 
 
@@ -70,11 +77,9 @@ def test_delivery_stream_addresses_every_report(spark, sf001, scratch, tmp_path)
 
 def test_micro_batches_rerun_give_the_same_tables(spark, sf001, scratch):
     from cumulus.plans import tables as maintained
-    from cumulus.plans.subscribers import REGISTRY_SCHEMA, open_registry
-    from cumulus.plans.workspace import REGISTRY, Workspace
     from cumulus.sources.catalog import SourceTables
     from cumulus.streaming.ingest import apply_landings
-    from cumulus.streaming.registry import register_batch
+    from cumulus.streaming.registry import append_new_chats, first_seen_chats, log_first_seen
 
     tables = SourceTables(spark, sf001)
     ws = Workspace(spark, scratch)
@@ -84,8 +89,32 @@ def test_micro_batches_rerun_give_the_same_tables(spark, sf001, scratch):
     apply_landings(tables, ws)(batch, 0)
     assert canonical(maintained.typed_table(ws).collect()) == once
     open_registry(tables, ws)
-    polls = tables.feed_polls()
-    register_batch(ws)(polls, 0)
+    log_first_seen(ws)(tables.feed_polls(), 0)
+    chats = first_seen_chats(ws)
+    once = canonical(chats.collect())
+    log_first_seen(ws)(tables.feed_polls(), 0)
+    assert canonical(first_seen_chats(ws).collect()) == once
+    # A stop after the append brings the same micro-batch again.
+    append_new_chats(ws)(chats.withColumn("new", F.lit(True)), 0)
     registered = sorted(r.chat_id for r in ws.read(REGISTRY, REGISTRY_SCHEMA).collect())
-    register_batch(ws)(polls, 0)
+    append_new_chats(ws)(chats.withColumn("new", F.lit(True)), 0)
     assert sorted(r.chat_id for r in ws.read(REGISTRY, REGISTRY_SCHEMA).collect()) == registered
+
+
+def test_known_chats_are_kept_in_state(spark, tmp_path, scratch, monkeypatch):
+    # Made-up polls: chat 1 is stored, 2 and 3 come in the first run, 4 in the second one, 5 is registered by another job.
+    poll = lambda i, *chats: (i, at(f"2031-03-0{i}"), json.dumps({"result": [{"update_id": i, "message": {"chat": {"id": c}}} for c in chats]}))
+    folder = write_tables(spark, str(tmp_path), subscribers=[1, 1])
+    ws = Workspace(spark, f"{scratch}/ws")
+    arrive = lambda *polls: spark.createDataFrame(polls, POLL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/polls")
+    serve = lambda: registry_stream(spark, folder, f"{scratch}/polls", ws.root, f"{scratch}/cp")
+    arrive(poll(1, 3, 1, 2), poll(2, 2, 3))
+    assert sorted(serve().collect()) == [(2, 1), (3, 0)]
+    ws.append(spark.createDataFrame([(5, None, None, None)], REGISTRY_SCHEMA), REGISTRY)
+    arrive(poll(3, 3, 5, 1))
+    arrive(poll(4, 4, 2))
+    reads = []
+    monkeypatch.setattr("cumulus.streaming.registry.unregistered", lambda fresh, registry: reads.append(1) or unregistered(fresh, registry))
+    assert sorted(serve().collect()) == [(2, 1), (3, 0), (4, 2)]
+    assert len(reads) == 1
+    assert sorted(r.chat_id for r in ws.read(REGISTRY, REGISTRY_SCHEMA).collect()) == [1, 1, 2, 3, 4, 5]
