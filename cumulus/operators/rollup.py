@@ -13,9 +13,19 @@ COUNTRY_KEY = ("country",)
 PROVINCE_KEY = ("country", "province")
 
 
-def percent_ratio(numerator: Column, denominator: Column, scale: float = 100.0) -> Column:
-    """``numerator / denominator * scale`` (division first); null when the denominator is 0."""
-    return F.try_divide(numerator, denominator) * F.lit(scale)
+def percent_ratio(numerator: Column, denominator: Column, scale: float = 100.0, on_zero: str = "null") -> Column:
+    """``numerator / denominator * scale`` (division first).
+
+    When the denominator is 0 the ratio is null, or with ``on_zero="ieee"`` what floating point numbers give:
+    infinity with the sign of the numerator, or NaN for 0 / 0.
+    """
+    ratio = F.try_divide(numerator, denominator)
+    if on_zero == "ieee":
+        limit = F.when(numerator == 0, F.lit(float("nan"))).when(numerator > 0, F.lit(float("inf"))).when(numerator < 0, F.lit(float("-inf")))
+        ratio = F.when(denominator == 0, limit).otherwise(ratio)
+    elif on_zero != "null":
+        raise ValueError(f"on_zero must be 'null' or 'ieee', not {on_zero!r}")
+    return ratio * F.lit(scale)
 
 
 def keyed_rollup(
@@ -38,9 +48,9 @@ def keyed_rollup(
     return keyed.groupBy(date_col, *keys).agg(*sums)
 
 
-def with_fatality_ratio(rollup: DataFrame, name: str = "ratio") -> DataFrame:
-    """Add deaths per 100 confirmed cases, computed on the sums."""
-    return rollup.withColumn(name, percent_ratio(F.col("deaths"), F.col("confirmed")))
+def with_fatality_ratio(rollup: DataFrame, name: str = "ratio", on_zero: str = "null") -> DataFrame:
+    """Add deaths per 100 confirmed cases, computed on the sums; see :func:`percent_ratio` for ``on_zero``."""
+    return rollup.withColumn(name, percent_ratio(F.col("deaths"), F.col("confirmed"), on_zero=on_zero))
 
 
 def country_rollup(typed: DataFrame, keys: Sequence[str] = COUNTRY_KEY) -> DataFrame:

@@ -55,9 +55,9 @@ def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.rejects(SourceTables(spark, source_dir).feed_polls())
 
 
-def first_seen_chat_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct feed chat ids, numbered in the order each was first seen."""
-    first = first_seen(feed.updates(SourceTables(spark, source_dir).feed_polls()))
+def first_seen_chat_ids(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Distinct feed chat ids, numbered in the order each was first seen; ``strict`` fails on malformed feed data."""
+    first = first_seen(feed.updates(SourceTables(spark, source_dir).feed_polls(), strict))
     return first.select("chat_id", "seq", "first_poll_id", "first_pos")
 
 

@@ -56,9 +56,16 @@ def rejected(elements: DataFrame) -> DataFrame:
     return elements.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def updates(polls: DataFrame) -> DataFrame:
-    """Accepted updates: ``poll_id, polled_at, pos, update_id, chat_id``."""
-    return accepted(classified(polls))
+def updates(polls: DataFrame, strict: bool = False) -> DataFrame:
+    """Accepted updates: ``poll_id, polled_at, pos, update_id, chat_id``.
+
+    With ``strict``, a malformed poll or update fails the job instead of being left out.
+    """
+    elements = classified(polls)
+    if strict:
+        where = F.concat(F.lit("feed poll "), F.col("poll_id").cast("string"), F.lit(" is malformed: "), F.col("reason"))
+        elements = elements.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(where)))
+    return accepted(elements)
 
 
 def seen_update_ids(polls: DataFrame) -> DataFrame:

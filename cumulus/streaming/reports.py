@@ -65,8 +65,7 @@ def refresh_reports(ws: Workspace, dates: list[dt.date], k: int = DEFAULT_K, tit
                                                                "report_date"), PROGRESS_TABLE, "report_date")
     frames = []
     if valid:
-        progress = progress_table(ws).where(F.col("report_date").isin(valid))
-        ranked = top_k_per(progress, ["report_date"], mover_order(), k).select(
+        ranked = top_k_per(fresh, ["report_date"], mover_order(), k).select(
             "report_date", "position", "country", F.col("confirmed_add").alias("growth")
         )
         report_days = date_table(spark, valid)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
 from pyspark.sql import functions as F
 
 from cumulus.functions.cells import NULL_TOKENS, clean_text, is_bad_count, is_missing, parse_count
+from cumulus.operators.rollup import percent_ratio
 
 
 def _expected(cell):
@@ -45,3 +47,11 @@ def test_text_cells_keep_their_exact_text(spark):
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [r.t for r in df.select(clean_text(F.col("c")).alias("t")).collect()]
     assert got == [None, None, None, "na", " NA", "Dravenia ", "Ḱalden", None, "Null", None]
+
+
+def test_ratios_with_a_zero_denominator(spark):
+    rows = spark.createDataFrame([(5, 0), (-5, 0), (0, 0), (1, 4), (None, 0)], "n long, d long")
+    values = lambda **how: [r[0] for r in rows.select(percent_ratio(F.col("n"), F.col("d"), **how)).collect()]
+    assert values() == [None, None, None, 25.0, None]
+    got = values(on_zero="ieee")
+    assert got[:2] == [math.inf, -math.inf] and math.isnan(got[2]) and got[3:] == [25.0, None]

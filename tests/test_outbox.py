@@ -11,6 +11,7 @@ from cumulus.functions.text import form_encode
 from cumulus.plans import delivery, reports, subscribers
 from cumulus.plans.subscribers import REGISTRY_SCHEMA
 from cumulus.plans.workspace import REGISTRY, Workspace
+from tests.builders import FULL_HEADER, at, snapshot_row, write_tables
 from tests.oracle_compare import canonical
 
 D = dt.date(2031, 5, 30)
@@ -111,3 +112,15 @@ def test_delivery_audit_counts_the_history_outbox(spark, sf001, scratch):
     got = {r.report_date: (r.deliveries, r.distinct_chats, r.extra_copies)
            for r in delivery.delivery_audit(spark, sf001).collect()}
     assert got == expected
+
+
+def test_stored_outbox_holds_the_returned_rows_only(spark, tmp_path, scratch):
+    # Made-up landings; at the rerun nobody is registered any more.
+    files = [(i, f"03-0{i}-2021.csv", at(f"2021-03-0{i + 1}"), FULL_HEADER) for i in (1, 2)]
+    rows = [snapshot_row(i, "Avalon", str(i)) for i in (1, 2)]
+    for subscribers_now in ([4, 4], []):
+        folder = write_tables(spark, str(tmp_path), files, rows, subscribers=subscribers_now)
+        returned = delivery.report_outbox_write(spark, folder, workspace=scratch)
+        assert sorted(r.chat_id for r in returned.collect()) == subscribers_now
+        stored = spark.read.schema(delivery.OUTBOX_SCHEMA).parquet(f"{scratch}/outbox")
+        assert sorted(r.chat_id for r in stored.collect()) == subscribers_now

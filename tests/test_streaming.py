@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from urllib.parse import urlencode
 
 from pyspark.sql import functions as F
 
@@ -71,8 +72,12 @@ def test_delivery_stream_addresses_every_report(spark, sf001, scratch, tmp_path)
     stored = spark.read.parquet(f"{sf001}/subscribers.parquet").count()
     counts = {r.report_date: r.n for r in outbox.groupBy("report_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     backfill = history.report_backfill(spark, sf001, str(tmp_path))
-    assert set(counts) == {r.report_date for r in backfill.collect()}
+    texts = {r.report_date: r.text for r in backfill.collect()}
+    assert set(counts) == set(texts)
     assert set(counts.values()) == {stored}
+    for row in outbox.collect():
+        assert row.text == texts[row.report_date]
+        assert row.query_string == urlencode({"chat_id": row.chat_id, "text": row.text})
 
 
 def test_micro_batches_rerun_give_the_same_tables(spark, sf001, scratch):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cumulus.plans import subscribers as subs
 from cumulus.plans.workspace import REGISTRY, Workspace
 from cumulus.plans.subscribers import REGISTRY_SCHEMA
+from cumulus.sources import feed
+from cumulus.sources.catalog import SourceTables
 from tests.builders import at, write_tables
 
 
@@ -156,3 +158,20 @@ def test_chat_id_rule_against_python_json(spark, tmp_path):
         if -(2**63) <= int(value) < 2**63:
             expected[pos] = int(value)
     assert got == expected
+
+
+def test_strict_reading_fails_on_malformed_feed_data(spark, tmp_path):
+    # Made-up feed responses; the second one has a chat id that is no number.
+    good = poll(1, at("2021-03-01"), [5])
+    bad = (2, at("2021-03-02"), '{"result":[{"update_id":1,"message":{"chat":{"id":"x"}}}]}')
+    fine = write_tables(spark, str(tmp_path / "fine"), polls=[good])
+    assert [r.chat_id for r in subs.first_seen_chat_ids(spark, fine, strict=True).collect()] == [5]
+    broken = write_tables(spark, str(tmp_path / "broken"), polls=[good, bad])
+    assert subs.first_seen_chat_ids(spark, broken).count() == 1
+    with pytest.raises(Exception, match="feed poll 2 is malformed: bad_chat_id"):
+        subs.first_seen_chat_ids(spark, broken, strict=True).collect()
+
+
+def test_each_body_is_parsed_once(spark, golden, capsys):
+    SourceTables(spark, golden).feed_polls().transform(feed.rejects).explain()
+    assert capsys.readouterr().out.count("Scan parquet") == 1
