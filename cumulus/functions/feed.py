@@ -17,6 +17,9 @@ NO_RESULT = "no_result"
 NO_MESSAGE = "no_message"
 BAD_CHAT_ID = "bad_chat_id"
 
+# Unix seconds of the years 1 to 9999.
+DATED_SECONDS = (-62135596800, 253402300799)
+
 _INT64_MIN = -(2**63)
 _INT64_MAX = 2**63 - 1
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")

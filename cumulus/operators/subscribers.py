@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators.ranking import sequence_number
@@ -111,6 +111,30 @@ def lost_chats(events: DataFrame) -> DataFrame:
     return latest.where(F.col("last.status").isin(*LOST_STATUSES)).select("chat_id", "last.status", "last.update_id", "last.since")
 
 
+def audience_by_day(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """How many chats can be reached at the end of each day, and how many joined, were lost or wrote on it.
+
+    ``events`` has ``chat_id, date, update_id, status, is_message``, ``stored`` the distinct ids registered from the
+    outset. Other chats register with their first message. A chat's latest event so far, by ``update_id``, tells whether
+    it has removed the bot. A chat's events are first reduced to one row a day, so no window partition is longer than
+    the calendar, and only days on which a chat's state changes are counted.
+    """
+    lost = F.coalesce(F.col("status").isin(*LOST_STATUSES), F.lit(False))
+    daily = events.groupBy("chat_id", "date").agg(F.max(F.struct("update_id", lost.alias("lost"))).alias("_last"), F.bool_or("is_message").alias("active"))
+    so_far = Window.partitionBy("chat_id").orderBy("date")
+    known = daily.join(stored.withColumn("_stored", F.lit(True)), "chat_id", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+    registered = F.col("_stored") | F.max("active").over(so_far)
+    now = known.withColumn("_now", registered & ~F.max("_last").over(so_far)["lost"])
+    moves = now.withColumn("_before", F.lag("_now").over(so_far)).withColumn("_before", F.coalesce("_before", "_stored"))
+    counted = moves.groupBy("date").agg(*[F.count_if(c).alias(n) for n, c in (
+        ("joined", F.expr("_now and not _before")), ("lost", F.expr("_before and not _now")), ("active", F.col("active")))])
+    days = counted.agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date")).join(counted, "date", "left")
+    # One row for each day of the calendar from here on.
+    filled = days.select("date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("joined", "lost", "active")])
+    change = F.sum(F.col("joined") - F.col("lost")).over(Window.orderBy("date"))
+    return filled.select("date", (change + stored.count()).alias("reachable"), "joined", "lost", "active")
+
+
 def duplicates(registry: DataFrame) -> DataFrame:
     """Ids stored in more than one registry row, with their number of copies."""
     return (

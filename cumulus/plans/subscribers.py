@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators.subscribers import (
-    duplicates, first_occurrences, first_seen, lost_chats, recipients, recipients_by_column, unregistered, unseen,
+    audience_by_day, duplicates, first_occurrences, first_seen, lost_chats, recipients, recipients_by_column, stored_ids,
+    unregistered, unseen,
 )
 from cumulus.operators.gaps import missing_runs
 from cumulus.plans.workspace import FEED_REJECTS, REGISTRY, REGISTRY_STAGING, Workspace
@@ -149,6 +150,15 @@ def unreachable_recipients(spark: SparkSession, source_dir: str) -> DataFrame:
     return lost_chats(feed.chat_events(polls)).join(sent, "chat_id")
 
 
+def audience_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day by day, the chats that can be reached at its end, and those that joined, were lost or wrote on it.
+
+    Stored ids count once however often they are stored, and rows without an id do not count.
+    """
+    tables = SourceTables(spark, source_dir)
+    return audience_by_day(feed.dated_chat_events(tables.feed_polls()), stored_ids(tables.subscribers()))
+
+
 def missed_feed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of update ids that no poll returned, whose chats may never have been registered.
 

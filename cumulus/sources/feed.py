@@ -96,6 +96,24 @@ def chat_events(polls: DataFrame) -> DataFrame:
     ).where(F.col("chat_id").isNotNull() & F.col("update_id").isNotNull())
 
 
+def dated_chat_events(polls: DataFrame) -> DataFrame:
+    """What every element of a valid poll says about its chat on which day: ``chat_id, date, update_id, status, is_message``.
+
+    ``date`` is the day in UTC. Elements without a chat, an update id or a time are left out.
+    """
+    valid = parsed_polls(polls).where(F.col("_poll_reason").isNull())
+    elements = valid.select(F.explode(fx.result_array(F.col("_doc"))).alias("_update"))
+    number = lambda path: fx.integral_number(F.col("_update"), f"$.{path}")
+    kinds = ("message", "edited_message", "my_chat_member")
+    about = [F.when(number(f"{k}.chat.id").isNotNull(), F.struct(number(f"{k}.chat.id").alias("chat_id"), number(f"{k}.date").alias("at"), F.lit(k).alias("kind"))) for k in kinds]
+    status = F.try_variant_get(F.col("_update"), "$.my_chat_member.new_chat_member.status", "string")
+    named = elements.select(F.coalesce(*about).alias("_about"), number("update_id").alias("update_id"), status.alias("status"))
+    return named.where(F.col("update_id").isNotNull() & F.col("_about.at").between(*fx.DATED_SECONDS)).select(
+        "_about.chat_id", F.date_from_unix_date(F.floor(F.col("_about.at") / 86400).cast("int")).alias("date"), "update_id",
+        F.when(F.col("_about.kind") == kinds[2], F.col("status")).alias("status"), (F.col("_about.kind") == kinds[0]).alias("is_message"),
+    )
+
+
 def rejects(polls: DataFrame) -> DataFrame:
     """Rejected polls (``pos`` null) and rejected updates, with the reason."""
     return rejected(classified(polls))
