@@ -1,10 +1,10 @@
 """Passages that repeat across documents, removed everywhere but where they come first.
 
-A passage shows as a run of a few words that occurs elsewhere. Of every few
-neighbouring runs the one with the smallest hash is picked, so that a passage
-has the same runs picked wherever it stands, whatever its lines and sentences
-are like. The picked runs meet in one aggregation, and all words in a later
-occurrence of one go.
+Texts are cut into sentences, which end with their sign or their line. Where no
+sentence ends for a few words, the word with the smallest hash begins a new part,
+so that a passage has the same parts wherever it stands. Every run of several
+consecutive parts is hashed, runs meet in one aggregation, and the parts in a
+later occurrence of a repeated run go.
 """
 
 from __future__ import annotations
@@ -24,55 +24,66 @@ from cumulus.llm.text_arrays import FACTOR, Words, mixed, slices, split_words
 
 #: Runs of fewer words are too common to be one passage.
 MIN_WORDS = 12
-#: Of so many neighbouring runs, one at least is picked. Passages of ``MIN_WORDS + NEIGHBOURS - 1`` words are surely found.
+#: Parts have fewer words. Passages of ``MIN_WORDS + 2 * NEIGHBOURS`` words are surely found.
 NEIGHBOURS = 9
 
 _line_end = np.isin(np.arange(256), list(b"\n"))
+_sentence_end = np.isin(np.arange(256), list(b".!?"))
 
 
 def lowest(values: np.ndarray) -> np.ndarray:
-    """Which values are the smallest of some ``NEIGHBOURS`` in a row; beyond both ends all are larger."""
-    beyond = np.full(NEIGHBOURS - 1, np.iinfo(np.uint64).max)
-    padded, n = np.concatenate([beyond, values, beyond]), len(values)
-    least = padded[: n + NEIGHBOURS - 1].copy()
-    for j in range(1, NEIGHBOURS):
+    """Which values are the smallest of some ``NEIGHBOURS - 1`` in a row; beyond both ends all are 0."""
+    size = NEIGHBOURS - 1
+    beyond, n = np.zeros(size - 1, np.uint64), len(values)
+    padded = np.concatenate([beyond, values, beyond])
+    least = padded[: n + size - 1].copy()
+    for j in range(1, size):
         np.minimum(least, padded[j : j + len(least)], out=least)
     most = least[:n].copy()
-    for j in range(1, NEIGHBOURS):
+    for j in range(1, size):
         np.maximum(most, least[j : j + n], out=most)
     return values == most
 
 
-def spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of the picked runs, and of those that begin or end with a line or text."""
-    n = len(words.hash) - MIN_WORDS + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    run = np.zeros(n, np.uint64)
-    for j in range(MIN_WORDS):
-        run = run * FACTOR + words.hash[j : n + j]
-    run, owner = mixed(run), words.owner
-    whole = owner[:n] == owner[MIN_WORDS - 1 :]
+def part_starts(words: Words) -> np.ndarray:
+    """The words that begin a part. Sentences come first; only where none begins for a few words do hashes decide."""
+    opens = np.ones(len(words.hash), bool)
     breaks = np.concatenate([[0], np.cumsum(_line_end[words.data])])
-    opens = np.ones(len(words.hash) + 1, bool)
-    opens[1:-1] = breaks[words.start[1:]] > breaks[words.end[:-1]]
-    picked = lowest(np.where(whole, run, np.iinfo(np.uint64).max)) | opens[:n] | opens[MIN_WORDS:]
-    at = np.flatnonzero(whole & picked)
-    return run[at].view(np.int64), at
+    opens[1:] = (breaks[words.start[1:]] > breaks[words.end[:-1]]) | _sentence_end[words.data[words.end[:-1] - 1]]
+    opens[words.first[:-1][words.counts > 0]] = True
+    return np.flatnonzero(lowest(np.where(opens, np.uint64(0), mixed(words.hash) | np.uint64(1))))
+
+
+def spans(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and size of the runs of parts: from each part on, and back from each, until they have enough words."""
+    starts, n = part_starts(words), len(words.hash)
+    edges = np.append(starts, n)
+    ahead = np.searchsorted(edges, starts + MIN_WORDS)
+    back = np.searchsorted(edges, edges[1:] - MIN_WORDS, side="right") - 1
+    forward = np.stack([starts[ahead < len(edges)], edges[ahead[ahead < len(edges)]]])
+    backward = np.stack([edges[back[back >= 0]], edges[1:][back >= 0]])
+    first, last = np.unique(np.concatenate([forward, backward], axis=1), axis=1)
+    inside = words.owner[first] == words.owner[last - 1] if len(first) else np.zeros(0, bool)
+    first, size = first[inside], (last - first)[inside]
+    run = size.astype(np.uint64)
+    for j in range(int(size.max(initial=0))):
+        more = j < size
+        run[more] = run[more] * FACTOR + words.hash[first[more] + j]
+    return mixed(run).view(np.int64), first, size
 
 
 def _spans(bits: np.ndarray | None):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"))
-            found, at = spans(words)
+            found, at, size = spans(words)
             if bits is not None:
                 kept = may_hold(bits, found)
-                found, at = found[kept], at[kept]
+                found, at, size = found[kept], at[kept], size[kept]
             text = np.searchsorted(words.first, at, side="right") - 1
             place = at - words.first[text]
             rows = batch.select(["doc_id", "digest"]).take(pa.array(text))
-            yield pa.record_batch({"span": pa.array(found), "doc_id": rows.column("doc_id"), "digest": rows.column("digest"), "place": pa.array(place, pa.int32())})
+            yield pa.record_batch({"span": pa.array(found), "doc_id": rows.column("doc_id"), "digest": rows.column("digest"), "place": pa.array(place, pa.int32()), "size": pa.array(size, pa.int32())})
 
     return run
 
@@ -83,10 +94,11 @@ def _remove(places: str, names: tuple[str, str]):
             texts, lists = batch.column("text"), batch.column(places)
             words = split_words(texts, lower=False)
             owner = np.repeat(np.arange(len(texts)), lists.value_lengths().fill_null(0).to_numpy())
-            at = words.first[owner] + lists.flatten().to_numpy()
+            place, size = (lists.flatten().field(c).to_numpy() for c in ("place", "size"))
+            at = words.first[owner] + place
             edge = np.zeros(len(words.hash) + 1, np.int64)
             np.add.at(edge, at, 1)
-            np.add.at(edge, at + MIN_WORDS, -1)
+            np.add.at(edge, at + size, -1)
             gone = np.cumsum(edge[:-1]) > 0
             # A word reaches to the next one, white space included.
             ends = np.append(words.start[1:], len(words.data))[: len(gone)]
@@ -109,14 +121,14 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """Documents with ``clean_text``, which lacks repeated passages, and ``n_removed_words``.
 
     ``docs`` needs an integer ``doc_id`` and ``text``. The first of several occurrences, by id, then by the
-    text's hash, then by place, stays. Of a later one up to ``NEIGHBOURS - 1`` words can stay at either end,
-    where it does not begin or end with a line. Rows with equal ids and texts are one document and get the same
+    text's hash, then by place, stays. Of a later one, only whole parts go: fewer than ``NEIGHBOURS`` words can stay at
+    either end, where it does not begin or end with a sentence. Rows with equal ids and texts are one document and get the same
     result. Null and empty texts stay as they are, and null ids come first. All columns of ``docs`` stay;
     those called as the new ones are replaced.
     """
     docs = docs.drop("clean_text", "n_removed_words")
     keys = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
-    kind = T.StructType([T.StructField("span", T.LongType()), keys.schema["doc_id"], T.StructField("digest", T.LongType()), T.StructField("place", T.IntegerType())])
+    kind = T.StructType([T.StructField("span", T.LongType()), keys.schema["doc_id"], T.StructField("digest", T.LongType()), T.StructField("place", T.IntegerType()), T.StructField("size", T.IntegerType())])
     where = F.struct("doc_id", "digest", "place")
     repeated = stored(
         keys.mapInArrow(_spans(None), kind).groupBy("span").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first != last").select("span", "first")
@@ -126,7 +138,7 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
         .join(repeated, "span")
         .where(where != F.col("first"))
         .groupBy("doc_id", "digest")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_set(F.struct("place", "size")).alias("places"))
     )
     digest, places = free_name(docs, "digest"), free_name(docs, "places")
     covered = covered.select(F.col("doc_id").alias("covered_id"), F.col("digest").alias("covered_digest"), F.col("places").alias(places))

@@ -8,11 +8,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cumulus.llm import attention_model, byte_bpe, language_model, line_rules, quality, queries, repeated_spans, secret_scan, set_join, suffix_matches, toxicity
 from cumulus.llm.components import components
 from cumulus.llm.quote_threads import threads
+from cumulus.llm.text_arrays import mixed, split_words
 
 DOCS = "doc_id long, text string, source string, n int, word string"
 
@@ -108,6 +110,40 @@ def test_whole_copies_and_whole_lines_go_to_the_last_word(spark):
     assert [r["clean_text"] for r in rows] == [texts[0], "", f"{made('b', 20)}\n{made('c', 20)}", ""]
 
 
+def test_removed_sentences_equal_a_plain_search(spark):
+    random.seed(12)
+    size, least = repeated_spans.NEIGHBOURS - 1, repeated_spans.MIN_WORDS
+    made = lambda n: "".join("".join(random.choice("abcdefgh") for _ in range(4)) + random.choice([" ", " ", " ", " ", ". ", "! ", "\n"]) for _ in range(n))
+    passages = [made(random.choice([9, 14, 30, 60])) for _ in range(12)]
+    texts = [made(random.randrange(40)) + "".join(random.choice(passages) + made(random.randrange(25)) for _ in range(random.randrange(4))) for _ in range(60)]
+    texts += [None, "", texts[3], texts[3]]
+
+    seen, cut, parts = {}, {}, {}
+    for i, text in enumerate(texts):
+        tokens = re.findall(r"\S+\s*", text or "")
+        hashes = mixed(split_words(pa.array([text], pa.string())).hash).tolist()
+        score = [0 if k == 0 or "\n" in tokens[k - 1] or tokens[k - 1].strip()[-1] in ".!?" else hashes[k] | 1 for k in range(len(tokens))]
+        windows = [range(k, k + size) for k in range(len(tokens) - size + 1)]
+        edges = sorted({k for k, x in enumerate(score) if x == 0} | {min(w, key=score.__getitem__) for w in windows}) + [len(tokens)]
+        runs = set()
+        for k in edges[:-1]:
+            runs |= {(k, next((e for e in edges if e >= k + least), None))}
+        for e in edges[1:]:
+            runs |= {(next((k for k in reversed(edges) if k <= e - least), None), e)}
+        parts[i], cut[i] = tokens, set()
+        for k, e in sorted(r for r in runs if None not in r):
+            words = tuple(t.split()[0] for t in tokens[k:e])
+            seen.setdefault(words, []).append((i, k, e))
+    for found in seen.values():
+        for i, k, e in sorted(found)[1:]:
+            cut[i] |= set(range(k, e))
+    for r in repeated_spans.without_repeated_spans(documents(spark, texts)).collect():
+        own = parts[r["doc_id"]]
+        lost = cut[r["doc_id"]]
+        assert r["n_removed_words"] == len(lost)
+        assert r["clean_text"] == (texts[r["doc_id"]] if not lost else "".join(t for k, t in enumerate(own) if k not in lost))
+
+
 def test_boilerplate_lines_go_and_depleted_documents_fail(spark):
     own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
     menu = " ".join(f"menu{j}" for j in range(200))
