@@ -60,9 +60,10 @@ def spans(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.append(starts, n)
     ahead = np.searchsorted(edges, starts + MIN_WORDS)
     back = np.searchsorted(edges, edges[1:] - MIN_WORDS, side="right") - 1
-    forward = np.stack([starts[ahead < len(edges)], edges[ahead[ahead < len(edges)]]])
-    backward = np.stack([edges[back[back >= 0]], edges[1:][back >= 0]])
-    first, last = np.unique(np.concatenate([forward, backward], axis=1), axis=1)
+    onward = np.flatnonzero(ahead < len(edges))
+    # Most runs back are also runs on from their first part.
+    other = np.flatnonzero((back >= 0) & (ahead[np.maximum(back, 0)] != np.arange(1, len(edges))))
+    first, last = np.concatenate([starts[onward], starts[back[other]]]), np.concatenate([edges[ahead[onward]], edges[other + 1]])
     inside = words.owner[first] == words.owner[last - 1] if len(first) else np.zeros(0, bool)
     first, size = first[inside], (last - first)[inside]
     run = size.astype(np.uint64)
