@@ -153,37 +153,57 @@ def text_scores(w: dict[str, np.ndarray], vocabulary: Vocabulary, ids: np.ndarra
     return np.bincount(text, out, minlength=len(bounds) - 1)
 
 
-def gradients(w: dict[str, np.ndarray], vocabulary: Vocabulary, inputs: np.ndarray, before: np.ndarray, targets: np.ndarray, first: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss of some blocks (``before``: the block before each), and its gradient."""
-    rows, earlier = vocabulary.row_of[inputs], vocabulary.row_of[before]
-    pair = np.concatenate([earlier, rows], axis=1)
-    e2 = w["embed"][pair]
-    e, root = e2[:, BLOCK:], np.float32(WIDTH**0.5)
-    q, k, v = e @ w["query"], e2 @ w["key"], e2 @ w["value"]
-    a = q @ k.transpose(0, 2, 1) / root + np.where(HIDDEN, UNSEEN, w["near"][DISTANCE])
+def gradients(w: dict[str, np.ndarray], vocabulary: Vocabulary, inputs: np.ndarray, targets: np.ndarray, first: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+    """Mean loss of all blocks but the first, which only lends its keys and values to the next one, and its gradient.
+
+    Every block's keys and values are computed once, for itself and for the block after it.
+    """
+    rows, count = vocabulary.row_of[inputs], len(inputs) - 1
+    flat = lambda x: x.reshape(-1, x.shape[-1])
+    cut = lambda x: x.reshape(-1, BLOCK, x.shape[-1])
+    with_earlier = lambda x: np.concatenate([x[:-1], x[1:]], axis=1)
+    e2, root = w["embed"].take(rows.ravel(), 0), np.float32(WIDTH**0.5)
+    e, out = e2[BLOCK:], w["out"]
+    q, k, v = cut(e @ w["query"]), with_earlier(cut(e2 @ w["key"])), with_earlier(cut(e2 @ w["value"]))
+    a = q @ k.transpose(0, 2, 1)
+    a /= root
+    a += np.where(HIDDEN, UNSEEN, w["near"][DISTANCE])
     a[first, :, :BLOCK] = UNSEEN
     a = softmax(a)
-    h = e + a @ v
-    p = softmax(h @ w["out"] + w["bias"])
-    real = targets >= 0
-    n = max(1, int(real.sum()))
-    at = (*np.nonzero(real), vocabulary.class_of[targets[real]])
+    h = e + flat(a @ v)
+    p = softmax(h @ out + w["bias"])
+    wanted = targets.ravel()
+    real = np.flatnonzero(wanted >= 0)
+    n = max(1, len(real))
+    at = real, vocabulary.class_of[wanted[real]]
     loss = -float(np.log(np.maximum(p[at], 1e-12)).mean())
     p[at] -= 1
-    p[~real] = 0
-    p /= n
-    flat = lambda x: x.reshape(-1, x.shape[-1])
-    g = {"out": flat(h).T @ flat(p), "bias": flat(p).sum(0)}
-    dh = p @ w["out"].T
-    dv, da = a.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
-    da = a * (da - (da * a).sum(-1, keepdims=True))
+    p[wanted < 0] = 0
+    p /= np.float32(n)
+    g = {"out": h.T @ p, "bias": p.sum(0)}
+    dh = p @ out.T
+    dv, da = a.transpose(0, 2, 1) @ cut(dh), cut(dh) @ v.transpose(0, 2, 1)
+    da -= (da * a).sum(-1, keepdims=True)
+    da *= a
     g["near"] = np.bincount(DISTANCE.ravel(), da.sum(0).ravel(), minlength=2 * BLOCK).astype(np.float32)
-    dq, dk = da @ k / root, da.transpose(0, 2, 1) @ q / root
-    g |= {"query": flat(e).T @ flat(dq), "key": flat(e2).T @ flat(dk), "value": flat(e2).T @ flat(dv)}
+    da /= root
+    dq = flat(da @ k)
+
+    def of_blocks(d: np.ndarray) -> np.ndarray:
+        """What a block's keys or values get from its own positions and from those of the next block."""
+        total = np.zeros((count + 1, BLOCK, WIDTH), np.float32)
+        total[1:] = d[:, BLOCK:]
+        total[:-1] += d[:, :BLOCK]
+        return flat(total)
+
+    dk, dv = of_blocks(da.transpose(0, 2, 1) @ q), of_blocks(dv)
+    g |= {"query": e.T @ dq, "key": e2.T @ dk, "value": e2.T @ dv}
     de = dk @ w["key"].T + dv @ w["value"].T
-    de[:, BLOCK:] += dh + dq @ w["query"].T
-    width = len(w["embed"])
-    g["embed"] = np.stack([np.bincount(pair.ravel(), de[..., j].ravel(), minlength=width) for j in range(WIDTH)], 1).astype(np.float32)
+    de[BLOCK:] += dh + dq @ w["query"].T
+    order = np.argsort(rows.ravel(), kind="stable")
+    found, start = np.unique(rows.ravel()[order], return_index=True)
+    g["embed"] = np.zeros_like(w["embed"])
+    g["embed"][found] = np.add.reduceat(de[order], start, axis=0)
     return loss, g
 
 
@@ -192,21 +212,23 @@ def train(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts, rate: float =
     w = {k: v.copy() for k, v in w.items()}
     m, s = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     steps, total, rest = 0, 0.0, None
+
     def step(part):
         nonlocal steps, total
-        loss, g = gradients(w, vocabulary, *part)
+        inputs, targets, first = part
+        loss, g = gradients(w, vocabulary, inputs, targets[1:], first[1:])
         steps, total = steps + 1, total + loss
         for k, x in g.items():
             m[k] += 0.1 * (x - m[k])
             s[k] += 0.01 * (x * x - s[k])
             w[k] -= np.float32(rate) * (m[k] / (1 - 0.9**steps)) / (np.sqrt(s[k] / (1 - 0.99**steps)) + 1e-6)
     for ids, bounds in texts:
-        inputs, targets, first, _ = blocks(ids, bounds, len(vocabulary.class_of) - 1)
-        part = [inputs, np.roll(inputs, 1, 0), targets, first]
-        rest = part if rest is None else [np.concatenate(x) for x in zip(rest, part, strict=True)]
-        while len(rest[0]) >= batch:
-            step([x[:batch] for x in rest])
+        part = blocks(ids, bounds, len(vocabulary.class_of) - 1)[:3]
+        # The first block of each step has been learned from and goes before the next ones.
+        rest = [np.concatenate([x[:1], x]) for x in part] if rest is None else [np.concatenate(x) for x in zip(rest, part, strict=True)]
+        while len(rest[0]) > batch:
+            step([x[: batch + 1] for x in rest])
             rest = [x[batch:] for x in rest]
-    if rest is not None and len(rest[0]):
+    if rest is not None and len(rest[0]) > 1:
         step(rest)
     return w, total / max(1, steps), steps

@@ -86,7 +86,8 @@ def test_attention_gradients_equal_differences():
     vocabulary = model.Vocabulary.of(np.bincount(ids, minlength=n_ids + 1).astype(float))
     inputs, targets, first, _ = model.blocks(ids, np.array([0, 0, 70, 200]), n_ids)
     weights = {k: w.astype(float) for k, w in model.new_weights().items()}
-    loss = lambda: model.gradients(weights, vocabulary, inputs, inputs[np.arange(len(inputs)) - 1], targets, first)
+    inputs = np.concatenate([inputs[:1], inputs])
+    loss = lambda: model.gradients(weights, vocabulary, inputs, targets, first)
     for name, gradient in loss()[1].items():
         at = np.unravel_index(np.argmax(abs(gradient)), gradient.shape)
         before, ends = weights[name][at], []
