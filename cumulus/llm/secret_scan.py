@@ -16,10 +16,11 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.columns import free_name
+from cumulus.llm.columns import free_name, with_free_names
 
 #: Alternatives that a trigram query may have.
 MOST_ALTERNATIVES = 64
+MATCHES_AT_ONCE = 256
 ANY = frozenset([frozenset()])
 
 
@@ -115,7 +116,13 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
         kept = F.when(F.length(part.value) >= rule.least, F.concat(done.spans, F.array(span))).otherwise(done.spans)
         return F.struct(end.alias("at"), kept.alias("spans"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done.spans)
+    def add_block(done: Column, first: Column) -> Column:
+        block = F.aggregate(F.slice(parts, first, F.lit(MATCHES_AT_ONCE)), F.struct(done.at.alias("at"), none.alias("spans")), add)
+        return F.struct(block.at.alias("at"), F.concat(done.blocks, F.array(block.spans)).alias("blocks"))
+
+    # Adding to a list copies it, so matches are first listed in blocks.
+    firsts = F.sequence(F.lit(1), F.size(parts), F.lit(MATCHES_AT_ONCE))
+    found = F.aggregate(firsts, F.struct(F.lit(0).alias("at"), F.array(none).alias("blocks")), add_block, lambda done: F.flatten(done.blocks))
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
@@ -127,7 +134,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     docs = docs.drop("secrets")
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
-    keys = [free_name(docs, name) for name in ("text_key", "text_check")]
+    *keys, checked = (free_name(docs, name) for name in ("text_key", "text_check", "verified"))
     # Two hashes of the row's text: equal texts have equal secrets.
     keyed = docs.withColumn(keys[0], F.xxhash64("text")).withColumn(keys[1], F.hash("text"))
     in_order = lambda parts: F.array_sort(F.concat(*parts))
@@ -142,9 +149,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     held = index_postings(keyed, trigrams, *keys).groupBy(*keys).agg(F.collect_set("trigram").alias("held"))
     fulfilled = [F.size(F.array_except(F.array(*map(F.lit, sorted(part))), "held")) == 0 for r in indexed for part in sorted(queries[r], key=sorted)]
     candidates = held.where(F.greatest(*fulfilled)).select(*keys)
-    verified = keyed.select("text", *keys).join(candidates, keys, "left_semi").select(*keys, in_order(spans_of(indexed)).alias("verified")).where(F.size("verified") > 0).dropDuplicates(keys)
-    secrets = F.when(F.col("verified").isNull(), F.col("secrets")).otherwise(in_order([F.col("secrets"), F.col("verified")]))
-    return scanned.join(verified, keys, "left").withColumn("secrets", secrets).drop("verified", *keys)
+    verified = keyed.select("text", *keys).join(candidates, keys, "left_semi").select(*keys, in_order(spans_of(indexed)).alias(checked)).where(F.size(checked) > 0).dropDuplicates(keys)
+    secrets = F.when(F.col(checked).isNull(), F.col("secrets")).otherwise(in_order([F.col("secrets"), F.col(checked)]))
+    return scanned.join(verified, keys, "left").withColumn("secrets", secrets).drop(checked, *keys)
 
 
 def span_list(spans: Column) -> Column:
@@ -162,4 +169,5 @@ def redacted(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[sec
 
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
     text = F.aggregate("secrets", start, add, lambda done: F.concat(F.array_join(done.parts, ""), F.substring("text", done.at + 1, F.length("text"))))
-    return find_secrets(docs, rules).withColumn("text", F.when(F.size("secrets") > 0, text).otherwise(F.col("text"))).select(*docs.columns)
+    clean = lambda rows: find_secrets(rows, rules).withColumn("text", F.when(F.size("secrets") > 0, text).otherwise(F.col("text")))
+    return with_free_names(docs, ("secrets",), clean).select(*docs.columns)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulus.llm.columns import free_name
+from cumulus.llm.columns import free_name, with_free_names
 from cumulus.llm.components import components
 from cumulus.llm.membership_filter import may_hold, membership_filter
 from cumulus.llm.storage import stored
@@ -213,7 +213,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     or null, is in no group but its own. A group of which all ids are null has a null ``component_id``.
     The other columns of ``docs`` stay, except for ``text``; those called as the new ones are replaced.
     """
-    return _grouped(docs).select(*(c for c in docs.columns if c not in ("text", "n_shingles", "component_id")), F.col("n").alias("n_shingles"), "component_id")
+    new = ("n_shingles", "component_id")
+    grouped = with_free_names(docs.drop(*new), ("n", "set", "root", "node"), lambda rows: _grouped(rows).withColumn("n_shingles", F.col("n")))
+    return grouped.select(*(c for c in docs.columns if c not in ("text", *new)), *new)
 
 
 def _grouped(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulus.llm.columns import free_name
+from cumulus.llm.columns import free_name, with_free_names
 from cumulus.llm.text_arrays import LETTERS_AND_DIGITS, slices, split_words
 
 WINDOW_WORDS = 10
@@ -200,5 +200,5 @@ def covered_words(matches):
 
 def without_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that share no passage of ``window`` words, and no whole shorter item, with the items."""
-    kept = docs.columns
-    return find_matches(docs, items, window).where(F.size("matches") == 0).select(*kept)
+    clean = lambda rows: find_matches(rows, items, window).where(F.size("matches") == 0)
+    return with_free_names(docs, ("doc_words", "matches"), clean).select(*docs.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cumulus.llm.columns import free_name
 from cumulus.llm.hashed_grams import mean_weights, text_grams
 from cumulus.llm.labelled_samples import labelled_sample
 from cumulus.llm.text_arrays import slices
@@ -108,4 +109,5 @@ def scored(docs: DataFrame, model, name: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """The documents whose score is below ``limit``."""
-    return scored(docs, model, "toxicity").where(F.col("toxicity") < limit).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return scored(docs, model, score).where(F.col(score) < limit).select(*docs.columns)

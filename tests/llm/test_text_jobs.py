@@ -6,10 +6,12 @@ import collections
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.llm import attention_model, byte_bpe, language_model, line_rules, quality, queries, repeated_spans, secret_scan, set_join, suffix_matches, toxicity
 from cumulus.llm.components import components
@@ -232,3 +234,34 @@ def test_items_in_several_blocks_and_empty_tables(spark):
     codec = byte_bpe.Codec(queries.rank_file())
     for result in (suffix_matches.find_matches(empty, items), byte_bpe.encode(empty, codec), line_rules.apply_line_rules(empty), secret_scan.find_secrets(empty), repeated_spans.without_repeated_spans(empty), set_join.one_of_each_group(empty)):
         assert result.count() == 0
+
+
+def test_columns_called_as_inner_ones_stay(spark):
+    # The secret is made up for the test.
+    names = ["n", "set", "root", "node", "verified", "secrets", "matches", "doc_words", "toxicity", "digest", "places", "copies", "text_key", "line", "host", "part", "score"]
+    own = {name: f"own {name}" for name in names}
+    docs = documents(spark, ["my token = abcdefghijkl12", "some other words here", None]).select("doc_id", "text", "source", *[F.lit(v).alias(k) for k, v in own.items()])
+    items = spark.createDataFrame([("i", "nothing of this")], "item_id string, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int"))
+    results = {
+        "groups": set_join.similar_groups(docs), "one of each": set_join.one_of_each_group(docs), "redacted": secret_scan.redacted(docs),
+        "without matches": suffix_matches.without_matches(docs, items), "without toxic": toxicity.without_toxic(docs, model, 1.1),
+        "without spans": repeated_spans.without_repeated_spans(docs), "rules": line_rules.apply_line_rules(docs),
+    }
+    for name, result in results.items():
+        rows = result.collect()
+        assert len(rows) == 3 and all(r[k] == v for r in rows for k, v in own.items()), name
+    found = secret_scan.find_secrets(docs).orderBy("doc_id").collect()
+    assert [len(r["secrets"]) > 0 for r in found] == [True, False, False] and found[0]["verified"] == "own verified"
+
+
+def test_time_of_a_secret_scan_grows_with_the_matches(spark):
+    # Long runs of hexadecimal digits, made up for the test.
+    def seconds(n):
+        docs = documents(spark, [" ".join(f"{i:016x}" for i in range(n))])
+        began = time.perf_counter()
+        assert len(secret_scan.find_secrets(docs, secret_scan.BASE_RULES).first()["secrets"]) == n
+        return time.perf_counter() - began
+
+    seconds(100)
+    assert seconds(40_000) < 4 * seconds(20_000) + 5
