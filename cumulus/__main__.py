@@ -19,7 +19,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from cumulus.plans import areas, delivery, history, ingest, reports, subscribers
+from cumulus.plans import areas, delivery, forecast, history, ingest, reports, resends, subscribers
 from cumulus.streaming.delivery import delivery_stream
 from cumulus.streaming.ingest import ingest_stream
 from cumulus.streaming.registry import registry_stream
@@ -37,8 +37,10 @@ JOBS = {
                    "correction_impact", "country_key_variants")),
         (subscribers, ("feed_update_extract", "feed_rejects", "first_seen_chat_ids", "new_subscribers",
                        "subscriber_registration", "recipient_list", "duplicate_registry_ids", "missed_feed_updates",
-                       "unreachable_recipients")),
-        (areas, ("area_version_history", "seven_day_incidence")),
+                       "unreachable_recipients", "audience_history")),
+        (areas, ("area_version_history", "seven_day_incidence", "nearby_incidence", "case_curves", "growth_breakdown")),
+        (forecast, ("case_forecast",)),
+        (resends, ("report_resends",)),
         (delivery, ("delivery_requests", "report_outbox_write", "daily_report_delivery", "delivery_history",
                       "delivery_audit")),
     )
