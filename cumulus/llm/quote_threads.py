@@ -3,7 +3,8 @@
 A reply holds what it answers behind ">" signs, and what that answered behind
 more of them. What it answers, whole and by paragraph and line, is hashed without
 signs and white space and joined to the messages with the same passages. The
-longest passage decides, and among messages with the same one what they quote.
+longest passage decides, among messages with the same one what they quote, and then
+which is the latest.
 Replies then form trees, which become conversations without quotes.
 
 Everything here is a DataFrame expression.
@@ -11,7 +12,7 @@ Everything here is a DataFrame expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.storage import stored
@@ -62,24 +63,44 @@ def parsed(messages: DataFrame) -> DataFrame:
     return split.select("message_id", "sent_at", F.trim(passage(F.col("lines"), 0)).alias("own_text"), *hashes, *parts)
 
 
+def latest_originals(rows: DataFrame) -> DataFrame:
+    """For each passage that a message quotes, the latest earlier message that has it as ``original``.
+
+    Each passage is looked up twice: in messages that quote what the reply has on its second level, and in
+    all (``context`` is ``ANY``).
+    """
+    contexts = lambda quote: F.explode(F.array(F.coalesce(quote, F.lit(0).cast("long")), F.lit(ANY).cast("long"))).alias("context")
+    keyed = lambda parts, quote: rows.select("part", "message_id", "sent_at", quote, F.inline(parts)).select("part", "message_id", "sent_at", "passage", "letters", contexts(F.col(quote)))
+    known = keyed("own_passages", "quoted").withColumn("original", F.struct("sent_at", "message_id"))
+    lines = known.unionByName(keyed("quoted_passages", "quoted_before"), allowMissingColumns=True)
+
+    key = ["passage", "context"]
+    # A message's quotes come before its own text, which it cannot answer.
+    so_far = Window.partitionBy(*key, "part").orderBy("sent_at", "message_id", F.col("original").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_parts = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    quotes = lines.withColumn("in_part", F.last("original", True).over(so_far)).where("original is null").drop("original")
+    newest = lines.groupBy(*key, "part").agg(F.max("original").alias("newest"))
+    before = newest.select(*key, "part", F.last("newest", True).over(earlier_parts).alias("before")).where("before is not null")
+    found = quotes.join(before, [*key, "part"], "left").withColumn("original", F.coalesce("in_part", "before"))
+    return found.where("original is not null").select("message_id", "letters", "context", "original")
+
+
 def threads(messages: DataFrame) -> DataFrame:
     """``conversation_id``, ``depth``, ``message_id``, ``parent_id``, ``sent_at`` and ``own_text`` of each message.
 
     ``messages`` needs an integer ``message_id``, ``sent_at`` of any type that sorts, and ``text``. The
-    parent is the message with the longest quoted passage; of several, one that quotes what the reply has on
-    its second level, or else the earliest. It must be earlier than the reply. A conversation has the id of its first message. Ordered by conversation,
-    depth and time, each message comes after the one it answers. Messages that quote nothing known begin a
+    parent is an earlier message with the longest quoted passage; of several, one that quotes what the reply has on
+    its second level, and of these the latest, so that talks which begin alike stay apart. A conversation has the id
+    of its first message. Ordered by conversation, depth and time, each message comes after the one it answers. Messages that quote nothing known begin a
     conversation. Null texts are empty. Rows with a null id are left out; of several with one id, the
     earliest stays.
     """
     rows = messages.dropna(subset=["message_id"]).groupBy("message_id").agg(F.min(F.struct("sent_at", "text")).alias("first"))
-    rows = stored(parsed(rows.select("message_id", "first.*")))
-    contexts = lambda quote: F.explode(F.array(F.coalesce(quote, F.lit(0).cast("long")), F.lit(ANY).cast("long"))).alias("context")
-    keyed = lambda parts, quote: rows.select("message_id", "sent_at", quote, F.inline(parts)).select("message_id", "sent_at", "passage", "letters", contexts(F.col(quote)))
-    originals = keyed("own_passages", "quoted").groupBy("passage", "context").agg(F.min(F.struct("sent_at", "message_id")).alias("original"))
-    matches = keyed("quoted_passages", "quoted_before").join(originals, ["passage", "context"]).where(F.struct("sent_at", "message_id") > F.col("original"))
-    best = F.max_by("original.message_id", F.struct("letters", F.col("context") != ANY, "passage"))
-    parents = matches.groupBy("message_id").agg(best.alias("parent_id"))
+    # Parts follow each other in time, so a passage that very many messages share is spread over them.
+    in_time = parsed(rows.select("message_id", "first.*")).repartitionByRange("sent_at", "message_id")
+    rows = stored(in_time.withColumn("part", F.spark_partition_id()))
+    best = F.max_by("original.message_id", F.struct("letters", F.col("context") != ANY, "original"))
+    parents = latest_originals(rows).groupBy("message_id").agg(best.alias("parent_id"))
     rows = rows.join(parents, "message_id", "left").select("message_id", "parent_id", "sent_at", "own_text")
 
     # Each turn doubles how far up a message looks, so long conversations take few turns. Messages

@@ -222,6 +222,39 @@ def test_threads_follow_partial_quotes(spark):
     assert {r["message_id"]: r["parent_id"] for r in rows} == {1: None, 2: 1, 3: 2, 4: 1, 5: None, 6: None, 7: 6, 8: 7}
 
 
+def test_talks_that_begin_alike_stay_apart(spark):
+    # These messages are made up for the test.
+    mails = []
+    for talk in range(4):
+        first = 10 * talk
+        mails += [(first, first, "Shall we meet?"), (first + 1, first + 1, "> Shall we meet?\nYes."), (first + 2, first + 2, "> Yes.\n>> Shall we meet?\nGood.")]
+    rows = threads(spark.createDataFrame(mails, "message_id long, sent_at long, text string")).collect()
+    assert {r["message_id"]: (r["conversation_id"], r["depth"]) for r in rows} == {10 * t + d: (10 * t, d) for t in range(4) for d in range(3)}
+
+
+def test_parents_equal_a_search_of_all_earlier_messages(spark):
+    # These messages are made up for the test. Their sentences differ in length, and few of them make many repeats.
+    random.seed(11)
+    sentences = ["word " * n + "end" for n in range(4, 9)]
+    mails = []
+    for i in range(300):
+        quotes = [f"{sign} {random.choice(sentences)}" for sign in (">", ">>")][: random.choice([0, 1, 2])]
+        mails.append((i, random.choice([None, *range(100)]), "\n".join([*quotes, random.choice(sentences)])))
+    levels = {i: [next((x.lstrip("> ") for x in text.split("\n") if x.startswith(sign) and x[len(sign)] != ">"), None) for sign in (">", ">>")] + [text.split("\n")[-1]] for i, _, text in mails}
+    place = {i: (-1 if at is None else at, i) for i, at, _ in mails}
+    expected = {}
+    for i, (quoted, before, _) in levels.items():
+        found = [j for j, (context, _, own) in levels.items() if quoted and own == quoted and place[j] < place[i]]
+        expected[i] = max(found, key=lambda j: (levels[j][0] == before, place[j]), default=None)
+    messages = spark.createDataFrame(mails, "message_id long, sent_at long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert {r["message_id"]: r["parent_id"] for r in threads(messages).collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert threads(messages.limit(0)).count() == 0
+
+
 def test_items_in_several_blocks_and_empty_tables(spark):
     words = [f"word{i}" for i in range(40)]
     docs = documents(spark, [" ".join(words), None, "other"])
