@@ -97,8 +97,8 @@ def threads(messages: DataFrame) -> DataFrame:
     """
     rows = messages.dropna(subset=["message_id"]).groupBy("message_id").agg(F.min(F.struct("sent_at", "text")).alias("first"))
     # Parts follow each other in time, so a passage that very many messages share is spread over them.
-    in_time = parsed(rows.select("message_id", "first.*")).repartitionByRange("sent_at", "message_id")
-    rows = stored(in_time.withColumn("part", F.spark_partition_id()))
+    in_time = rows.select("message_id", "first.*").repartitionByRange("sent_at", "message_id")
+    rows = stored(parsed(in_time).withColumn("part", F.spark_partition_id()))
     best = F.max_by("original.message_id", F.struct("letters", F.col("context") != ANY, "original"))
     parents = latest_originals(rows).groupBy("message_id").agg(best.alias("parent_id"))
     rows = rows.join(parents, "message_id", "left").select("message_id", "parent_id", "sent_at", "own_text")
