@@ -117,11 +117,12 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
         return F.struct(end.alias("at"), kept.alias("spans"))
 
     def add_block(done: Column, first: Column) -> Column:
-        block = F.aggregate(F.slice(parts, first, F.lit(MATCHES_AT_ONCE)), F.struct(done.at.alias("at"), none.alias("spans")), add)
+        block = F.aggregate(F.slice(parts, first + 1, F.lit(MATCHES_AT_ONCE)), F.struct(done.at.alias("at"), none.alias("spans")), add)
         return F.struct(block.at.alias("at"), F.concat(done.blocks, F.array(block.spans)).alias("blocks"))
 
-    # Adding to a list copies it, so matches are first listed in blocks.
-    firsts = F.sequence(F.lit(1), F.size(parts), F.lit(MATCHES_AT_ONCE))
+    # Adding to a list copies it, so matches are first listed in blocks. sequence() could fail, so Spark
+    # would not move a filter with it below a join, and whole texts would be shuffled.
+    firsts = F.filter(F.transform(parts, lambda _, i: i), lambda i: i % MATCHES_AT_ONCE == 0)
     found = F.aggregate(firsts, F.struct(F.lit(0).alias("at"), F.array(none).alias("blocks")), add_block, lambda done: F.flatten(done.blocks))
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
