@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cumulus.plans import history, reports, subscribers
+import pytest
+
+from cumulus.operators.quality import counted_lines
+from cumulus.plans import history, ingest, reports, subscribers
 
 D = dt.date(2031, 5, 30)
 
@@ -40,3 +43,15 @@ def test_no_python_evaluation(spark, sf001):
                history.country_key_variants(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [ingest.snapshot_quality_report])
+def test_equal_lines_are_found_without_moving_their_text(spark, sf001, job):
+    exchanges = [b for b in _plan(job(spark, sf001)).split("\n\n") if ") Exchange\n" in b]
+    assert exchanges and not any("Combined_Key" in b or "Last_Update" in b for b in exchanges)
+
+
+def test_lines_that_differ_in_where_cells_end_are_not_equal(spark):
+    rows = [("ab", "c"), ("a", "bc"), ("abc", None), ("abc", ""), (None, "abc"), ("a", "bc"), (None, None), ("-", None), (None, "-")]
+    found = counted_lines(spark.createDataFrame(rows, "x string, y string"))
+    assert sorted(r["_copies"] for r in found.collect()) == [1] * 7 + [2]
