@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from cumulus.operators.quality import counted_lines
-from cumulus.plans import history, ingest, reports, subscribers
+from cumulus.plans import areas, history, ingest, reports, subscribers
 
 D = dt.date(2031, 5, 30)
 
@@ -45,7 +45,7 @@ def test_no_python_evaluation(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [ingest.snapshot_quality_report])
+@pytest.mark.parametrize("job", [ingest.snapshot_quality_report, areas.seven_day_incidence])
 def test_equal_lines_are_found_without_moving_their_text(spark, sf001, job):
     exchanges = [b for b in _plan(job(spark, sf001)).split("\n\n") if ") Exchange\n" in b]
     assert exchanges and not any("Combined_Key" in b or "Last_Update" in b for b in exchanges)
