@@ -45,7 +45,7 @@ def test_no_python_evaluation(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [ingest.snapshot_quality_report, areas.seven_day_incidence, areas.growth_breakdown])
+@pytest.mark.parametrize("job", [ingest.snapshot_quality_report, areas.seven_day_incidence, areas.growth_breakdown, areas.case_curves])
 def test_equal_lines_are_found_without_moving_their_text(spark, sf001, job):
     exchanges = [b for b in _plan(job(spark, sf001)).split("\n\n") if ") Exchange\n" in b]
     assert exchanges and not any("Combined_Key" in b or "Last_Update" in b for b in exchanges)
