@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cumulus.session import shared_root
 
@@ -72,8 +73,13 @@ class Workspace:
         part = f"{table}/{partition_col}={value}"
         self.overwrite(df.drop(partition_col).hint("rebalance"), part)
 
-    def replace_all(self, df: DataFrame, table: str, partition_col: str) -> None:
-        """Write ``df`` as the whole table; partitions that it has no rows for go."""
+    def replace_all(self, df: DataFrame, table: str, partition_col: str, schema: str | None = None) -> None:
+        """Write ``df`` as the whole table; partitions that it has no rows for go.
+
+        With ``schema``, the table's declared one, rows that do not fit it fail the job.
+        """
+        if schema is not None:
+            df = df.to(StructType.fromDDL(schema))
         grouped = df.hint("rebalance", F.col(partition_col))
         (grouped.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(partition_col).parquet(self.path(table)))
