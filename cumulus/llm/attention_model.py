@@ -167,8 +167,9 @@ def gradients(w: dict[str, np.ndarray], vocabulary: Vocabulary, inputs: np.ndarr
     q, k, v = cut(e @ w["query"]), with_earlier(cut(e2 @ w["key"])), with_earlier(cut(e2 @ w["value"]))
     a = q @ k.transpose(0, 2, 1)
     a /= root
-    a += np.where(HIDDEN, UNSEEN, w["near"][DISTANCE])
-    a[first, :, :BLOCK] = UNSEEN
+    # Shares of hidden positions are 0: next to nothing would become numbers too small to be multiplied quickly.
+    a += np.where(HIDDEN, -np.float32(np.inf), w["near"][DISTANCE])
+    a[first, :, :BLOCK] = -np.inf
     a = softmax(a)
     h = e + flat(a @ v)
     p = softmax(h @ out + w["bias"])

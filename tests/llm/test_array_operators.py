@@ -81,6 +81,21 @@ def test_token_ids_equal_the_library_and_decode_to_the_text():
         assert codec.decode(own)[0].tobytes() == (text or "").encode()
 
 
+def test_a_text_learns_nothing_from_the_text_before():
+    vocabulary = model.Vocabulary.of(np.arange(40.0, 0, -1))
+    ids = np.arange(2 * (model.BLOCK - 1))
+    inputs, targets, first, _ = model.blocks(ids, np.array([0, len(ids) // 2, len(ids)]), 39)
+    weights = model.new_weights()
+    found = []
+    for size in (1, 1e36):
+        # The earlier text's words, which the later one lacks.
+        earlier = weights | {"embed": weights["embed"].copy()}
+        earlier["embed"][vocabulary.row_of[ids[: len(ids) // 2]]] *= size
+        loss, g = model.gradients(earlier, vocabulary, inputs, targets[1:], first[1:])
+        found.append((loss, g["out"]))
+    assert found[0][0] == found[1][0] and (found[0][1] == found[1][1]).all()
+
+
 def test_attention_gradients_equal_differences():
     ids, n_ids = np.random.default_rng(0).integers(0, 90, 200), 100
     vocabulary = model.Vocabulary.of(np.bincount(ids, minlength=n_ids + 1).astype(float))
