@@ -51,6 +51,12 @@ def test_equal_lines_are_found_without_moving_their_text(spark, sf001, job):
     assert exchanges and not any("Combined_Key" in b or "Last_Update" in b for b in exchanges)
 
 
+@pytest.mark.parametrize("job", [areas.seven_day_incidence, areas.growth_breakdown, areas.case_curves])
+def test_lines_of_areas_are_shuffled_once(spark, sf001, job):
+    exchanges = [b for b in _plan(job(spark, sf001)).split("\n\n") if ") Exchange\n" in b]
+    assert sum("province" in b for b in exchanges) == 1
+
+
 def test_lines_that_differ_in_where_cells_end_are_not_equal(spark):
     rows = [("ab", "c"), ("a", "bc"), ("abc", None), ("abc", ""), (None, "abc"), ("a", "bc"), (None, None), ("-", None), (None, "-")]
     found = counted_lines(spark.createDataFrame(rows, "x string, y string"))
