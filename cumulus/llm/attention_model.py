@@ -26,6 +26,8 @@ PAIRED = 3072
 #: Weight of an id's share of its class against pair counts.
 PRIOR = 8.0
 BLOCKS_AT_ONCE = 128
+#: More than the arrays of one training step take.
+STEP_BYTES = 12 << 20
 #: Exponent of positions that are not visible: next to nothing, without leaving normal 32-bit numbers.
 UNSEEN = np.float32(-80)
 #: Exponents stay below this, which keeps 32-bit sums finite.
@@ -57,7 +59,7 @@ class Vocabulary:
         rank[order] = np.arange(len(counts))
         class_of = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + rank % (CLASSES - OWN_CLASSES))
         totals = np.bincount(class_of, counts + 1.0, minlength=CLASSES)
-        rows = np.where(rank < EMBEDDED, rank, EMBEDDED + class_of).astype(np.int32)
+        rows = np.where(rank < EMBEDDED, rank, EMBEDDED + class_of).astype(np.uint16)
         return cls(rank, class_of.astype(np.int16), rows, np.log10((counts + 1.0) / totals[class_of]).astype(np.float32))
 
     def pairs(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -109,11 +111,22 @@ def blocks(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, .
     return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), first, np.repeat(np.arange(len(n)), n)
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
+def exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of each row and their sum. Rows move by their largest number only if a sum would leave the range of numbers."""
+    one = np.ones(x.shape[-1], x.dtype)
+    with np.errstate(over="ignore"):
+        found = np.exp(x)
+        total = found.reshape(-1, len(one)) @ one
+    if not (total.min() > 1e-20 and total.max() < 1e20):
+        found = np.exp(x - x.max(-1, keepdims=True))
+        total = found.reshape(-1, len(one)) @ one
+    return found, total
+
+
+def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right`` for many short rows, block by block, which is quicker."""
+    left, right = (x.reshape(-1, BLOCK * (4 if len(x) % (4 * BLOCK) == 0 else 1), x.shape[-1]) for x in (left, right))
+    return (left.transpose(0, 2, 1) @ right).sum(0)
 
 
 def excess(left: np.ndarray, right: np.ndarray, added: np.ndarray) -> np.float32:
@@ -158,58 +171,71 @@ def gradients(w: dict[str, np.ndarray], vocabulary: Vocabulary, inputs: np.ndarr
 
     Every block's keys and values are computed once, for itself and for the block after it.
     """
-    rows, count = vocabulary.row_of[inputs], len(inputs) - 1
+    rows, count = vocabulary.row_of[inputs].ravel(), len(inputs) - 1
     flat = lambda x: x.reshape(-1, x.shape[-1])
     cut = lambda x: x.reshape(-1, BLOCK, x.shape[-1])
     with_earlier = lambda x: np.concatenate([x[:-1], x[1:]], axis=1)
-    e2, root = w["embed"].take(rows.ravel(), 0), np.float32(WIDTH**0.5)
-    e, out = e2[BLOCK:], w["out"]
-    q, k, v = cut(e @ w["query"]), with_earlier(cut(e2 @ w["key"])), with_earlier(cut(e2 @ w["value"]))
-    a = q @ k.transpose(0, 2, 1)
-    a /= root
+    turned = lambda x: np.ascontiguousarray(x.transpose(0, 2, 1))
+    e2, out = w["embed"].take(rows, 0), w["out"]
+    root = e2.dtype.type(WIDTH**0.5)
+    e, query = e2[BLOCK:], w["query"] / root
+    q, k, v = cut(e @ query), with_earlier(cut(e2 @ w["key"])), with_earlier(cut(e2 @ w["value"]))
+    a = q @ turned(k)
     # Shares of hidden positions are 0: next to nothing would become numbers too small to be multiplied quickly.
     a += np.where(HIDDEN, -np.float32(np.inf), w["near"][DISTANCE])
     a[first, :, :BLOCK] = -np.inf
-    a = softmax(a)
-    h = e + flat(a @ v)
-    p = softmax(h @ out + w["bias"])
+    a, total = exponentials(a)
+    # Rows are divided by their sums where they are narrow: before and after products, not as shares.
+    part = (1 / total)[:, None]
+    seen = flat(a @ v)
+    seen *= part
+    h = e + seen
+    logits = h @ out
+    logits += w["bias"]
+    p, total = exponentials(logits)
     wanted = targets.ravel()
     real = np.flatnonzero(wanted >= 0)
     n = max(1, len(real))
     at = real, vocabulary.class_of[wanted[real]]
-    loss = -float(np.log(np.maximum(p[at], 1e-12)).mean())
-    p[at] -= 1
-    p[wanted < 0] = 0
-    p /= np.float32(n)
-    g = {"out": h.T @ p, "bias": p.sum(0)}
+    chosen = p[at]
+    loss = -float(np.log(np.maximum(chosen / total[real], 1e-12)).mean())
+    p[at] = chosen - total[real]
+    weight = ((wanted >= 0) / (n * total)).astype(p.dtype)
+    g = {"out": product(h * weight[:, None], p), "bias": weight @ p}
     dh = p @ out.T
-    dv, da = a.transpose(0, 2, 1) @ cut(dh), cut(dh) @ v.transpose(0, 2, 1)
-    da -= (da * a).sum(-1, keepdims=True)
+    dh *= weight[:, None]
+    ds = dh * part
+    dv, da = a.transpose(0, 2, 1) @ cut(ds), cut(ds) @ turned(v)
+    da -= np.einsum("ij,ij->i", ds, seen).reshape(-1, BLOCK, 1)
     da *= a
     g["near"] = np.bincount(DISTANCE.ravel(), da.sum(0).ravel(), minlength=2 * BLOCK).astype(np.float32)
-    da /= root
     dq = flat(da @ k)
 
     def of_blocks(d: np.ndarray) -> np.ndarray:
         """What a block's keys or values get from its own positions and from those of the next block."""
-        total = np.zeros((count + 1, BLOCK, WIDTH), np.float32)
+        total = np.zeros((count + 1, BLOCK, WIDTH), d.dtype)
         total[1:] = d[:, BLOCK:]
         total[:-1] += d[:, :BLOCK]
         return flat(total)
 
     dk, dv = of_blocks(da.transpose(0, 2, 1) @ q), of_blocks(dv)
-    g |= {"query": e.T @ dq, "key": e2.T @ dk, "value": e2.T @ dv}
-    de = dk @ w["key"].T + dv @ w["value"].T
-    de[BLOCK:] += dh + dq @ w["query"].T
-    order = np.argsort(rows.ravel(), kind="stable")
-    found, start = np.unique(rows.ravel()[order], return_index=True)
+    g |= {"query": product(e, dq) / root, "key": product(e2, dk), "value": product(e2, dv)}
+    de = dk @ w["key"].T
+    de += dv @ w["value"].T
+    de[BLOCK:] += dh
+    de[BLOCK:] += dq @ query.T
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    start = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
     g["embed"] = np.zeros_like(w["embed"])
-    g["embed"][found] = np.add.reduceat(de[order], start, axis=0)
+    g["embed"][rows[start]] = np.add.reduceat(de.take(order, 0), start, axis=0)
     return loss, g
 
 
 def train(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts, rate: float = 0.01, batch: int = 256) -> tuple[dict[str, np.ndarray], float, int]:
     """Adam steps over all blocks of (ids, bounds) pairs; the mean loss and the number of steps."""
+    # Freeing a large array once makes the C library keep freed memory up to its size, instead of fetching it anew for each step.
+    np.empty(STEP_BYTES, np.uint8)
     w = {k: v.copy() for k, v in w.items()}
     m, s = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     steps, total, rest = 0, 0.0, None
