@@ -69,6 +69,10 @@ class Vocabulary:
         left, right = ranks[:-1], ranks[1:]
         return (left * PAIRED + right)[(left < PAIRED) & (right < PAIRED)]
 
+    def count_pairs(self, total: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
+        """Add the pairs of some texts to ``total``, in place: another array of all pairs would take more memory than all else."""
+        np.add.at(total, self.pairs(ids, bounds), total.dtype.type(1))
+
     def learn_pairs(self, counts: np.ndarray) -> None:
         """From how often each pair occurs."""
         by_rank = np.argsort(self.rank_of)[:PAIRED]

@@ -146,8 +146,7 @@ def pair_counts(tokens: DataFrame, vocabulary: model.Vocabulary) -> np.ndarray:
     def count(batches):
         total = np.zeros(model.PAIRED**2, np.int32)
         for _, ids, bounds in _ids(batches, 1 << 20):
-            # In place: one more array of all pairs would take more memory than all else here.
-            np.add.at(total, vocabulary.pairs(ids, bounds), np.int32(1))
+            vocabulary.count_pairs(total, ids, bounds)
         at = np.flatnonzero(total)
         yield pa.record_batch({"pair": pa.array(at, pa.int32()), "n": pa.array(total[at], pa.int64())})
 

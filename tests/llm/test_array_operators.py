@@ -6,6 +6,7 @@ import base64
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,20 @@ def test_attention_gradients_equal_differences():
         assert abs((ends[0] - ends[1]) / 2e-4 - gradient[at]) < 1e-4
 
 
+def test_counting_pairs_takes_no_second_table():
+    n_ids = 300
+    ids, bounds = np.random.default_rng(0).integers(0, n_ids, 2000), np.array([0, 900, 2000])
+    vocabulary = model.Vocabulary.of(np.bincount(ids, minlength=n_ids + 1).astype(float))
+    total = np.zeros(model.PAIRED**2, np.int32)
+    tracemalloc.start()
+    vocabulary.count_pairs(total, ids, bounds)
+    vocabulary.count_pairs(total, ids, bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < total.nbytes / 10
+    assert (total == 2 * np.bincount(vocabulary.pairs(ids, bounds), minlength=len(total))).all()
+
+
 def test_attention_probabilities_sum_to_one():
     n_ids = 300
     ids = np.random.default_rng(0).integers(0, n_ids, 2000)
