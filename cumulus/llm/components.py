@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cumulus.llm.storage import stored
@@ -21,17 +21,21 @@ def _pointed(edges: DataFrame, both_ways: bool) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def _digest(edges: DataFrame) -> Row:
+    """Equal for equal sets of edges."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that its edges reach, for nodes that are not roots.
 
     ``edges`` has two columns of integers, a and b. Long chains shrink by half in each turn, and no
     node's neighbours are ever gathered in one place.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    mark = None
-    while True:
-        edges = stored(_pointed(_pointed(edges, True), False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        mark = now
+    # A turn reads its edges several times. Stored, they keep the plan of how they were found out of its own.
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before, now = None, _digest(edges)
+    while now != before:
+        edges = stored(_pointed(stored(_pointed(edges, True)), False))
+        before, now = now, _digest(edges)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -218,12 +218,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     return grouped.select(*(c for c in docs.columns if c not in ("text", *new)), *new)
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
+def _with_roots(docs: DataFrame) -> DataFrame:
+    """The documents without ``text``, with the size ``n`` of their ``set`` and the ``root`` of its group."""
     kept = docs.drop("n_shingles", "component_id", "n", "set", "root", "node")
     schema = T.StructType([*kept.schema.fields, T.StructField("n", T.LongType()), T.StructField("set", T.LongType())])
     rows = stored(kept.mapInArrow(_memberships(("n", "set")), schema).drop("text"))
     roots = components(set_links(candidate_sets(docs, rows)))
-    rows = rows.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
+    return rows.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    rows = _with_roots(docs)
     least = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = rows.where("n > 0").join(least, "root").select(*rows.columns, "component_id")
     return found.unionByName(rows.where("n = 0").withColumn("component_id", F.col("doc_id")))
@@ -236,11 +241,11 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     digest, copies = free_name(docs, "digest"), free_name(docs, "copies")
     keyed = docs.withColumn(digest, F.xxhash64("text"))
-    rows = _grouped(keyed.select("doc_id", "text", digest))
-    first = F.min(F.struct("doc_id", digest)).alias("first")
-    with_words = rows.where("n > 0").groupBy("root").agg(first).select("first.*")
-    every = rows.groupBy("doc_id", digest).agg(F.count("*").alias(copies), F.max("n").alias("words"))
-    kept = every.join(with_words.withColumn("wanted", F.lit(True)), [every["doc_id"].eqNullSafe(with_words["doc_id"]), every[digest] == with_words[digest]], "left").where("wanted or words = 0").select(every["doc_id"].alias("kept_id"), every[digest].alias("kept_digest"), F.when(F.col("words") > 0, F.col(copies)).otherwise(1).alias(copies))
+    rows = _with_roots(keyed.select("doc_id", "text", F.col(digest).alias("digest")))
+    each = rows.where("n > 0").groupBy("root", "doc_id", "digest").agg(F.count("*").alias("copies"))
+    first = each.groupBy("root").agg(F.min(F.struct("doc_id", "digest", "copies")).alias("first")).select("first.*")
+    wordless = rows.where("n = 0").select("doc_id", "digest", F.lit(1).cast("long").alias("copies")).distinct()
+    kept = stored(first.union(wordless).toDF("kept_id", "kept_digest", copies))
     found = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed[digest] == kept["kept_digest"])).drop("kept_id", "kept_digest")
     repeated = found.where(F.col(copies) > 1).dropDuplicates(["doc_id", digest])
     return found.where(F.col(copies) == 1).unionByName(repeated).select(*docs.columns)

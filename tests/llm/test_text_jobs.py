@@ -59,6 +59,22 @@ def test_components_of_a_chain_and_an_empty_graph(spark):
     assert components(chain.limit(0)).count() == 0
 
 
+def test_edges_are_found_before_they_are_connected(spark, monkeypatch):
+    plans = []
+    stored = components.__globals__["stored"]
+    monkeypatch.setitem(components.__globals__, "stored", lambda frame: (plans.append(frame._jdf.queryExecution().analyzed().toString()), stored(frame))[1])
+    edges = spark.range(1, 20).select(F.col("id").alias("a"), F.floor(F.col("id") / 2).alias("b"))
+    assert components(edges).count() == 19
+    assert sum(p.count("Range (") for p in plans) == 1
+
+
+def test_one_row_of_a_group_stays_and_all_without_words(spark):
+    text = "a b c d e f g"
+    rows = [(4, text), (4, text), (5, text), (4, text.upper()), (6, " "), (6, " "), (None, None), (None, None), (None, "other"), (None, "other")]
+    kept = set_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter((r["doc_id"], (r["text"] or "").lower()) for r in kept) == {(4, text): 1, (6, " "): 2, (None, ""): 2, (None, "other"): 1}
+
+
 def test_secrets_equal_a_plain_scan(spark):
     random.seed(1)
     # Credentials here are made up for the test.
