@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,8 @@ FREQUENT_WORDS = 1 << 19
 WORDS_COUNTED_AT_ONCE = 1 << 22
 #: Texts that the model's first weights are fitted to.
 FIRST_TEXTS = 400
+#: Bytes of token ids read at once; the arrays made of them take about thirty times as much.
+ID_BYTES = 1 << 20
 SUMMED_IN_PARALLEL = 8
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -114,8 +117,8 @@ def _read_texts(codec: Codec, words: np.ndarray, counts: np.ndarray):
     return run
 
 
-def _ids(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in slices(batches, "ids", limit):
+def _ids(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    for batch in slices(batches, "ids", ID_BYTES):
         column = batch.column("ids").cast(pa.large_binary())
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
@@ -145,7 +148,7 @@ def pair_counts(tokens: DataFrame, vocabulary: model.Vocabulary) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(model.PAIRED**2, np.int32)
-        for _, ids, bounds in _ids(batches, 1 << 20):
+        for _, ids, bounds in _ids(batches):
             vocabulary.count_pairs(total, ids, bounds)
         at = np.flatnonzero(total)
         yield pa.record_batch({"pair": pa.array(at, pa.int32()), "n": pa.array(total[at], pa.int64())})
@@ -169,7 +172,7 @@ def fitted_weights(tokens: DataFrame, vocabulary: model.Vocabulary, n_texts: int
         return pa.record_batch({"weights": pa.array([total.astype("<f4").tobytes()], pa.binary()), "steps": pa.array([steps], pa.int64())})
 
     def local(batches):
-        found, _, steps = model.train(first, vocabulary, (x[1:] for x in _ids(batches, 1 << 20)), rate=0.002)
+        found, _, steps = model.train(first, vocabulary, (x[1:] for x in _ids(batches)), rate=0.002)
         if steps:
             yield row(np.concatenate([found[k].ravel() for k in names]), steps)
 
@@ -186,8 +189,11 @@ def fitted_weights(tokens: DataFrame, vocabulary: model.Vocabulary, n_texts: int
     return {k: x.reshape(first[k].shape).astype(np.float32) for k, x in zip(names, np.split(np.frombuffer(mean, "<f4"), sizes), strict=True)}
 
 
-def _score(weights: dict[str, np.ndarray], vocabulary: model.Vocabulary):
+def _score(learned: Broadcast):
+    """``learned`` has the weights and the vocabulary. As a part of this function, each task would hold the pickled pair counts beside the loaded ones."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, vocabulary = learned.value
         for batch, ids, bounds in _ids(batches):
             scores = model.text_scores(weights, vocabulary, ids, bounds)
             yield pa.record_batch({c: batch.column(c) for c in batch.schema.names if c != "ids"} | {"score": pa.array(scores)})
@@ -227,7 +233,8 @@ def score_texts(docs: DataFrame, rank_file: str, training: str = "training") ->
     vocabulary = model.Vocabulary.of(id_counts(tokens, len(codec)))
     weights = fitted_weights(tokens, vocabulary, ends)
     vocabulary.learn_pairs(pair_counts(tokens, vocabulary))
-    scored = texts.drop("rare").mapInArrow(_score(weights, vocabulary), T.StructType([*(f for f in texts.drop("rare", "ids").schema.fields), T.StructField("score", T.DoubleType())]))
+    model_parts = docs.sparkSession.sparkContext.broadcast((weights, vocabulary))
+    scored = texts.drop("rare").mapInArrow(_score(model_parts), T.StructType([*(f for f in texts.drop("rare", "ids").schema.fields), T.StructField("score", T.DoubleType())]))
     rare = (
         texts.select("row", F.inline("rare"))
         .join(others, "word")

@@ -75,6 +75,12 @@ def test_one_row_of_a_group_stays_and_all_without_words(spark):
     assert collections.Counter((r["doc_id"], (r["text"] or "").lower()) for r in kept) == {(4, text): 1, (6, " "): 2, (None, ""): 2, (None, "other"): 1}
 
 
+def test_token_ids_are_read_in_small_parts():
+    batch = pa.record_batch({"ids": pa.array([bytes(100_000)] * 50, pa.binary())})
+    parts = [len(ids) for _, ids, _ in language_model._ids([batch])]
+    assert sum(parts) == 50 * 50_000 and max(parts) <= 1 << 19
+
+
 def test_secrets_equal_a_plain_scan(spark):
     random.seed(1)
     # Credentials here are made up for the test.
